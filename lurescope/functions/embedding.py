@@ -15,7 +15,7 @@ the text: for unit vector ``c`` and counts ``n``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.text import col_of
@@ -50,24 +50,40 @@ def squared_norm(buckets: Column) -> Column:
 
 
 def dense_counts(buckets: Column, dims: int = DIMENSIONS) -> Column:
-    zeros = F.array_repeat(F.lit(0.0), dims)
-    return F.aggregate(
-        buckets, zeros, lambda acc, b: F.transform(acc, lambda x, i: F.when(i == b, x + 1.0).otherwise(x))
+    return F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
+                       lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
+
+
+def with_embedding(df: DataFrame, text: Column | str, out: str = "embedding", dims: int = DIMENSIONS) -> DataFrame:
+    """Add a unit-length dense embedding column (zeros when there is no token).
+
+    The bucket array and its length are computed once per row in projections
+    of their own, so nothing inside the per-bucket lambdas re-tokenises the
+    text or recomputes the length.
+    """
+    staged = df.withColumn("_emb_buckets", token_buckets(text, dims)).withColumn(
+        "_emb_len", F.sqrt(squared_norm(F.col("_emb_buckets")).cast("double"))
     )
+    counts = dense_counts(F.col("_emb_buckets"), dims)
+    length = F.col("_emb_len")
+    vec = F.when(length > 0, F.transform(counts, lambda x: x / length)).otherwise(F.array_repeat(F.lit(0.0), dims))
+    return staged.withColumn(out, vec).drop("_emb_buckets", "_emb_len")
 
 
-def embedding(text: Column | str, dims: int = DIMENSIONS) -> Column:
-    """Unit-length dense embedding (array<double>), zeros when there is no token."""
-    b = token_buckets(text, dims)
-    length = F.sqrt(squared_norm(b).cast("double"))
-    counts = dense_counts(b, dims)
-    return F.when(length > 0, F.transform(counts, lambda x: x / length)).otherwise(F.array_repeat(F.lit(0.0), dims))
+def sparse_entries(vector) -> list[tuple[int, float]]:
+    """(bucket, weight) pairs of the non-zero entries of a dense vector."""
+    return [(i, float(v)) for i, v in enumerate(vector) if v != 0.0]
 
 
-def dot_with_vector(buckets: Column, vector: list[float]) -> Column:
-    """Dot product of a text's unit embedding with a fixed unit vector; 0 for no token."""
-    vec = F.lit(vector)
-    total = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(vec, b + 1))
-    sq = squared_norm(buckets)
-    return F.when(sq > 0, total / F.sqrt(sq.cast("double"))).otherwise(F.lit(0.0))
+def dot_with_vector(buckets: Column, vector, norm_sq: Column | None = None) -> Column:
+    """Dot product of a text's unit embedding with a fixed unit vector; 0 for no token.
 
+    The fixed vector is inlined as a map of its non-zero buckets only.
+    """
+    entries = sparse_entries(vector)
+    sq = squared_norm(buckets) if norm_sq is None else norm_sq
+    if not entries:
+        return F.lit(0.0)
+    weights = F.create_map(*[x for i, v in entries for x in (F.lit(i), F.lit(v))])
+    total = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.coalesce(F.element_at(weights, b), F.lit(0.0)))
+    return F.when(sq > 0, total / F.sqrt(sq.cast("double"))).otherwise(F.lit(0.0))

@@ -105,11 +105,18 @@ def top_clicked_values(clicked: DataFrame, fields=("subject", "template", "campa
     )
 
 
-def top_clicked_themes(clicked_with_theme: DataFrame, top_n: int = 5, unknown: str = "unknown") -> DataFrame:
+def top_clicked_themes(clicked_with_theme: DataFrame, top_n: int = 5, unknown: str = "unknown",
+                       weight_col: str | None = None) -> DataFrame:
+    """Up to ``top_n`` themes by clicks (ties by theme), leaving out 'unknown'.
+
+    Input rows are clicked events, or pre-aggregated rows whose click count
+    is in ``weight_col``.
+    """
+    clicks = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
     counts = (
         clicked_with_theme.where(F.col("theme") != unknown)
         .groupBy("theme")
-        .agg(F.count(F.lit(1)).alias("clicks"))
+        .agg(clicks.cast("long").alias("clicks"))
     )
     top = counts.orderBy(F.col("clicks").desc(), F.col("theme").asc()).limit(top_n)
     w = Window.orderBy(F.col("clicks").desc(), F.col("theme").asc())

@@ -36,17 +36,22 @@ def load_categories(categories: DataFrame, category_set: str | None = None) -> l
     if category_set is not None:
         df = df.where(F.col("category_set") == category_set)
     rows = collect_small(
-        df.select("category", "category_set", "position", E.embedding(norm("description")).alias("vec")),
+        E.with_embedding(df, norm("description"), "vec").select("category", "category_set", "position", "vec"),
         name="text_categories",
     )
     rows = sorted(rows, key=lambda r: (r["category_set"], r["position"], r["category"]))
     return [Category(r["category"], r["category_set"], r["position"], tuple(r["vec"])) for r in rows]
 
 
-def similarity_columns(text: Column, cats: list[Category], suffix: str = "_similarity") -> dict[str, Column]:
-    """One ``<category><suffix>`` column per category: dot product with the text's embedding."""
-    buckets = E.token_buckets(text)
-    return {f"{c.name}{suffix}": E.dot_with_vector(buckets, list(c.vector)) for c in cats}
+def with_similarities(df: DataFrame, text: Column, cats: list[Category], suffix: str = "_similarity") -> DataFrame:
+    """One ``<category><suffix>`` column per category: dot product with the text's embedding.
+
+    The token buckets and their squared norm are computed once per row, in a
+    projection of their own, and shared by every category.
+    """
+    staged = df.withColumn("_buckets", E.token_buckets(text)).withColumn("_sq", E.squared_norm(F.col("_buckets")))
+    cols = {f"{c.name}{suffix}": E.dot_with_vector(F.col("_buckets"), c.vector, F.col("_sq")) for c in cats}
+    return staged.withColumns(cols).drop("_buckets", "_sq")
 
 
 def email_text(df: DataFrame) -> Column:
@@ -59,39 +64,37 @@ def business_text() -> Column:
 
 def with_email_theme_scores(events: DataFrame, categories: DataFrame) -> DataFrame:
     cats = load_categories(categories, EMAIL_THEME_SET)
-    return events.withColumns(similarity_columns(norm_join("template", "subject"), cats))
+    return with_similarities(events, norm_join("template", "subject"), cats)
 
 
 def with_business_function_scores(events: DataFrame, categories: DataFrame) -> DataFrame:
     cats = load_categories(categories, BUSINESS_FUNCTION_SET)
-    return events.withColumns(similarity_columns(business_text(), cats))
+    return with_similarities(events, business_text(), cats)
 
 
 def category_similarity(texts: DataFrame, categories: DataFrame, text_col: str = "text") -> DataFrame:
     """One row per (text, category) with the unrounded similarity."""
     cats = load_categories(categories)
-    buckets = E.token_buckets(F.col(text_col))
     pairs = F.array(
-        *[F.struct(F.lit(c.name).alias("category"), E.dot_with_vector(F.col("_b"), list(c.vector)).alias("similarity"))
+        *[F.struct(F.lit(c.name).alias("category"),
+                   E.dot_with_vector(F.col("_b"), c.vector, F.col("_sq")).alias("similarity"))
           for c in cats]
     )
     return (
-        texts.select(F.col(text_col).alias("text"), buckets.alias("_b"))
+        texts.select(F.col(text_col).alias("text"), E.token_buckets(F.col(text_col)).alias("_b"))
+        .withColumn("_sq", E.squared_norm(F.col("_b")))
         .select("text", F.inline(pairs))
     )
 
 
 def best_theme_by_similarity(theme_cols: list[tuple[str, str]]) -> Column:
     """The theme with the highest similarity above 0; ties to the earlier (lower position) theme."""
-    best = F.lit(None).cast("string")
-    best_score = F.lit(0.0)
-    # fold left to right keeping strict improvements, so ties stay with the earlier theme
-    for theme, col in theme_cols:
-        s = F.coalesce(F.col(col), F.lit(0.0))
-        better = s > best_score
-        best = F.when(better, F.lit(theme)).otherwise(best)
-        best_score = F.when(better, s).otherwise(best_score)
-    return best
+    scores = [F.coalesce(F.col(col), F.lit(0.0)) for _, col in theme_cols]
+    top = F.greatest(*scores) if len(scores) > 1 else scores[0]
+    pick = F.lit(None).cast("string")
+    for (theme, _), s in reversed(list(zip(theme_cols, scores))):
+        pick = F.when(s == top, F.lit(theme)).otherwise(pick)
+    return F.when(top > 0, pick)
 
 
 def keyword_theme(text: Column, keywords: DataFrame) -> Column:
@@ -107,8 +110,29 @@ def keyword_theme(text: Column, keywords: DataFrame) -> Column:
 def with_theme(events: DataFrame, categories: DataFrame, keywords: DataFrame, scores_present: bool = False) -> DataFrame:
     """Add ``theme``: best similarity theme, else first keyword group, else 'unknown'."""
     cats = load_categories(categories, EMAIL_THEME_SET)
-    df = events if scores_present else events.withColumns(similarity_columns(norm_join("template", "subject"), cats))
+    df = events if scores_present else with_similarities(events, norm_join("template", "subject"), cats)
+    return with_theme_from_scores(df, cats, keywords)
+
+
+def with_theme_from_scores(df: DataFrame, cats: list[Category], keywords: DataFrame) -> DataFrame:
+    """``theme`` from similarity columns already present, with the keyword fallback.
+
+    The fallback text is staged in its own column so the keyword chain reads
+    it instead of re-normalising it in every branch.
+    """
     by_score = best_theme_by_similarity([(c.name, f"{c.name}_similarity") for c in cats])
-    fallback_text = F.concat(norm("subject"), F.lit(" "), norm("campaign"))
-    theme = F.coalesce(by_score, keyword_theme(fallback_text, keywords), F.lit(UNKNOWN_THEME))
-    return df.withColumn("theme", theme)
+    staged = df.withColumn("_kw_text", F.concat(norm("subject"), F.lit(" "), norm("campaign")))
+    theme = F.coalesce(by_score, keyword_theme(F.col("_kw_text"), keywords), F.lit(UNKNOWN_THEME))
+    return staged.withColumn("theme", theme).drop("_kw_text")
+
+
+def themed_counts(events: DataFrame, categories: DataFrame, keywords: DataFrame, keys: tuple[str, ...] = (),
+                  count_col: str = "n") -> DataFrame:
+    """Event counts per (keys, template, subject, campaign), each combination with its theme.
+
+    A theme depends only on the template, subject and campaign, so events are
+    first reduced to distinct combinations (partial aggregation on the map
+    side) and the text scoring runs once per combination instead of per event.
+    """
+    combos = events.groupBy(*keys, "template", "subject", "campaign").agg(F.count(F.lit(1)).alias(count_col))
+    return with_theme(combos, categories, keywords)
