@@ -302,3 +302,158 @@ REFERENCE_SQL = {
     "tag_by_rules": TAG_BY_RULES_SQL,
     "input_completeness": INPUT_COMPLETENESS_SQL,
 }
+
+
+# ---- text similarity, themes and employee profiles ----------------------------------------------
+
+def _buckets(text: str) -> str:
+    return (f"list_transform(regexp_extract_all({text}, '[\\pL\\p{{Nd}}]+'), "
+            f"lambda t: (('0x' || substr(md5(t), 1, 8))::UBIGINT % 1024)::INTEGER)")
+
+
+def _bucket_counts(name: str, source: str, key: str, text: str) -> str:
+    """CTEs <name>_b (key, bucket, n) and <name>_n (key, len) for the texts of ``source``."""
+    return (
+        f"{name}_b AS (SELECT {key}, bucket, count(*)::DOUBLE AS n FROM "
+        f"(SELECT {key}, unnest({_buckets(text)}) AS bucket FROM {source}) GROUP BY ALL), "
+        f"{name}_n AS (SELECT {key}, sqrt(sum(n * n)) AS len FROM {name}_b GROUP BY ALL)"
+    )
+
+
+_CATEGORY_CTES = (
+    f"cats AS (SELECT category, category_set, position, {norm('description')} AS dtext FROM text_categories), "
+    + _bucket_counts("cat", "cats", "category", "dtext")
+)
+
+_TEXT_SIM_CTES = (
+    f"texts AS (SELECT DISTINCT {_EMAIL_TEXT} AS text FROM cur), "
+    + _bucket_counts("txt", "texts", "text", "text") + ", " + _CATEGORY_CTES + ", "
+    "dots AS (SELECT t.text, c.category, sum(t.n * c.n) AS dot FROM txt_b t JOIN cat_b c USING (bucket) GROUP BY ALL), "
+    "sims AS (SELECT x.text, c.category, c.category_set, c.position, "
+    " coalesce(d.dot / (tn.len * cn.len), 0.0) AS similarity FROM texts x CROSS JOIN cats c "
+    " LEFT JOIN dots d ON d.text = x.text AND d.category = c.category "
+    " LEFT JOIN txt_n tn ON tn.text = x.text LEFT JOIN cat_n cn ON cn.category = c.category)"
+)
+
+CATEGORY_SIMILARITY_SQL = _with("SELECT text, category, similarity FROM sims", _TEXT_SIM_CTES)
+
+_THEMES = ("security_credential", "financial", "urgency_pressure", "authority_trust", "link_attachment")
+_FUNCTIONS = ("technology_security", "finance_risk_control", "customer_business_operations", "leadership_strategy")
+
+EMAIL_THEME_SCORES_SQL = _with(
+    "SELECT e.event_id, " + ", ".join(
+        f"coalesce(max(s.similarity) FILTER (WHERE s.category = '{t}'), 0.0) AS {t}_similarity" for t in _THEMES)
+    + f" FROM (SELECT event_id, {_EMAIL_TEXT} AS text FROM cur) e LEFT JOIN sims s ON s.text = e.text GROUP BY e.event_id",
+    _TEXT_SIM_CTES)
+
+_BUSINESS_TEXT = norm("concat_ws(' ', " + ", ".join(
+    norm(c) for c in ("department", "business_area_1", "business_area_2", "business_area_3", "business_area_4",
+                      "business_area_5")) + ")")
+
+BUSINESS_FUNCTION_SCORES_SQL = _with(
+    "SELECT e.event_id, " + ", ".join(
+        f"coalesce(sum(t.n * c.n) FILTER (WHERE c.category = '{f}') / (any_value(tn.len) * "
+        f"max(cn.len) FILTER (WHERE c.category = '{f}')), 0.0) AS {f}_similarity" for f in _FUNCTIONS)
+    + " FROM btexts e LEFT JOIN bt_b t ON t.event_id = e.event_id LEFT JOIN cat_b c ON c.bucket = t.bucket "
+      "LEFT JOIN bt_n tn ON tn.event_id = e.event_id LEFT JOIN cat_n cn ON cn.category = c.category "
+      "GROUP BY e.event_id",
+    f"btexts AS (SELECT event_id, {_BUSINESS_TEXT} AS text FROM cur), "
+    + _bucket_counts("bt", "btexts", "event_id", "text") + ", " + _CATEGORY_CTES)
+
+_THEMED_CTES = (
+    _TEXT_SIM_CTES + ", "
+    "best AS (SELECT text, arg_min(category, (-similarity, position)) AS theme FROM sims "
+    " WHERE category_set = 'email_theme' AND similarity > 0 GROUP BY text), "
+    f"themed AS (SELECT c.*, coalesce(b.theme, (SELECT k.theme FROM theme_keywords k WHERE contains("
+    f"{norm('c.subject')} || ' ' || {norm('c.campaign')}, k.keyword) ORDER BY k.check_order, k.keyword LIMIT 1), "
+    f"'unknown') AS theme FROM cur c LEFT JOIN best b ON b.text = {_EMAIL_TEXT.replace('template', 'c.template').replace('subject', 'c.subject')})"
+)
+
+DERIVE_THEME_SQL = _with("SELECT event_id, theme FROM themed", _THEMED_CTES)
+
+TOP_CLICKED_THEMES_SQL = _with(
+    "SELECT theme, clicks, CAST(row_number() OVER (ORDER BY clicks DESC, theme) AS INTEGER) AS rank FROM ("
+    " SELECT theme, count(*) AS clicks FROM themed WHERE outcome = 1 AND theme <> 'unknown' GROUP BY theme "
+    " ORDER BY clicks DESC, theme LIMIT 5) ORDER BY rank", _THEMED_CTES)
+
+TRAINING_PLAN_SQL = _with(
+    "SELECT t.rank, t.theme, t.clicks, (SELECT g.text FROM guidance_library g WHERE g.kind = 'course' "
+    " AND g.topic = t.theme ORDER BY g.position LIMIT 1) AS course, "
+    " coalesce((SELECT list(g.text ORDER BY g.position) FROM guidance_library g WHERE g.kind = 'theme_action' "
+    " AND g.topic = t.theme), []) AS actions FROM ("
+    " SELECT theme, clicks, CAST(row_number() OVER (ORDER BY clicks DESC, theme) AS INTEGER) AS rank FROM ("
+    "  SELECT theme, count(*) AS clicks FROM themed WHERE outcome = 1 AND theme <> 'unknown' GROUP BY theme "
+    "  ORDER BY clicks DESC, theme LIMIT 5)) t ORDER BY t.rank", _THEMED_CTES)
+
+
+def _top3(field: str) -> str:
+    v = strip(field)
+    return (
+        f"SELECT employee_key, '{field}' AS field, value, row_number() OVER (PARTITION BY employee_key "
+        f"ORDER BY count(*) DESC, value) AS rk FROM (SELECT employee_key, {v} AS value FROM themed "
+        f"WHERE outcome = 1 AND employee_key IS NOT NULL) WHERE value IS NOT NULL AND value <> '' "
+        f"AND lower(value) NOT IN ('nan', 'none', 'unknown') GROUP BY employee_key, value"
+    )
+
+
+_TOP_CLICKED_CTES = (
+    _THEMED_CTES + ", ranked_values AS (" + " UNION ALL ".join(_top3(f) for f in ("theme", "subject", "template",
+                                                                                   "campaign")) + "), "
+    "clickers AS (SELECT DISTINCT employee_key FROM themed WHERE outcome = 1 AND employee_key IS NOT NULL), "
+    "top_clicked AS (SELECT c.employee_key, " + ", ".join(
+        f"coalesce(max(r.value) FILTER (WHERE r.field = '{f}' AND r.rk = {i}), '') AS {f}_{i}"
+        for f in ("theme", "subject", "template", "campaign") for i in (1, 2, 3))
+    + " FROM clickers c LEFT JOIN ranked_values r ON r.employee_key = c.employee_key GROUP BY c.employee_key)"
+)
+
+EMPLOYEE_TOP_CLICKED_SQL = _with("SELECT * FROM top_clicked", _TOP_CLICKED_CTES)
+
+_PROFILE_CTES = (
+    _TOP_CLICKED_CTES + ", "
+    f"emp_counts AS (SELECT employee_key, {COUNTS}, "
+    f" coalesce(arg_max({strip('department')}, (sent_at, event_id)) FILTER (WHERE department IS NOT NULL), '') "
+    f"  AS department, "
+    f" coalesce(arg_max({strip('city')}, (sent_at, event_id)) FILTER (WHERE city IS NOT NULL), '') AS city "
+    f" FROM cur WHERE employee_key IS NOT NULL GROUP BY employee_key), "
+    f"profiles AS (SELECT e.employee_key, e.department, e.city, {metric_select()}, "
+    f" coalesce(t.theme_1, '') AS top_clicked_theme_1, coalesce(t.theme_2, '') AS top_clicked_theme_2, "
+    f" coalesce(t.theme_3, '') AS top_clicked_theme_3 FROM emp_counts e LEFT JOIN top_clicked t USING (employee_key))"
+)
+
+EMPLOYEE_PROFILES_SQL = _with("SELECT * FROM profiles", _PROFILE_CTES)
+
+EMPLOYEE_PROFILE_SQL = _with(
+    "SELECT *, true AS personal_information_hidden FROM profiles WHERE employee_key = 'ff5eed00-q'", _PROFILE_CTES)
+
+TOP_RISKY_EMPLOYEES_SQL = _with(
+    "SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, employee_key) AS INTEGER) AS rank, employee_key, "
+    "risk_score, total_events, clicked_count, reported_count FROM profiles "
+    "ORDER BY risk_score DESC, employee_key LIMIT 10", _PROFILE_CTES)
+
+FIND_EMPLOYEES_SQL = _with(
+    "SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, clicked_count DESC, total_events DESC, employee_key) "
+    "AS INTEGER) AS rank, employee_key, city, department, risk_score, clicked_count, total_events FROM profiles "
+    "WHERE contains(lower(city), 'bristol') "
+    "ORDER BY risk_score DESC, clicked_count DESC, total_events DESC, employee_key LIMIT 10", _PROFILE_CTES)
+
+TOP_RISK_DRIVERS_SQL = _with(
+    "SELECT event_id, " + ", ".join(
+        f"list_sort(drv, 'ASC')[{i}][3] AS driver_{i}, -list_sort(drv, 'ASC')[{i}][1] AS score_{i}" for i in (1, 2, 3))
+    + " FROM (SELECT e.event_id, list((-round(coalesce(s.similarity, 0.0), 4), s.position, s.category)) AS drv "
+      " FROM (SELECT event_id, " + _EMAIL_TEXT + " AS text FROM cur) e JOIN sims s ON s.text = e.text "
+      " WHERE s.category_set = 'email_theme' GROUP BY e.event_id)", _TEXT_SIM_CTES)
+
+REFERENCE_SQL.update({
+    "category_similarity": CATEGORY_SIMILARITY_SQL,
+    "email_theme_scores": EMAIL_THEME_SCORES_SQL,
+    "business_function_scores": BUSINESS_FUNCTION_SCORES_SQL,
+    "derive_theme": DERIVE_THEME_SQL,
+    "top_clicked_themes": TOP_CLICKED_THEMES_SQL,
+    "training_plan": TRAINING_PLAN_SQL,
+    "employee_top_clicked": EMPLOYEE_TOP_CLICKED_SQL,
+    "employee_profiles": EMPLOYEE_PROFILES_SQL,
+    "employee_profile": EMPLOYEE_PROFILE_SQL,
+    "top_risky_employees": TOP_RISKY_EMPLOYEES_SQL,
+    "find_employees": FIND_EMPLOYEES_SQL,
+    "top_risk_drivers": TOP_RISK_DRIVERS_SQL,
+})
