@@ -226,7 +226,7 @@ def field_columns(text: Column, zone_lookup: DataFrame) -> dict[str, Column]:
         "employee_id": F.lower(emp),
         "year": year.try_cast("int"),
         "month": F.element_at(month_map, F.lower(month)).cast("int"),
-        "top_n": F.least(F.greatest(top_v, F.lit(float(lo))), F.lit(float(hi))).cast("int"),
+        "top_n": F.when(top_v.isNotNull(), F.least(F.greatest(top_v, F.lit(float(lo))), F.lit(float(hi)))).cast("int"),
         "threshold": threshold,
         "outcome": outcome.cast("int"),
         "city": city,

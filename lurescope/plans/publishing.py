@@ -36,19 +36,21 @@ def publish_snapshot(spark: SparkSession, data_dir: str, root: str) -> DataFrame
         {"outcome": outcome("event_type").cast("int"), "employee_key": employee_key("employee_id")}
     )
     current.write.mode("errorifexists").parquet(f"{base}/events")
-    current = spark.read.parquet(f"{base}/events")
+    current = spark.read.schema(current.schema).parquet(f"{base}/events")
 
     zones, orgs = lookup(spark, data_dir, "zone_lookup"), lookup(spark, data_dir, "org_area_lookup")
     cats, kws = lookup(spark, data_dir, "text_categories"), lookup(spark, data_dir, "theme_keywords")
     features = feature_table(current.drop("outcome", "employee_key"), zones, orgs, cats, kws)
     features.write.mode("errorifexists").partitionBy("period").parquet(f"{base}/features")
+    features_schema = features.schema
 
     clicked = current.where((F.col("outcome") == 1) & F.col("employee_key").isNotNull())
     top = employee_top_clicked(themed_counts(clicked, cats, kws, keys=("employee_key",)), weight_col="n")
-    _profiles(current, top).write.mode("errorifexists").parquet(f"{base}/profiles")
+    profiles_df = _profiles(current, top)
+    profiles_df.write.mode("errorifexists").parquet(f"{base}/profiles")
 
-    feats = spark.read.parquet(f"{base}/features")
-    profiles = spark.read.parquet(f"{base}/profiles")
+    feats = spark.read.schema(features_schema).parquet(f"{base}/features")
+    profiles = spark.read.schema(profiles_df.schema).parquet(f"{base}/profiles")
     check = dataset_validation(current, profiles).first()
     n_features = feats.count()
     if not (check["events_valid"] and check["profiles_valid"]) or n_features != check["events_rows"]:
