@@ -64,6 +64,8 @@ def feature_table(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFra
     """One row per event with all features; history from the skew-safe scan, joined on event_id."""
     base = event_features(events, zone_lookup, org_lookup, categories, keywords)
     if with_history:
+        # the history branch reads only five narrow columns of the base, so Catalyst
+        # prunes everything else from it; the text features are computed once, in the join
         hist = history_features(base.select("event_id", "employee_key", "sent_at", "outcome"))
         out = base.join(hist, "event_id", "left")
     else:

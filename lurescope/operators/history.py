@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.session import ensure_checkpoint_dir
+from lurescope.session import ensure_checkpoint_dir, write_and_read
 from pyspark.sql import types as T
 
 DEFAULT_SPAN = 3
@@ -244,7 +244,7 @@ def history_features(events: DataFrame, key_col: str = "employee_key", outcome_c
     )
     # rows and run summaries must come from the same range partitioning, so the
     # scan is materialised once in the shared checkpoint folder and read twice
-    scan = ranged.mapInPandas(_scan_fn(a, d), _SCAN_SCHEMA).checkpoint(eager=True)
+    scan = write_and_read(ranged.mapInPandas(_scan_fn(a, d), _SCAN_SCHEMA), "history-scan")
     rows = scan.where(F.col("_kind") == 0).select("event_id", "_key", "_pid", "_j", "_e0", "_e1", "_e2")
     summaries = scan.where(F.col("_kind") == 1).select("_key", "_pid", "_j", "_f0", "_f1", "_f2", "_z0", "_z1", "_z2")
     carries = summaries.groupBy("_key").applyInPandas(_carry_fn(d), _CARRY_SCHEMA)

@@ -112,11 +112,15 @@ def top_clicked_themes(clicked_with_theme: DataFrame, top_n: int = 5, unknown: s
     Input rows are clicked events, or pre-aggregated rows whose click count
     is in ``weight_col``.
     """
-    clicks = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
+    # 'unknown' is dropped after the aggregation, through a condition on the aggregate:
+    # a filter on the theme itself would be pushed below the projections and copy
+    # the whole theme expression into the filter
+    known = F.col("theme") != F.lit(unknown)
+    w = F.lit(1) if weight_col is None else F.col(weight_col)
     counts = (
-        clicked_with_theme.where(F.col("theme") != unknown)
-        .groupBy("theme")
-        .agg(clicks.cast("long").alias("clicks"))
+        clicked_with_theme.groupBy("theme")
+        .agg(F.sum(F.when(known, w).otherwise(F.lit(0))).cast("long").alias("clicks"))
+        .where(F.col("clicks") > 0)
     )
     top = counts.orderBy(F.col("clicks").desc(), F.col("theme").asc()).limit(top_n)
     w = Window.orderBy(F.col("clicks").desc(), F.col("theme").asc())

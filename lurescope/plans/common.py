@@ -23,3 +23,7 @@ def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
+
+
+PROFILE_INPUT_COLUMNS = ("event_id", "employee_key", "outcome", "sent_at", "department", "city", "template",
+                         "subject", "campaign")

@@ -9,12 +9,13 @@ from lurescope.functions.text import norm
 from lurescope.operators import profiles as P
 from lurescope.operators import themes as TH
 from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions
-from lurescope.plans.common import keyed_events, lookup
+from lurescope.plans.common import PROFILE_INPUT_COLUMNS, keyed_events, lookup
 
 
-def clicked_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clicked_themes(spark: SparkSession, data_dir: str, keyed=None) -> DataFrame:
     """Click counts per employee and (template, subject, campaign), each with its theme."""
-    clicked = keyed_events(spark, data_dir).where((F.col("outcome") == 1) & F.col("employee_key").isNotNull())
+    keyed = keyed_events(spark, data_dir) if keyed is None else keyed
+    clicked = keyed.where((F.col("outcome") == 1) & F.col("employee_key").isNotNull())
     return TH.themed_counts(clicked, lookup(spark, data_dir, "text_categories"),
                             lookup(spark, data_dir, "theme_keywords"), keys=("employee_key",))
 
@@ -23,8 +24,20 @@ def employee_top_clicked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.employee_top_clicked(clicked_themes(spark, data_dir), weight_col="n")
 
 
-def employee_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.employee_profiles(keyed_events(spark, data_dir), employee_top_clicked_job(spark, data_dir))
+def profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns profiles read from current events.
+
+    The profile aggregation and the top-clicked branch each get their own
+    narrow pruned projection of this plan, so re-deduplicating per branch
+    shuffles only the few columns it reads.
+    """
+    return keyed_events(spark, data_dir).select(*PROFILE_INPUT_COLUMNS)
+
+
+def employee_profiles_job(spark: SparkSession, data_dir: str, keyed=None) -> DataFrame:
+    keyed = profile_events(spark, data_dir) if keyed is None else keyed
+    top = P.employee_top_clicked(clicked_themes(spark, data_dir, keyed), weight_col="n")
+    return P.employee_profiles(keyed, top)
 
 
 def employee_profile_job(spark: SparkSession, data_dir: str, employee_id: str = " FF5EED00-Q",
@@ -48,11 +61,12 @@ def find_employees_job(spark: SparkSession, data_dir: str, city: str = "BRISTOL"
     return P.find_employees(employee_profiles_job(spark, data_dir), city, department, limit)
 
 
-def employee_risk_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_risk_profile_job(spark: SparkSession, data_dir: str, keyed=None) -> DataFrame:
     cats = lookup(spark, data_dir, "text_categories")
     lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
     names = [c.name for c in TH.load_categories(cats, TH.EMAIL_THEME_SET)]
-    scored = TH.with_email_theme_scores(keyed_events(spark, data_dir), cats)
+    keyed = keyed_events(spark, data_dir) if keyed is None else keyed
+    scored = TH.with_email_theme_scores(keyed, cats)
     agg = P.employee_risk_aggregates(scored, names)
     focus, actions = focus_and_actions(
         names, lambda t: F.col(f"mean_{t}"), F.col("click_share"), F.col("report_share"), F.col("no_action_share"), lib
@@ -65,8 +79,9 @@ def employee_risk_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_plan_job(spark: SparkSession, data_dir: str, role: str = "admin") -> DataFrame:
     lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
-    profiles = employee_profiles_job(spark, data_dir)
-    risk = employee_risk_profile_job(spark, data_dir).select("employee_key", "focus_areas", "actions")
+    keyed = profile_events(spark, data_dir)
+    profiles = employee_profiles_job(spark, data_dir, keyed)
+    risk = employee_risk_profile_job(spark, data_dir, keyed).select("employee_key", "focus_areas", "actions")
     admin = role == "admin"
     return profiles.join(risk, "employee_key", "left").select(
         "employee_key",

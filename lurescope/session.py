@@ -62,3 +62,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_read(df, name: str):
+    """Write a DataFrame as Parquet in a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage through shared storage, so every later branch of a
+    plan reads the same rows, and a lost executor does not lose them.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
