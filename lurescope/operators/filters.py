@@ -138,3 +138,18 @@ def employee_events(events: DataFrame, employee_id: str,
         e = norm(c) == F.lit(key)
         cond = e if cond is None else (cond | e)
     return events.where(cond).orderBy(F.col("sent_at").desc(), F.col("event_id").desc())
+
+
+def events_of_employees(events: DataFrame, ids: DataFrame, id_col: str = "employee_id",
+                        id_columns=("employee_id", "alt_employee_id")) -> DataFrame:
+    """All events of the employees in a table of ids, matched on either id column after norm.
+
+    A left-semi join per id column: each event is kept once however many ids
+    match it, and the id table is never multiplied against the events.
+    """
+    keys = ids.select(norm(id_col).alias("_id")).where(F.col("_id") != "").distinct()
+    out = None
+    for c in id_columns:
+        hit = events.withColumn("_id", norm(c)).join(keys, "_id", "left_semi").drop("_id")
+        out = hit if out is None else out.unionByName(hit)
+    return out.dropDuplicates(["event_id"]) if len(id_columns) > 1 else out

@@ -128,3 +128,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drill_events")
+
+
+def read_events_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower_bound: int,
+                     upper_bound: int, num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read the event table from a SQL database in parallel range slices.
+
+    ``partition_column`` should be a numeric, roughly uniform key such as the
+    event id; Spark issues one query per slice, so no single connection
+    reads the whole table.  The result still has the source's column names;
+    pass it through ``conform_schema`` to get the standard layout.
+    """
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )

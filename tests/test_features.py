@@ -111,3 +111,12 @@ def test_period_filter_month_names(spark):
     df = events_df(spark, [event(1, sent_at=dt.datetime(2025, 9, 30, 23, 59)), event(2, sent_at=dt.datetime(2025, 10, 1))])
     assert [r[0] for r in apply_filters(df, {"month": "september", "year": 2025}).select("event_id").collect()] == [1]
     assert apply_filters(df, {"month": "nope"}).count() == 0
+
+
+def test_events_of_employees_semi_join(spark):
+    from lurescope.operators.filters import events_of_employees
+
+    df = events_df(spark, [event(1, employee_id="E1 "), event(2, alt_employee_id="e1"), event(3, employee_id="e2"),
+                           event(4, employee_id="E1", alt_employee_id="e1")])
+    ids = spark.createDataFrame([(" e1",), ("",), (None,)], "employee_id string")
+    assert sorted(r[0] for r in events_of_employees(df, ids).select("event_id").collect()) == [1, 2, 4]
