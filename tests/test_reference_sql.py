@@ -81,3 +81,19 @@ def test_job_equals_reference(spark, data_root, folder, name):
     actual = JOBS[name](spark, data_dir).toPandas()
     expected = duckdb_result(data_dir, REFERENCE_SQL[name])
     assert_same(actual, expected, ordered=name in ORDERED)
+
+
+def test_feature_table_assembles_its_parts(spark, small_dir):
+    """Every feature_table column equals the job that defines it."""
+    ft = features.feature_table_job(spark, small_dir).toPandas().set_index("event_id").sort_index()
+    parts = [features.label_outcome_job, features.tenure_years_job, features.send_time_features_job,
+             features.calendar_periods_job, features.encode_attributes_job, features.org_area_groups_job,
+             features.city_zones_job, text.email_theme_scores_job, text.business_function_scores_job,
+             text.derive_theme_job, features.history_ema_job, features.history_count_job]
+    for job in parts:
+        part = job(spark, small_dir).toPandas().set_index("event_id").sort_index()
+        for c in part.columns:
+            if c in ft.columns:
+                a, b = ft[c].tolist(), part[c].tolist()
+                assert len(a) == len(b)
+                assert all((x == y) or (isinstance(x, float) and abs(x - y) < 1e-12) for x, y in zip(a, b)), c
