@@ -10,7 +10,7 @@ from lurescope.functions.text import employee_key, outcome
 from lurescope.operators.attributes import with_city_zones, with_org_groups
 from lurescope.operators.history import FLAG_COLUMNS, history_features
 from lurescope.operators.themes import (
-    BUSINESS_FUNCTION_SET, EMAIL_THEME_SET, business_text, load_categories, with_similarities,
+    BUSINESS_FUNCTION_SET, EMAIL_THEME_SET, business_text, load_categories, with_similarities_checked,
     with_theme_from_scores,
 )
 from lurescope.functions.text import norm_join
@@ -27,7 +27,7 @@ def function_names(categories: DataFrame) -> list[str]:
 
 
 def event_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFrame, categories: DataFrame,
-                   keywords: DataFrame) -> DataFrame:
+                   keywords: DataFrame, text_source: DataFrame | None = None) -> DataFrame:
     """Every per-event feature except history: narrow expressions plus two broadcast lookups."""
     themes = load_categories(categories, EMAIL_THEME_SET)
     functions = load_categories(categories, BUSINESS_FUNCTION_SET)
@@ -44,8 +44,8 @@ def event_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFr
     )
     df = with_org_groups(df, org_lookup)
     df = with_city_zones(df, zone_lookup)
-    df = with_similarities(df, norm_join("template", "subject"), themes)
-    df = with_similarities(df, business_text(), functions)
+    df = with_similarities_checked(df, norm_join("template", "subject"), themes, text_source)
+    df = with_similarities_checked(df, business_text(), functions, text_source)
     return with_theme_from_scores(df, themes, keywords)
 
 
@@ -60,9 +60,14 @@ def feature_columns(categories: DataFrame) -> list[str]:
 
 
 def feature_table(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFrame, categories: DataFrame,
-                  keywords: DataFrame, with_history: bool = True, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One row per event with all features; history from the skew-safe scan, joined on event_id."""
-    base = event_features(events, zone_lookup, org_lookup, categories, keywords)
+                  keywords: DataFrame, with_history: bool = True, extra_columns: tuple[str, ...] = (),
+                  text_source: DataFrame | None = None) -> DataFrame:
+    """One row per event with all features; history from the skew-safe scan, joined on event_id.
+
+    ``text_source`` may be a table holding a superset of the events' texts
+    (the raw deliveries), from which distinct texts are scored once.
+    """
+    base = event_features(events, zone_lookup, org_lookup, categories, keywords, text_source)
     if with_history:
         # the history branch reads only five narrow columns of the base, so Catalyst
         # prunes everything else from it; the text features are computed once, in the join

@@ -128,8 +128,13 @@ def top_clicked_themes(clicked_with_theme: DataFrame, top_n: int = 5, unknown: s
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("theme", "clicks", "rank")
 
 
-def dataset_statistics(events: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Headline counts: events, non-empty employee keys, distinct raw attribute values."""
+def dataset_statistics(events: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+    """Headline counts: events, non-empty employee keys, distinct raw attribute values.
+
+    With ``approximate`` the distinct counts are HyperLogLog++ sketches merged
+    across tasks (standard error about ``rsd``; small counts are near exact),
+    so no distinct value set is ever shuffled or held in one place.
+    """
     from lurescope.functions.text import employee_key
 
     def distinct(c: Column) -> Column:

@@ -54,6 +54,29 @@ def with_similarities(df: DataFrame, text: Column, cats: list[Category], suffix:
     return staged.withColumns(cols).drop("_buckets", "_sq")
 
 
+# Largest number of distinct texts whose scores are broadcast to every task.
+MAX_BROADCAST_TEXTS = 200_000
+
+
+def with_similarities_checked(df: DataFrame, text: Column, cats: list[Category], source: DataFrame | None = None,
+                              max_texts: int = MAX_BROADCAST_TEXTS, suffix: str = "_similarity") -> DataFrame:
+    """Similarity columns, scoring each distinct text once when the distinct texts are few.
+
+    The distinct texts of ``source`` (by default ``df``; a raw table holding a
+    superset of the texts is cheaper, as it needs no deduplication) are
+    counted first.  Within ``max_texts`` they are scored once and broadcast,
+    and the rows pick their scores up in a broadcast hash join: no shuffle of
+    ``df``.  Beyond the bound every row is scored in place by expressions,
+    which needs no shuffle either.
+    """
+    src = df if source is None else source
+    texts = src.select(text.alias("_text")).distinct()
+    if texts.limit(max_texts + 1).count() > max_texts:
+        return with_similarities(df, text, cats, suffix)
+    scored = with_similarities(texts, F.col("_text"), cats, suffix)
+    return df.withColumn("_text", text).join(F.broadcast(scored), "_text", "left").drop("_text")
+
+
 def email_text(df: DataFrame) -> Column:
     return norm_join("template", "subject")
 
@@ -62,14 +85,15 @@ def business_text() -> Column:
     return norm_join("department", *[f"business_area_{i}" for i in range(1, 6)])
 
 
-def with_email_theme_scores(events: DataFrame, categories: DataFrame) -> DataFrame:
+def with_email_theme_scores(events: DataFrame, categories: DataFrame, source: DataFrame | None = None) -> DataFrame:
     cats = load_categories(categories, EMAIL_THEME_SET)
-    return with_similarities(events, norm_join("template", "subject"), cats)
+    return with_similarities_checked(events, norm_join("template", "subject"), cats, source)
 
 
-def with_business_function_scores(events: DataFrame, categories: DataFrame) -> DataFrame:
+def with_business_function_scores(events: DataFrame, categories: DataFrame,
+                                  source: DataFrame | None = None) -> DataFrame:
     cats = load_categories(categories, BUSINESS_FUNCTION_SET)
-    return with_similarities(events, business_text(), cats)
+    return with_similarities_checked(events, business_text(), cats, source)
 
 
 def category_similarity(texts: DataFrame, categories: DataFrame, text_col: str = "text") -> DataFrame:
@@ -107,10 +131,11 @@ def keyword_theme(text: Column, keywords: DataFrame) -> Column:
     return expr
 
 
-def with_theme(events: DataFrame, categories: DataFrame, keywords: DataFrame, scores_present: bool = False) -> DataFrame:
+def with_theme(events: DataFrame, categories: DataFrame, keywords: DataFrame, scores_present: bool = False,
+               source: DataFrame | None = None) -> DataFrame:
     """Add ``theme``: best similarity theme, else first keyword group, else 'unknown'."""
     cats = load_categories(categories, EMAIL_THEME_SET)
-    df = events if scores_present else with_similarities(events, norm_join("template", "subject"), cats)
+    df = events if scores_present else with_similarities_checked(events, norm_join("template", "subject"), cats, source)
     return with_theme_from_scores(df, cats, keywords)
 
 

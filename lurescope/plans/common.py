@@ -21,6 +21,13 @@ def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw delivery table: a superset of the current events' texts, readable without deduplication."""
+    from lurescope.sources.tables import read_raw_events
+
+    return read_raw_events(spark, data_dir)
+
+
 def lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 

@@ -9,7 +9,7 @@ from lurescope.functions.text import norm
 from lurescope.operators import profiles as P
 from lurescope.operators import themes as TH
 from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions
-from lurescope.plans.common import PROFILE_INPUT_COLUMNS, keyed_events, lookup
+from lurescope.plans.common import PROFILE_INPUT_COLUMNS, keyed_events, lookup, raw_deliveries
 
 
 def clicked_themes(spark: SparkSession, data_dir: str, keyed=None) -> DataFrame:
@@ -66,7 +66,7 @@ def employee_risk_profile_job(spark: SparkSession, data_dir: str, keyed=None) ->
     lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
     names = [c.name for c in TH.load_categories(cats, TH.EMAIL_THEME_SET)]
     keyed = keyed_events(spark, data_dir) if keyed is None else keyed
-    scored = TH.with_email_theme_scores(keyed, cats)
+    scored = TH.with_email_theme_scores(keyed, cats, raw_deliveries(spark, data_dir))
     agg = P.employee_risk_aggregates(scored, names)
     focus, actions = focus_and_actions(
         names, lambda t: F.col(f"mean_{t}"), F.col("click_share"), F.col("report_share"), F.col("no_action_share"), lib

@@ -74,6 +74,7 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(
         events(spark, data_dir), lookup(spark, data_dir, "zone_lookup"), lookup(spark, data_dir, "org_area_lookup"),
         lookup(spark, data_dir, "text_categories"), lookup(spark, data_dir, "theme_keywords"),
+        text_source=read_raw_events(spark, data_dir),
     )
 
 

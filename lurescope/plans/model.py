@@ -9,8 +9,8 @@ from lurescope.functions.text import employee_key
 from lurescope.operators import scoring as M
 from lurescope.operators.features import feature_table, function_names, theme_names
 from lurescope.operators.history import latest_per_key
-from lurescope.plans.common import events, lookup
-from lurescope.session import work_dir
+from lurescope.plans.common import events, lookup, raw_deliveries
+from lurescope.session import work_dir, write_and_read
 
 
 def _lookups(spark: SparkSession, data_dir: str):
@@ -24,7 +24,8 @@ def feature_list(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(events(spark, data_dir), *_lookups(spark, data_dir), extra_columns=("sent_at",))
+    return feature_table(events(spark, data_dir), *_lookups(spark, data_dir), extra_columns=("sent_at",),
+                         text_source=raw_deliveries(spark, data_dir))
 
 
 def align_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     """
     feats = feature_list(spark, data_dir)
     aligned = M.align_features(features_job(spark, data_dir), feats, keep=("event_id", "outcome", "sent_at"))
-    labelled = aligned.where(F.col("outcome").isin(*M.CLASSES)).checkpoint(eager=True)
+    labelled = write_and_read(aligned.where(F.col("outcome").isin(*M.CLASSES)), "labelled-features")
     train, holdout = M.split_by_time(labelled)
     model = M.train_outcome_model(train, feats)
     path = model_dir or work_dir(spark, "outcome-model")

@@ -9,7 +9,7 @@ from lurescope.functions import embedding as E
 from lurescope.functions.text import norm_join
 from lurescope.operators import themes as TH
 from lurescope.operators.guidance import with_top_risk_drivers
-from lurescope.plans.common import events, lookup
+from lurescope.plans.common import events, lookup, raw_deliveries
 
 
 def distinct_email_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def category_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_theme_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = lookup(spark, data_dir, "text_categories")
     names = [c.name for c in TH.load_categories(cats, TH.EMAIL_THEME_SET)]
-    return TH.with_email_theme_scores(events(spark, data_dir), cats).select(
+    return TH.with_email_theme_scores(events(spark, data_dir), cats, raw_deliveries(spark, data_dir)).select(
         "event_id", *[f"{n}_similarity" for n in names]
     )
 
@@ -36,19 +36,20 @@ def email_theme_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_function_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = lookup(spark, data_dir, "text_categories")
     names = [c.name for c in TH.load_categories(cats, TH.BUSINESS_FUNCTION_SET)]
-    return TH.with_business_function_scores(events(spark, data_dir), cats).select(
+    return TH.with_business_function_scores(events(spark, data_dir), cats, raw_deliveries(spark, data_dir)).select(
         "event_id", *[f"{n}_similarity" for n in names]
     )
 
 
 def derive_theme_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TH.with_theme(events(spark, data_dir), lookup(spark, data_dir, "text_categories"),
-                         lookup(spark, data_dir, "theme_keywords")).select("event_id", "theme")
+                         lookup(spark, data_dir, "theme_keywords"), source=raw_deliveries(spark, data_dir)).select(
+        "event_id", "theme")
 
 
 def top_risk_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = lookup(spark, data_dir, "text_categories")
     names = [c.name for c in TH.load_categories(cats, TH.EMAIL_THEME_SET)]
-    scored = TH.with_email_theme_scores(events(spark, data_dir), cats)
+    scored = TH.with_email_theme_scores(events(spark, data_dir), cats, raw_deliveries(spark, data_dir))
     out = with_top_risk_drivers(scored, names, lambda t: F.col(f"{t}_similarity"))
     return out.select("event_id", "driver_1", "score_1", "driver_2", "score_2", "driver_3", "score_3")

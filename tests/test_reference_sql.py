@@ -97,3 +97,13 @@ def test_feature_table_assembles_its_parts(spark, small_dir):
                 a, b = ft[c].tolist(), part[c].tolist()
                 assert len(a) == len(b)
                 assert all((x == y) or (isinstance(x, float) and abs(x - y) < 1e-12) for x, y in zip(a, b)), c
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approx_statistics_within_five_percent(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    exact = analytics.dataset_statistics_job(spark, d).first().asDict()
+    approx = analytics.approx_dataset_statistics_job(spark, d).first().asDict()
+    assert approx["total_events"] == exact["total_events"]
+    for k, v in exact.items():
+        assert abs(approx[k] - v) <= 0.05 * v and (v != 0 or approx[k] == 0), k
