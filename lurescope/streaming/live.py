@@ -39,6 +39,18 @@ from lurescope.sources.events import classify_current, current_events, quarantin
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
 DELTA_COLUMNS = ("d_total", "d_clicked", "d_reported", "d_no_action")
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep per-event state in RocksDB (on local disk, checkpointed) unless a store was chosen.
+
+    The state holds one small entry per distinct event id, which outgrows
+    executor memory on large deployments; the default store keeps it on the heap.
+    """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
 def read_deliveries(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,6 +123,7 @@ def _delta_fn(group_col: str):
 def live_metrics(spark: SparkSession, source_dir: str, out_root: str, checkpoint_dir: str, group: str = "city",
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the live metric stream for ``group`` ('city' or 'employee_key'); returns the running query."""
+    use_rocksdb_state(spark)
     grp: Column = employee_key("employee_id") if group == "employee_key" else F.col(group)
     stream = read_deliveries(spark, source_dir, max_files_per_trigger).select(
         "event_id",
