@@ -42,6 +42,21 @@ def period_trend(events: DataFrame, dimensions: list[str] = ()) -> DataFrame:
     return metric_block(with_period, keys).orderBy(*order)
 
 
+def campaign_summary(events: DataFrame, top_n: int | None = None) -> DataFrame:
+    """The metric block per raw campaign with its first and last send, riskiest first.
+
+    One aggregation: the counters and the send-time bounds share the partial
+    aggregate, so a large monthly drill is reduced map-side like any group.
+    """
+    from lurescope.functions.metrics import count_aggregates, with_rates
+
+    agg = events.groupBy("campaign").agg(
+        *count_aggregates(), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
+    out = with_rates(agg).select("campaign", "first_sent_at", "last_sent_at", *METRIC_COLUMNS).orderBy(
+        *risk_order(["campaign"]))
+    return out.limit(top_n) if top_n is not None else out
+
+
 def risk_bands(summary: DataFrame, keys: list[str], rows: int = RISK_BAND_ROWS) -> DataFrame:
     """The first rows of a summary (in its risk order) with a High/Medium/Low band."""
     band = (

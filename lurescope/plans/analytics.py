@@ -36,6 +36,17 @@ def group_period_trend_job(spark: SparkSession, data_dir: str, dimension: str =
     return S.period_trend(keyed_events(spark, data_dir), [dimension])
 
 
+def campaign_summary_job(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:
+    """Each drill campaign's outcome counts, rates and risk, with its first and last send."""
+    return S.campaign_summary(keyed_events(spark, data_dir), top_n)
+
+
+def employee_period_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric block per employee and month, to follow one person's drill results over time."""
+    ev = keyed_events(spark, data_dir).where(F.col("employee_key").isNotNull())
+    return S.period_trend(ev, ["employee_key"])
+
+
 def risk_bands_job(spark: SparkSession, data_dir: str, dimension: str = "city", top_n: int = 20) -> DataFrame:
     return S.risk_bands(group_summary_job(spark, data_dir, dimension, top_n), [dimension])
 

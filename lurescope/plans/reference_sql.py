@@ -266,7 +266,18 @@ INPUT_COMPLETENESS_SQL = (
     "list_filter([" + ", ".join(f"CASE WHEN {_missing(f)} THEN '{f}' END" for f in _SCENARIO_FIELDS)
     + "], lambda x: x IS NOT NULL) AS missing FROM drill_scenarios)")
 
+CAMPAIGN_SUMMARY_SQL = _with(
+    f"SELECT campaign, first_sent_at, last_sent_at, {metric_select()} FROM (SELECT campaign, {COUNTS}, "
+    f"min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at FROM cur GROUP BY campaign) "
+    f"ORDER BY risk_score DESC, campaign ASC NULLS LAST")
+
+EMPLOYEE_PERIOD_TREND_SQL = _with(
+    f"SELECT employee_key, period, {metric_select()} FROM (SELECT employee_key, strftime(sent_at, '%Y-%m') AS period, "
+    f"{COUNTS} FROM cur WHERE employee_key IS NOT NULL GROUP BY 1, 2) ORDER BY employee_key, period")
+
 REFERENCE_SQL = {
+    "campaign_summary": CAMPAIGN_SUMMARY_SQL,
+    "employee_period_trend": EMPLOYEE_PERIOD_TREND_SQL,
     "ingest_events": INGEST_EVENTS_SQL,
     "group_summary": GROUP_SUMMARY_SQL,
     "overall_summary": OVERALL_SUMMARY_SQL,

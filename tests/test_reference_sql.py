@@ -13,6 +13,8 @@ from lurescope.plans import analytics, employees, features, model, routing, text
 from lurescope.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
+    "campaign_summary": analytics.campaign_summary_job,
+    "employee_period_trend": analytics.employee_period_trend_job,
     "ingest_events": features.ingest_events_job,
     "group_summary": analytics.group_summary_job,
     "overall_summary": analytics.overall_summary_job,
@@ -62,7 +64,7 @@ JOBS = {
 }
 
 ORDERED = {
-    "group_summary", "period_trend", "group_period_trend", "risk_bands", "tied_extreme_groups", "scan_recent",
+    "campaign_summary", "employee_period_trend", "group_summary", "period_trend", "group_period_trend", "risk_bands", "tied_extreme_groups", "scan_recent",
     "employee_events", "campaign_roster", "top_clicked_values", "top_clicked_themes", "training_plan",
     "top_risky_employees", "find_employees",
 }
