@@ -57,9 +57,9 @@ def train_outcome_model(aligned: DataFrame, feature_list: list[str], label_col:
 
 def save_model(model: PipelineModel, path: str, feature_list: list[str]) -> None:
     spark = SparkSession.getActiveSession()
-    model.write().overwrite().save(path)
+    model.write().save(path)
     meta = json.dumps({"features": feature_list, "classes": list(CLASSES)})
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/{META_FOLDER}")
+    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/{META_FOLDER}")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:

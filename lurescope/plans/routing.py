@@ -35,5 +35,5 @@ def route_questions_job(spark: SparkSession, data_dir: str, output_dir: str | No
         lookup(spark, data_dir, "router_labels"), lookup(spark, data_dir, "zone_lookup"),
     )
     path = output_dir or work_dir(spark, "routed-questions")
-    routes.write.mode("overwrite").parquet(path)
+    routes.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

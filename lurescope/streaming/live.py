@@ -62,8 +62,14 @@ def read_deliveries(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 def _write_batch(path: str):
+    """Append a micro-batch under its batch id; nothing is ever deleted.
+
+    A batch replayed after a restart appends the same rows again.  Readers are
+    idempotent to that: delivery copies collapse in the latest-version rule,
+    and a group's newest update is the same values from either attempt.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
     return sink
 
