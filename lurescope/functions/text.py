@@ -34,8 +34,13 @@ def norm(c: Column | str) -> Column:
 
 
 def norm_join(*cols: Column | str) -> Column:
-    """norm of the normalised parts joined by single spaces (no stray spaces)."""
-    return norm(F.concat_ws(" ", *[norm(c) for c in cols]))
+    """norm of the normalised parts joined by single spaces (no stray spaces).
+
+    Each normalised part has no edge spaces and single inner spaces, so
+    joining the non-empty parts with one space already equals the norm of the
+    joined text; the white-space regex runs once per part, not again.
+    """
+    return F.concat_ws(" ", *[nonempty_or_null(norm(c)) for c in cols])
 
 
 def nonempty_or_null(c: Column) -> Column:

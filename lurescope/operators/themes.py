@@ -71,10 +71,13 @@ def with_similarities_checked(df: DataFrame, text: Column, cats: list[Category],
     """
     src = df if source is None else source
     texts = src.select(text.alias("_text")).distinct()
-    if texts.limit(max_texts + 1).count() > max_texts:
-        return with_similarities(df, text, cats, suffix)
     scored = with_similarities(texts, F.col("_text"), cats, suffix)
-    return df.withColumn("_text", text).join(F.broadcast(scored), "_text", "left").drop("_text")
+    # one job scores the distinct texts; a result within the bound is broadcast as is
+    local = scored.limit(max_texts + 1).toPandas()
+    if len(local) > max_texts:
+        return with_similarities(df, text, cats, suffix)
+    small = df.sparkSession.createDataFrame(local, scored.schema)
+    return df.withColumn("_text", text).join(F.broadcast(small), "_text", "left").drop("_text")
 
 
 def email_text(df: DataFrame) -> Column:
