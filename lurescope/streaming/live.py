@@ -35,7 +35,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lurescope.functions.metrics import METRIC_COLUMNS, with_rates
 from lurescope.functions.text import employee_key, outcome
-from lurescope.sources.events import classify_current, current_events, quarantine_reason
+from lurescope.sources import store
+from lurescope.sources.events import classify_current, current_events, latest_versions, quarantine_reason
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
 DELTA_COLUMNS = ("d_total", "d_clicked", "d_reported", "d_no_action")
@@ -84,17 +85,66 @@ def stream_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoin
     return writer.start()
 
 
-def ingested_deliveries(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{out_root}/deliveries").select(*EVENT_COLUMNS)
+def _log(spark: SparkSession, out_root: str) -> DataFrame:
+    """The delivery log with its ``batch`` partition column."""
+    return spark.read.parquet(f"{out_root}/deliveries")
 
 
-def ingested_current_events(spark: SparkSession, out_root: str) -> DataFrame:
+def ingested_deliveries(spark: SparkSession, out_root: str, snapshot_root: str | None = None) -> DataFrame:
+    """Deliveries to fold into current events: the latest compaction plus the log batches after it."""
+    log = _log(spark, out_root)
+    version = store.latest_version(spark, snapshot_root) if snapshot_root else None
+    if version is None:
+        return log.select(*EVENT_COLUMNS)
+    compacted = store.read_published(spark, snapshot_root, "current", version)
+    through = int(spark.read.text(f"{store.version_path(snapshot_root, version)}/{THROUGH_FILE}").first()[0])
+    newer = log.where(F.col("batch") > F.lit(through)).select(*EVENT_COLUMNS)
+    return compacted.select(*EVENT_COLUMNS).unionByName(newer)
+
+
+def ingested_current_events(spark: SparkSession, out_root: str, snapshot_root: str | None = None) -> DataFrame:
     """The current events table: latest valid version per event id over the delivery log."""
-    return current_events(ingested_deliveries(spark, out_root))
+    return current_events(ingested_deliveries(spark, out_root, snapshot_root))
+
+
+def ingested_quarantine(spark: SparkSession, out_root: str, snapshot_root: str | None = None) -> DataFrame:
+    return classify_current(ingested_deliveries(spark, out_root, snapshot_root)).where(
+        F.col("quarantine_reason").isNotNull())
 
 
-def ingested_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    return classify_current(ingested_deliveries(spark, out_root)).where(F.col("quarantine_reason").isNotNull())
+THROUGH_FILE = "compacted_through"
+
+
+def compact_ingested(spark: SparkSession, out_root: str, snapshot_root: str) -> str | None:
+    """Fold the delivery log into a new published snapshot of every event's latest version.
+
+    Invalid latest versions are kept too, so a later delivery is still
+    compared with the true latest one.  Only batches before the newest are
+    folded: micro-batches are written one after another, so those are
+    complete even while the stream runs.  The snapshot records the last batch
+    it covers, and readers add only the batches after it (partition pruning
+    on ``batch``).  Nothing in the log is deleted.  Returns the new version,
+    or None when there is nothing new to fold.
+    """
+    log = _log(spark, out_root)
+    newest = log.agg(F.max("batch")).first()[0]
+    through = None if newest is None else int(newest) - 1
+    previous = store.latest_version(spark, snapshot_root)
+    prior = -1
+    if previous is not None:
+        prior = int(spark.read.text(f"{store.version_path(snapshot_root, previous)}/{THROUGH_FILE}").first()[0])
+    if through is None or through <= prior:
+        return None
+    batches = log.where((F.col("batch") > F.lit(prior)) & (F.col("batch") <= F.lit(through))).select(*EVENT_COLUMNS)
+    covered = batches if previous is None else store.read_published(
+        spark, snapshot_root, "current", previous).select(*EVENT_COLUMNS).unionByName(batches)
+    version = store.new_version()
+    base = store.version_path(snapshot_root, version)
+    latest_versions(covered).write.mode("errorifexists").parquet(f"{base}/current")
+    spark.createDataFrame([(str(through),)], "value string").coalesce(1).write.mode("errorifexists").text(
+        f"{base}/{THROUGH_FILE}")
+    store.publish_marker(spark, snapshot_root, version)
+    return version
 
 
 _STATE_SCHEMA = "loaded_at long, grp string, outcome int, valid boolean"

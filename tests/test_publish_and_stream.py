@@ -103,3 +103,21 @@ def test_stream_ingest_equals_batch_across_restart(spark):
     want = sorted(map(tuple, current_events(events_df(spark, [r for b in batches for r in b])).collect()))
     assert got == want
     assert [r["event_id"] for r in live.ingested_quarantine(spark, out).collect()] == [2]
+
+
+def test_compacted_log_reads_the_same(spark):
+    ws = tempfile.mkdtemp(prefix="compact-")
+    src, out, ck, snap = f"{ws}/src", f"{ws}/out", f"{ws}/ck", f"{ws}/snap"
+    batches = _deliveries(spark)
+    for i, b in enumerate(batches[:3]):
+        events_df(spark, b).write.parquet(f"{src}/d{i}")
+    live.stream_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    first = live.compact_ingested(spark, out, snap)
+    assert first is not None and live.compact_ingested(spark, out, snap) is None
+    events_df(spark, batches[3]).write.parquet(f"{src}/d3")
+    live.stream_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    assert live.compact_ingested(spark, out, snap) not in (None, first)
+    want = sorted(map(tuple, current_events(events_df(spark, [r for b in batches for r in b])).collect()))
+    assert sorted(map(tuple, live.ingested_current_events(spark, out, snap).collect())) == want
+    assert sorted(map(tuple, live.ingested_current_events(spark, out).collect())) == want
+    assert [r["event_id"] for r in live.ingested_quarantine(spark, out, snap).collect()] == [2]
