@@ -30,8 +30,26 @@ class Category:
     vector: tuple[float, ...]
 
 
+_CATEGORY_CACHE: dict[tuple, list] = {}
+
+
 def load_categories(categories: DataFrame, category_set: str | None = None) -> list[Category]:
-    """Embed and collect the category descriptions (size-checked), ordered by set and position."""
+    """Embed and collect the category descriptions (size-checked), ordered by set and position.
+
+    A job builds several plans from the same lookup; the collected vectors
+    are remembered per session, plan and input files, so the small lookup is
+    embedded once per job instead of once per plan.
+    """
+    key = (id(categories.sparkSession), categories.semanticHash(), tuple(sorted(categories.inputFiles())),
+           category_set)
+    if key not in _CATEGORY_CACHE:
+        if len(_CATEGORY_CACHE) > 64:
+            _CATEGORY_CACHE.clear()
+        _CATEGORY_CACHE[key] = _collect_categories(categories, category_set)
+    return list(_CATEGORY_CACHE[key])
+
+
+def _collect_categories(categories: DataFrame, category_set: str | None) -> list[Category]:
     df = categories
     if category_set is not None:
         df = df.where(F.col("category_set") == category_set)
@@ -58,45 +76,56 @@ def with_similarities(df: DataFrame, text: Column, cats: list[Category], suffix:
 MAX_BROADCAST_TEXTS = 200_000
 
 
-def with_similarities_checked(df: DataFrame, text: Column, cats: list[Category], source: DataFrame | None = None,
-                              max_texts: int = MAX_BROADCAST_TEXTS, suffix: str = "_similarity") -> DataFrame:
-    """Similarity columns, scoring each distinct text once when the distinct texts are few.
+def with_similarities_checked(df: DataFrame, key_cols: tuple[str, ...], text_of, cats: list[Category],
+                              source: DataFrame | None = None, max_texts: int = MAX_BROADCAST_TEXTS,
+                              suffix: str = "_similarity") -> DataFrame:
+    """Similarity columns, scoring each distinct text once when there are few distinct texts.
 
-    The distinct texts of ``source`` (by default ``df``; a raw table holding a
-    superset of the texts is cheaper, as it needs no deduplication) are
-    counted first.  Within ``max_texts`` they are scored once and broadcast,
-    and the rows pick their scores up in a broadcast hash join: no shuffle of
-    ``df``.  Beyond the bound every row is scored in place by expressions,
+    ``text_of(*columns)`` builds the text from the raw ``key_cols``.  The
+    distinct raw key combinations of ``source`` (by default ``df``; the raw
+    deliveries hold a superset and need no deduplication) are collected once,
+    normalised and scored, in one job.  Within ``max_texts`` the scores are
+    broadcast and rows pick them up by a null-safe broadcast hash join on the
+    raw columns, so no row is normalised or scored and ``df`` is not
+    shuffled.  Beyond the bound every row is scored in place by expressions,
     which needs no shuffle either.
     """
     src = df if source is None else source
-    texts = src.select(text.alias("_text")).distinct()
-    scored = with_similarities(texts, F.col("_text"), cats, suffix)
-    # one job scores the distinct texts; a result within the bound is broadcast as is
+    keys = [f"_key{i}" for i in range(len(key_cols))]
+    combos = src.select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)]).distinct()
+    scored = with_similarities(combos, text_of(*keys), cats, suffix)
     local = scored.limit(max_texts + 1).toPandas()
     if len(local) > max_texts:
-        return with_similarities(df, text, cats, suffix)
-    small = df.sparkSession.createDataFrame(local, scored.schema)
-    return df.withColumn("_text", text).join(F.broadcast(small), "_text", "left").drop("_text")
+        return with_similarities(df, text_of(*key_cols), cats, suffix)
+    small = F.broadcast(df.sparkSession.createDataFrame(local, scored.schema))
+    cond = None
+    for c, k in zip(key_cols, keys):
+        e = df[c].eqNullSafe(small[k])
+        cond = e if cond is None else cond & e
+    return df.join(small, cond, "left").drop(*keys)
+
+
+EMAIL_TEXT_COLUMNS = ("template", "subject")
+BUSINESS_TEXT_COLUMNS = ("department", *[f"business_area_{i}" for i in range(1, 6)])
 
 
 def email_text(df: DataFrame) -> Column:
     return norm_join("template", "subject")
 
 
-def business_text() -> Column:
-    return norm_join("department", *[f"business_area_{i}" for i in range(1, 6)])
+def business_text(*cols: str) -> Column:
+    return norm_join(*(cols or BUSINESS_TEXT_COLUMNS))
 
 
 def with_email_theme_scores(events: DataFrame, categories: DataFrame, source: DataFrame | None = None) -> DataFrame:
     cats = load_categories(categories, EMAIL_THEME_SET)
-    return with_similarities_checked(events, norm_join("template", "subject"), cats, source)
+    return with_similarities_checked(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
 
 
 def with_business_function_scores(events: DataFrame, categories: DataFrame,
                                   source: DataFrame | None = None) -> DataFrame:
     cats = load_categories(categories, BUSINESS_FUNCTION_SET)
-    return with_similarities_checked(events, business_text(), cats, source)
+    return with_similarities_checked(events, BUSINESS_TEXT_COLUMNS, business_text, cats, source)
 
 
 def category_similarity(texts: DataFrame, categories: DataFrame, text_col: str = "text") -> DataFrame:
@@ -138,7 +167,7 @@ def with_theme(events: DataFrame, categories: DataFrame, keywords: DataFrame, sc
                source: DataFrame | None = None) -> DataFrame:
     """Add ``theme``: best similarity theme, else first keyword group, else 'unknown'."""
     cats = load_categories(categories, EMAIL_THEME_SET)
-    df = events if scores_present else with_similarities_checked(events, norm_join("template", "subject"), cats, source)
+    df = events if scores_present else with_similarities_checked(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
     return with_theme_from_scores(df, cats, keywords)
 
 
