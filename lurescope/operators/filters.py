@@ -123,10 +123,6 @@ def apply_filters(events: DataFrame, filters: dict | None) -> DataFrame:
     return out
 
 
-def is_regex_filter(value) -> bool:
-    return isinstance(value, str) and value.startswith(REGEX_PREFIX)
-
-
 def employee_events(events: DataFrame, employee_id: str,
                     id_columns=("employee_id", "alt_employee_id")) -> DataFrame:
     """All events where any id column equals the id after norm; newest first.  Blank id: no rows."""

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import OUTCOME_LABELS, outcome_label
+from lurescope.functions.text import outcome_label
 from lurescope.sources.tables import SCENARIO_FIELDS
 
 CLASSES = (0, 1, 2)
@@ -149,5 +149,3 @@ def scenarios_as_events(scenarios: DataFrame, fields=SCENARIO_FIELDS) -> DataFra
         }
     )
 
-
-__all__ = ["OUTCOME_LABELS"]

@@ -109,10 +109,6 @@ EMAIL_TEXT_COLUMNS = ("template", "subject")
 BUSINESS_TEXT_COLUMNS = ("department", *[f"business_area_{i}" for i in range(1, 6)])
 
 
-def email_text(df: DataFrame) -> Column:
-    return norm_join("template", "subject")
-
-
 def business_text(*cols: str) -> Column:
     return norm_join(*(cols or BUSINESS_TEXT_COLUMNS))
 

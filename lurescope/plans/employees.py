@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import norm
 from lurescope.operators import profiles as P
 from lurescope.operators import themes as TH
 from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions
@@ -116,5 +115,3 @@ def action_recommendations_job(spark: SparkSession, data_dir: str, mode: str = "
     sections["employee_plan"] = plans
     return report_as_table(sections)
 
-
-__all__ = ["norm"]

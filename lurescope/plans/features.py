@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lurescope.operators import attributes as A
 from lurescope.operators.features import feature_table
@@ -89,5 +88,3 @@ def history_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_event_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(keyed_events(spark, data_dir), "employee_key", ["event_id", "sent_at", "event_type"])
 
-
-__all__ = ["read_raw_events", "F"]

@@ -8,10 +8,9 @@ beyond it instead of shipping an unbounded table to every executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lurescope.sources.tables import read_table
 
 # Largest lookup that may be broadcast to every task as a join side.
 MAX_BROADCAST_ROWS = 200_000
@@ -42,7 +41,3 @@ def collect_small(df: DataFrame, max_rows: int = MAX_INLINE_ROWS, name: str = "l
     if len(rows) > max_rows:
         raise LookupTooLarge(f"{name} has more than {max_rows} rows; it cannot be inlined")
     return rows
-
-
-def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)

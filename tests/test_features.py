@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from builders import T0, event, events_df
 from lurescope.functions.features import parse_datetime_text, tenure_years
