@@ -116,3 +116,29 @@ def test_population_focus_counts_events(spark):
     df = spark.createDataFrame([(["a", "b"],), (["b", "a", "a"],), (["c"],), (["d"],)], "focus_areas array<string>")
     got = [(r["rank"], r["focus_area"], r["events"]) for r in population_focus(df).collect()]
     assert got == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
+
+
+def test_employee_risk_profile_matches_pandas(spark, small_dir):
+    """Shares and mean theme exposures per employee, recomputed with pandas from the per-event jobs."""
+    from lurescope.plans import employees, features, text
+
+    themes = ["security_credential", "financial", "urgency_pressure", "authority_trust", "link_attachment"]
+    ev = features.label_outcome_job(spark, small_dir).toPandas()
+    keys = features.latest_event_job(spark, small_dir)  # keys present
+    scores = text.email_theme_scores_job(spark, small_dir).toPandas()
+    raw = features.ingest_events_job(spark, small_dir).select("event_id", "employee_id").toPandas()
+    raw["employee_key"] = raw["employee_id"].fillna("").str.split().str.join(" ").str.lower()
+    df = raw.merge(ev, on="event_id").merge(scores, on="event_id")
+    df = df[df["employee_key"] != ""]
+    got = employees.employee_risk_profile_job(spark, small_dir).toPandas().set_index("employee_key")
+    assert set(got.index) == set(df["employee_key"]) and len(got) == keys.count()
+    for key, g in df.groupby("employee_key"):
+        row = got.loc[key]
+        n = len(g)
+        assert row["total_events"] == n
+        for col, code in (("click_share", 1), ("report_share", 2), ("no_action_share", 0)):
+            c = int((g["outcome"] == code).sum())
+            assert row[col] == ((20000 * c + n) // (2 * n)) / 10000
+        for t in themes:
+            assert abs(row[f"mean_{t}"] - g[f"{t}_similarity"].mean()) < 1e-12
+        assert len(row["actions"]) <= 6
