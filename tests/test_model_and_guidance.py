@@ -142,3 +142,21 @@ def test_employee_risk_profile_matches_pandas(spark, small_dir):
         for t in themes:
             assert abs(row[f"mean_{t}"] - g[f"{t}_similarity"].mean()) < 1e-12
         assert len(row["actions"]) <= 6
+
+
+def test_employee_plan_is_consistent(spark, small_dir):
+    """Plans carry the profile's risk, a course per clicked theme, and the risk profile's guidance."""
+    from lurescope.plans import employees
+
+    plans = {r["employee_key"]: r for r in employees.employee_plan_job(spark, small_dir, role="admin").collect()}
+    profiles = {r["employee_key"]: r for r in employees.employee_profiles_job(spark, small_dir).collect()}
+    risk = {r["employee_key"]: r for r in employees.employee_risk_profile_job(spark, small_dir).collect()}
+    viewer = employees.employee_plan_job(spark, small_dir, role="viewer").collect()
+    assert set(plans) == set(profiles)
+    assert all(r["department"] is None and r["city"] is None for r in viewer)
+    for k, p in plans.items():
+        prof = profiles[k]
+        assert (p["risk_score"], p["department"], p["city"]) == (prof["risk_score"], prof["department"], prof["city"])
+        themes = [prof[f"top_clicked_theme_{i}"] for i in (1, 2, 3) if prof[f"top_clicked_theme_{i}"]]
+        assert len(p["courses"]) == len(themes)
+        assert p["focus_areas"] == risk[k]["focus_areas"] and p["actions"] == risk[k]["actions"]

@@ -73,20 +73,26 @@ def test_live_metrics_equal_batch_across_restart(spark, group):
     ws = tempfile.mkdtemp(prefix="live-")
     src, out, ck = f"{ws}/src", f"{ws}/out", f"{ws}/ck"
     batches = _deliveries(spark)
+    from lurescope.functions.text import employee_key
+
+    def batch_summary(upto):
+        rows = events_df(spark, [r for b in batches[:upto] for r in b])
+        cur = current_events(rows).withColumns(
+            {"outcome": outcome("event_type"), "employee_key": employee_key("employee_id")})
+        if group == "employee_key":
+            cur = cur.where(F.col("employee_key").isNotNull())
+        return {tuple(r)[0]: tuple(r) for r in group_summary(cur, [group], None).collect()}
+
     for i, b in enumerate(batches[:2]):
         events_df(spark, b).write.parquet(f"{src}/d{i}")
     live.live_metrics(spark, src, out, ck, group, max_files_per_trigger=1).awaitTermination()
+    # a quiet point: everything delivered so far has been read
+    assert {tuple(r)[0]: tuple(r) for r in live.live_summary(spark, out, group).collect()} == batch_summary(2)
     for i, b in enumerate(batches[2:], start=2):
         events_df(spark, b).write.parquet(f"{src}/d{i}")
     live.live_metrics(spark, src, out, ck, group, max_files_per_trigger=1).awaitTermination()
     got = {tuple(r)[0]: tuple(r) for r in live.live_summary(spark, out, group).collect()}
-    all_rows = events_df(spark, [r for b in batches for r in b])
-    from lurescope.functions.text import employee_key
-    cur = current_events(all_rows).withColumns({"outcome": outcome("event_type"), "employee_key": employee_key("employee_id")})
-    if group == "employee_key":
-        cur = cur.where(F.col("employee_key").isNotNull())
-    want = {tuple(r)[0]: tuple(r) for r in group_summary(cur, [group], None).collect()}
-    assert got == want
+    assert got == batch_summary(len(batches))
 
 
 def test_stream_ingest_equals_batch_across_restart(spark):
