@@ -11,6 +11,7 @@ from lurescope.operators.features import feature_table, function_names, theme_na
 from lurescope.operators.history import latest_per_key
 from lurescope.plans.common import events, lookup, raw_deliveries
 from lurescope.session import work_dir, write_and_read
+from lurescope.sources.store import path_exists
 
 
 def _lookups(spark: SparkSession, data_dir: str):
@@ -36,10 +37,15 @@ def input_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.input_completeness(lookup(spark, data_dir, "drill_scenarios"))
 
 
+def _saved_model_exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/{M.META_FOLDER}")
+
+
 def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = None):
     """Fit on events before the holdout boundary, save with the feature list, and reload it.
 
-    The aligned table is checkpointed once, as both training and evaluation read it.
+    The labelled rows are written once as Parquet, as training and evaluation
+    both read them.
     """
     feats = feature_list(spark, data_dir)
     aligned = M.align_features(features_job(spark, data_dir), feats, keep=("event_id", "outcome", "sent_at"))
@@ -52,20 +58,28 @@ def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     return loaded, loaded_feats, train, holdout, path
 
 
+def model_for_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    """The saved model in ``model_dir`` when there is one, else a newly fitted and saved model."""
+    if model_dir and _saved_model_exists(spark, model_dir):
+        return M.load_model(spark, model_dir)
+    model, feats, *_ = fit_and_save(spark, data_dir, model_dir)
+    return model, feats
+
+
 def train_outcome_model_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     model, _, train, holdout, _ = fit_and_save(spark, data_dir, model_dir)
     return M.evaluate(model, train, holdout)
 
 
 def score_events_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    model, feats, *_ = fit_and_save(spark, data_dir, model_dir)
+    model, feats = model_for_scoring(spark, data_dir, model_dir)
     return M.score(model, M.align_features(features_job(spark, data_dir), feats))
 
 
 def score_employees_job(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         employee_id: str | None = None) -> DataFrame:
     """Each employee's newest event, scored; or one employee when an id is given."""
-    model, feats, *_ = fit_and_save(spark, data_dir, model_dir)
+    model, feats = model_for_scoring(spark, data_dir, model_dir)
     ev = events(spark, data_dir).withColumn("employee_key", employee_key("employee_id"))
     latest = latest_per_key(ev, "employee_key", ["event_id"])
     if employee_id is not None:
@@ -78,7 +92,7 @@ def score_employees_job(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def score_scenarios_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the what-if scenarios that can be scored, with their completeness."""
-    model, feats, *_ = fit_and_save(spark, data_dir, model_dir)
+    model, feats = model_for_scoring(spark, data_dir, model_dir)
     scenarios = lookup(spark, data_dir, "drill_scenarios")
     quality = M.input_completeness(scenarios)
     scorable = scenarios.join(quality.where("can_score").select("scenario_id", "completeness_percent", "input_quality"),

@@ -160,3 +160,15 @@ def test_employee_plan_is_consistent(spark, small_dir):
         themes = [prof[f"top_clicked_theme_{i}"] for i in (1, 2, 3) if prof[f"top_clicked_theme_{i}"]]
         assert len(p["courses"]) == len(themes)
         assert p["focus_areas"] == risk[k]["focus_areas"] and p["actions"] == risk[k]["actions"]
+
+
+def test_scoring_reuses_a_saved_model(spark, small_dir):
+    from lurescope.plans import model as PM
+
+    path = os.path.join(tempfile.mkdtemp(prefix="saved-"), "model")
+    report = PM.train_outcome_model_job(spark, small_dir, model_dir=path).first()
+    assert report["train_rows"] > 0 and report["holdout_rows"] > 0
+    loaded, feats = M.load_model(spark, path)
+    want = M.score(loaded, M.align_features(PM.features_job(spark, small_dir), feats)).orderBy("event_id").collect()
+    got = PM.score_events_job(spark, small_dir, model_dir=path).orderBy("event_id").collect()
+    assert got == want
