@@ -117,9 +117,12 @@ def filter_period_job(spark: SparkSession, data_dir: str, month="Sept", year=202
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row table (a global aggregate) to every row.
 
-    The one-row side is broadcast and matched on a constant key.
+    The aggregate is computed once and its values are attached as typed
+    literals, so no join (and no pairing of rows) is planned.
     """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    row = one_row.first()
+    values = row.asDict() if row is not None else {f.name: None for f in one_row.schema.fields}
+    return df.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in one_row.schema.fields})
 
 
 def scan_recent(current: DataFrame, n: int | None = 50_000) -> DataFrame:
