@@ -172,13 +172,13 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
     with open(tokenizer_file) as file:
         tokenizer = file.read()
-    keys = order or [F.col("doc_id"), F.col("text")]
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                        *([c.alias(f"key_{k}") for k, c in enumerate(order)] if order else []))
-    keys = [F.col(f"key_{k}") for k in range(len(order))] if order else keys
-    ranged = named.repartitionByRange(*keys[:1]) if not order else named.repartitionByRange(*keys)
-    encoded = ranged.sortWithinPartitions(*keys).select("doc_id", "text").mapInArrow(
-        _encode_partition(tokenizer, end_id), TOKEN_SCHEMA)
+    text = F.col(text_col)
+    keys = [c.alias(f"key_{k}") for k, c in enumerate(order or [F.col(id_col).cast("long"), text])]
+    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), *keys)
+    names = [f"key_{k}" for k in range(len(keys))]
+    # Rows of one id stay together, whatever their text, so the text is no range key.
+    encoded = named.repartitionByRange(*(names if order else names[:1])).sortWithinPartitions(*names) \
+        .select("doc_id", "text").mapInArrow(_encode_partition(tokenizer, end_id), TOKEN_SCHEMA)
     encoded.write.mode("errorifexists").option("orc.create.index", "true").option("orc.row.index.stride", row_index_stride) \
         .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01).orc(path)
 

@@ -39,6 +39,7 @@ class Words:
     keys: np.ndarray
     bounds: np.ndarray
     first_row: int
+    spans: tuple[bytes, np.ndarray, np.ndarray] | None = None
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -46,6 +47,16 @@ class Words:
     def of(self, i: int) -> np.ndarray:
         return self.keys[self.bounds[i]: self.bounds[i + 1]]
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """A hash of each word's first ``size`` bytes."""
+        raw, at, sizes = self.spans
+        return hash_spans(raw, at, np.minimum(sizes, size))
+
+    def suffixes(self, size: int) -> np.ndarray:
+        """A hash of each word's last ``size`` bytes."""
+        raw, at, sizes = self.spans
+        return hash_spans(raw, at + np.maximum(sizes - size, 0), np.minimum(sizes, size))
+
 
 def hashed_words(texts: pa.Array, blank_separated: bool = False) -> Iterator[Words]:
     """The words of every text, in slices of whole documents; a null text has none.
@@ -65,12 +76,12 @@ def hashed_words(texts: pa.Array, blank_separated: bool = False) -> Iterator[Wor
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1)
         stop = min(stop, len(texts))
-        keys, bounds = _slice_words(data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row], blank_separated)
-        yield Words(keys, bounds, row)
+        spans, bounds = _slice_words(data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row], blank_separated)
+        yield Words(hash_spans(*spans), bounds, row, spans)
         row = stop
 
 
-def _slice_words(data: np.ndarray, ends: np.ndarray, blank_separated: bool) -> tuple[np.ndarray, np.ndarray]:
+def _slice_words(data: np.ndarray, ends: np.ndarray, blank_separated: bool) -> tuple[tuple, np.ndarray]:
     raw = data.tobytes()
     if blank_separated:
         raw = raw.translate(_LOWER_A_TO_Z)
@@ -88,7 +99,7 @@ def _slice_words(data: np.ndarray, ends: np.ndarray, blank_separated: bool) -> t
     first &= inside
     at = np.flatnonzero(first)
     size = np.flatnonzero(inside[:-1] & (first[1:] | ~inside[1:])) + 1 - at
-    return hash_spans(raw, at, size), np.searchsorted(at, ends)
+    return (raw, at, size), np.searchsorted(at, ends)
 
 
 def hash_spans(raw: bytes, at: np.ndarray, size: np.ndarray) -> np.ndarray:
