@@ -31,7 +31,9 @@ CLASSES, CLASS_SIZE = 24, 64
 #: Most words whose counts are sent to every task, 16 bytes each.
 SENT_WORDS = 500_000
 #: Tokens that a task reads side by side.
-GROUP_TOKENS = 1_000_000
+GROUP_TOKENS = 2_000_000
+#: In training the state starts anew after so many tokens, so that long texts are learned side by side too.
+TRAIN_RUN = 2_048
 #: Shares of the training documents in the rounds: a short one first, so that later copies start close together.
 ROUNDS = (1, 15)
 #: Copies of the network are summed up in so many tasks before the driver averages them.
@@ -109,11 +111,18 @@ def read_vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
     return Vocabulary(table["word"].to_numpy().view(np.uint64), table["n"].to_numpy(), total, distinct), least
 
 
+def _runs(bounds: np.ndarray) -> np.ndarray:
+    """The texts' bounds and further ones that leave no more than ``TRAIN_RUN`` tokens between two."""
+    parts = -(-np.diff(bounds) // TRAIN_RUN)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(bounds[:-1], parts) + TRAIN_RUN * number, bounds[-1])
+
+
 def _trainer(vocabulary: Vocabulary, weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, moments, tokens = GatedModel(*vocabulary.shape, weights=weights), {}, 0
         for _, keys, bounds in _token_groups(batches):
-            train(model, vocabulary.find(keys)[0], bounds, moments)
+            train(model, vocabulary.find(keys)[0], _runs(bounds), moments)
             tokens += len(keys)
         if tokens:
             yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([model.weights.tobytes()])], ["tokens", "weights"])
