@@ -18,13 +18,7 @@ PLACEHOLDER_HIRE_DATE = "1900-01-01"
 def parse_datetime_text(c: Column | str) -> Column:
     """Trimmed text of the form yyyy-MM-dd or yyyy-MM-dd HH:mm:ss as timestamp_ntz, else null."""
     t = strip_ws(c)
-    date_only = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
-    with_time = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return (
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), date_only)
-        .when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), with_time)
-        .cast("timestamp_ntz")
-    )
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"), t.try_cast("timestamp_ntz"))
 
 
 def tenure_years(hire_ts: Column | str, sent_at: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Per-event attribute transforms: normalised text, outcome, dates, codes and lookups.
 
 Each function takes a DataFrame of events and returns it with columns added
-(or, for ``conform_schema``, projected).  Lookups are joined with a
-size-checked broadcast, so the event side is never shuffled for them.
+(or, for ``conform_schema``, projected).  Lookups are joined plainly, so Spark
+broadcasts them by their real size.
 """
 
 from __future__ import annotations
@@ -13,25 +13,8 @@ from pyspark.sql import types as T
 
 from lurescope.functions import features as FX
 from lurescope.functions.text import fold_unknown, norm, norm_join, outcome, outcome_label
-from lurescope.sources.lookups import checked_broadcast
 from lurescope.sources.tables import EVENT_SCHEMA
 
-# Alternative source names for the standard event columns, tried in order
-# after the standard name itself, ignoring case.
-DEFAULT_ALIASES: dict[str, tuple[str, ...]] = {
-    "employee_id": ("brid", "usertags-brid"),
-    "event_type": ("eventtype",),
-    "sent_at": ("senttimestamp",),
-    "campaign": ("campaignname",),
-    "template": ("templatename",),
-    "subject": ("templatesubject",),
-    "department": ("usertags-department",),
-    "org_area": ("coo_area",),
-    "grade": ("corporate_grade", "designation", "job_level"),
-    "hire_date": ("localhirerehiredate",),
-    "is_monitored": ("is_hugs",),
-}
-
 ZONES = (
     "India", "UK", "US", "Europe", "APAC", "Canada", "LATAM", "Africa",
     "Philippines", "Middle_East", "Remote", "Other",
@@ -42,29 +25,20 @@ OTHER_ORG_GROUP, OTHER_ORG_CODE = "other", 4
 REMOTE_MARKER = "working from home"
 
 
-def resolve_column(columns: list[str], name: str, aliases: dict[str, tuple[str, ...]]) -> str | None:
-    """The first of the standard name and its aliases present in ``columns``, ignoring case."""
-    by_lower = {}
-    for c in columns:
-        by_lower.setdefault(c.lower(), c)
-    for candidate in (name, *aliases.get(name, ())):
-        hit = by_lower.get(candidate.lower())
-        if hit is not None:
-            return hit
-    return None
-
-
 def conform_schema(raw: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Project a source table onto the standard event layout in one ``select``.
 
+    A standard column is read from the source column of its own name or else
+    from the first of its ``aliases`` there, ignoring case.
     Strings pass through unchanged; ``hire_date`` is parsed to a timestamp
     (yyyy-MM-dd or yyyy-MM-dd HH:mm:ss, anything else null).  Absent standard
     columns become typed nulls.  Every input row gives one output row.
     """
-    aliases = DEFAULT_ALIASES if aliases is None else aliases
+    present = {c.lower(): c for c in reversed(raw.columns)}
     out = []
     for field in EVENT_SCHEMA.fields:
-        src = resolve_column(raw.columns, field.name, aliases)
+        wanted = [field.name, *(aliases or {}).get(field.name, ())]
+        src = next((present[n.lower()] for n in wanted if n.lower() in present), None)
         if src is None:
             target = T.TimestampNTZType() if field.name == "hire_date" else field.dataType
             out.append(F.lit(None).cast(target).alias(field.name))
@@ -117,11 +91,8 @@ def with_codes(events: DataFrame) -> DataFrame:
 
 def with_org_groups(events: DataFrame, org_lookup: DataFrame) -> DataFrame:
     """org_group and org_code of the folded org area; unmatched areas are 'other', 4."""
-    lk = checked_broadcast(
-        org_lookup.select(F.col("org_area").alias("_org_key"), F.col("org_group").alias("_org_group"),
-                          F.col("org_code").alias("_org_code")),
-        name="org_area_lookup",
-    )
+    lk = org_lookup.select(F.col("org_area").alias("_org_key"), F.col("org_group").alias("_org_group"),
+                          F.col("org_code").alias("_org_code"))
     joined = events.withColumn("_org_key", fold_unknown("org_area")).join(lk, "_org_key", "left")
     return joined.withColumns(
         {
@@ -133,11 +104,8 @@ def with_org_groups(events: DataFrame, org_lookup: DataFrame) -> DataFrame:
 
 def with_city_zones(events: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """city_zone and zone_code: Remote for working-from-home text, else the lookup, else Other."""
-    lk = checked_broadcast(
-        zone_lookup.select(F.col("city").alias("_zone_key"), F.col("zone").alias("_zone"),
-                           F.col("zone_code").alias("_zone_code")),
-        name="zone_lookup",
-    )
+    lk = zone_lookup.select(F.col("city").alias("_zone_key"), F.col("zone").alias("_zone"),
+                           F.col("zone_code").alias("_zone_code"))
     joined = events.withColumn("_zone_key", norm("city")).join(lk, "_zone_key", "left")
     remote = F.col("_zone_key").contains(REMOTE_MARKER)
     return joined.withColumns(

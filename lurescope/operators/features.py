@@ -11,7 +11,7 @@ from lurescope.operators.attributes import with_city_zones, with_org_groups
 from lurescope.operators.history import FLAG_COLUMNS, history_features
 from lurescope.operators.themes import (
     BUSINESS_FUNCTION_SET, BUSINESS_TEXT_COLUMNS, EMAIL_TEXT_COLUMNS, EMAIL_THEME_SET, business_text,
-    load_categories, with_similarities_checked,
+    load_categories, with_text_similarities,
     with_theme_from_scores,
 )
 from lurescope.functions.text import norm_join
@@ -45,8 +45,8 @@ def event_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFr
     )
     df = with_org_groups(df, org_lookup)
     df = with_city_zones(df, zone_lookup)
-    df = with_similarities_checked(df, EMAIL_TEXT_COLUMNS, norm_join, themes, text_source)
-    df = with_similarities_checked(df, BUSINESS_TEXT_COLUMNS, business_text, functions, text_source)
+    df = with_text_similarities(df, EMAIL_TEXT_COLUMNS, norm_join, themes, text_source)
+    df = with_text_similarities(df, BUSINESS_TEXT_COLUMNS, business_text, functions, text_source)
     return with_theme_from_scores(df, themes, keywords)
 
 

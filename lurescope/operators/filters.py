@@ -1,14 +1,12 @@
 """Analytics filters: equality, membership, regular expression and period.
 
 Filters combine with AND.  A null cell reads as ''.  Every filter is a
-``where`` on plain column expressions, so it runs before any shuffle; a
-period filter is a half-open range on ``sent_at`` that Parquet row-group
-statistics can use to skip data.
+``where`` on plain column expressions.  On current events it runs after the
+latest version of each event has been found, as a correction may change any column.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +79,11 @@ def regex_condition(df: DataFrame, field: str, pattern: str) -> Column:
     return F.coalesce(F.col(field).cast("string"), F.lit("")).rlike("(?iu)" + pattern)
 
 
+def month_start(year: int, month: int) -> Column:
+    """The first instant of a month, read from text so that no time zone takes part."""
+    return F.lit(f"{year:04d}-{month:02d}-01 00:00:00").cast("timestamp_ntz")
+
+
 def period_condition(sent_at: Column, month=None, year=None) -> Column | None:
     """Send time within the month of the year (half-open), the month of any year, or the year."""
     has_month = month is not None and str(month).strip() != ""
@@ -89,12 +92,9 @@ def period_condition(sent_at: Column, month=None, year=None) -> Column | None:
         return F.lit(False)
     y = int(year) if year is not None and str(year).strip() != "" else None
     if m is not None and y is not None:
-        start = dt.datetime(y, m, 1)
-        end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
-        return (sent_at >= F.lit(start).cast("timestamp_ntz")) & (sent_at < F.lit(end).cast("timestamp_ntz"))
+        return (sent_at >= month_start(y, m)) & (sent_at < month_start(y + (m == 12), m % 12 + 1))
     if y is not None:
-        return (sent_at >= F.lit(dt.datetime(y, 1, 1)).cast("timestamp_ntz")) & (
-            sent_at < F.lit(dt.datetime(y + 1, 1, 1)).cast("timestamp_ntz"))
+        return (sent_at >= month_start(y, 1)) & (sent_at < month_start(y + 1, 1))
     if m is not None:
         return F.month(sent_at) == F.lit(m)
     return None

@@ -12,7 +12,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.sources.lookups import collect_small
+from lurescope.sources.lookups import lookup_rows
 
 DRIVER_PLACES = 3
 LOW_REPORTING, HIGH_NO_ACTION = "low_reporting", "high_no_action"
@@ -29,7 +29,7 @@ class GuidanceLibrary:
     """The guidance lookup as plain dictionaries (kind -> topic -> texts in position order)."""
 
     def __init__(self, library: DataFrame):
-        rows = collect_small(library.select("kind", "topic", "position", "text").distinct(), name="guidance_library")
+        rows = lookup_rows(library.select("kind", "topic", "position", "text").distinct())
         by = defaultdict(lambda: defaultdict(list))
         for r in sorted(rows, key=lambda r: (r["kind"], r["topic"], r["position"])):
             by[r["kind"]][r["topic"]].append(r["text"])

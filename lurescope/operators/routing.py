@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import embedding as E
 from lurescope.functions.text import norm
-from lurescope.sources.lookups import collect_small
+from lurescope.sources.lookups import lookup_rows
 
 LEXICAL_TOKEN = r"[a-z0-9_\-]+"
 KEYWORD_BOOST, WHOLE_KEYWORD_BOOST = 0.2, 0.1
@@ -84,7 +84,7 @@ def tag_by_rules(questions: DataFrame, rules: DataFrame, text_col: str = "text")
 
 def rule_columns(text: Column, rules: DataFrame) -> dict[str, Column]:
     """Reads the staged ``_q_norm`` column (see ``stage_text``)."""
-    rows = sorted(collect_small(rules.select("priority", "label", "phrase"), name="router_rules"),
+    rows = sorted(lookup_rows(rules.select("priority", "label", "phrase")),
                   key=lambda r: (r["priority"], r["label"]))
     q = F.col("_q_norm")
     hit = F.lit(None).cast("struct<label:string,priority:int>")
@@ -104,10 +104,9 @@ def _label_rows(labels: DataFrame):
     text = F.concat_ws(" ", F.col("description"), F.array_join(F.col("examples"), " "),
                        F.array_join(F.col("keywords"), " "))
     emb_text = norm(F.concat_ws(" ", F.col("description"), F.array_join(F.col("examples"), " ")))
-    rows = collect_small(
+    rows = lookup_rows(
         E.with_embedding(labels, emb_text, "vec").select(
-            "label", "position", "keywords", lexical_tokens(clean(text)).alias("tokens"), "vec"),
-        name="router_labels",
+            "label", "position", "keywords", lexical_tokens(clean(text)).alias("tokens"), "vec")
     )
     return sorted(rows, key=lambda r: (r["position"], r["label"]))
 
@@ -191,7 +190,25 @@ def _first(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(v != "", v)
 
 
-def field_columns(text: Column, zone_lookup: DataFrame) -> dict[str, Column]:
+def with_named_city(staged: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """``_q_city``: the longest city name in the question that stands between non-letters, the first of equally long ones.
+
+    Questions are cut into runs of up to as many pieces as the longest name
+    has, and the runs are joined with the names, so the work doesn't grow with the number of cities.
+    """
+    pieces = r"([\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+)"
+    names = zone_lookup.select("city").where("city != ''").distinct()
+    longest = names.agg(F.max(F.size(F.regexp_extract_all("city", F.lit(pieces))))).first()[0] or 1
+    texts = staged.select("_q_norm").where("_q_norm != ''").distinct()
+    runs = texts.withColumn("p", F.regexp_extract_all("_q_norm", F.lit(pieces))).select("_q_norm", F.explode(F.expr(
+        f"flatten(transform(sequence(1, size(p)), i -> transform(sequence(1, {longest}), "
+        "n -> named_struct('at', i, 'city', concat_ws('', slice(p, i, n))))))")).alias("run")).select("_q_norm", "run.*")
+    found = runs.join(names, "city").groupBy("_q_norm").agg(
+        F.min(F.struct((-F.length("city")).alias("size"), "at", "city"))["city"].alias("_q_city"))
+    return staged.join(found, "_q_norm", "left")
+
+
+def field_columns(text: Column) -> dict[str, Column]:
     """Typed request fields pulled out of the raw text (null when absent)."""
     month_alt = "|".join(sorted(MONTH_WORDS, key=lambda w: (-len(w), w)))
     month_map = F.create_map(*[x for k, v in MONTH_WORDS.items() for x in (F.lit(k), F.lit(v))])
@@ -210,16 +227,6 @@ def field_columns(text: Column, zone_lookup: DataFrame) -> dict[str, Column]:
                                for p, (_, code) in zip(positions, OUTCOME_WORDS)]), lambda e: e["p"] > 0)
     outcome = F.array_min(found)["code"]
 
-    cities = sorted({r["city"] for r in collect_small(zone_lookup.select("city"), name="zone_lookup")})
-    q = F.col("_q_norm")
-    city_hits = F.filter(F.array(*[
-        F.struct((-F.lit(len(c))).alias("neg_len"),
-                 F.regexp_instr(q, F.lit(r"(?<![\p{L}\p{Nd}])" + re.escape(c) + r"(?![\p{L}\p{Nd}])")).alias("pos"),
-                 F.lit(c).alias("city"))
-        for c in cities
-    ]), lambda e: e["pos"] > 0)
-    city = F.array_min(city_hits)["city"]
-
     top_v = top.try_cast("double")
     lo, hi = TOP_N_RANGE
     return {
@@ -229,13 +236,13 @@ def field_columns(text: Column, zone_lookup: DataFrame) -> dict[str, Column]:
         "top_n": F.when(top_v.isNotNull(), F.least(F.greatest(top_v, F.lit(float(lo))), F.lit(float(hi)))).cast("int"),
         "threshold": threshold,
         "outcome": outcome.cast("int"),
-        "city": city,
+        "city": F.col("_q_city"),
     }
 
 
 def extract_fields(questions: DataFrame, zone_lookup: DataFrame, text_col: str = "text") -> DataFrame:
-    cols = field_columns(F.col(text_col), zone_lookup)
-    return stage_text(questions, text_col).select("question_id", *[v.alias(k) for k, v in cols.items()])
+    cols = field_columns(F.col(text_col))
+    return with_named_city(stage_text(questions, text_col), zone_lookup).select("question_id", *[v.alias(k) for k, v in cols.items()])
 
 
 def route_questions(questions: DataFrame, rules: DataFrame, labels: DataFrame, zone_lookup: DataFrame,
@@ -244,9 +251,9 @@ def route_questions(questions: DataFrame, rules: DataFrame, labels: DataFrame, z
     t = F.col(text_col)
     rule = rule_columns(t, rules)
     cand = hybrid_candidates(t, labels)
-    fields = field_columns(t, zone_lookup)
+    fields = field_columns(t)
     by_rule = rule["rule_label"].isNotNull()
-    return stage_text(questions.where(~blank(t)), text_col).select(
+    return with_named_city(stage_text(questions.where(~blank(t)), text_col), zone_lookup).select(
         "question_id",
         F.when(by_rule, rule["rule_label"]).otherwise(cand["kept"][0]["label"]).alias("label"),
         F.when(by_rule, F.lit("rule")).otherwise(F.lit("score")).alias("method"),

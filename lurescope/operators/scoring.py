@@ -109,7 +109,7 @@ def evaluate(model: PipelineModel, train: DataFrame, holdout: DataFrame, label_c
 
 
 def split_by_time(rows: DataFrame, boundary: dt.datetime = HOLDOUT_FROM) -> tuple[DataFrame, DataFrame]:
-    b = F.lit(boundary).cast("timestamp_ntz")
+    b = F.lit(boundary.isoformat(" ")).cast("timestamp_ntz")
     return rows.where(F.col("sent_at") < b), rows.where(F.col("sent_at") >= b)
 
 

@@ -143,7 +143,7 @@ def top_clicked_themes(clicked_with_theme: DataFrame, top_n: int = 5, unknown: s
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("theme", "clicks", "rank")
 
 
-def dataset_statistics(events: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def dataset_statistics(events: DataFrame, approximate: bool = False, rsd: float = 0.005) -> DataFrame:
     """Headline counts: events, non-empty employee keys, distinct raw attribute values.
 
     With ``approximate`` the distinct counts are HyperLogLog++ sketches merged

@@ -1,7 +1,7 @@
 """Email theme and business function scores, and each event's lure theme.
 
 Category vectors come from the small ``text_categories`` lookup: it is
-size-checked, embedded by Spark with the same encoder as the texts, collected
+embedded by Spark with the same encoder as the texts, collected
 and inlined as array literals.  Per-event scores are then plain expressions:
 no join, no shuffle, and no hot text key that could skew a stage.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import embedding as E
 from lurescope.functions.text import norm, norm_join
-from lurescope.sources.lookups import collect_small
+from lurescope.sources.lookups import lookup_rows
 
 EMAIL_THEME_SET = "email_theme"
 BUSINESS_FUNCTION_SET = "business_function"
@@ -30,32 +30,13 @@ class Category:
     vector: tuple[float, ...]
 
 
-_CATEGORY_CACHE: dict[tuple, list] = {}
-
-
 def load_categories(categories: DataFrame, category_set: str | None = None) -> list[Category]:
-    """Embed and collect the category descriptions (size-checked), ordered by set and position.
-
-    A job builds several plans from the same lookup; the collected vectors
-    are remembered per session, plan and input files, so the small lookup is
-    embedded once per job instead of once per plan.
-    """
-    key = (id(categories.sparkSession), categories.semanticHash(), tuple(sorted(categories.inputFiles())),
-           category_set)
-    if key not in _CATEGORY_CACHE:
-        if len(_CATEGORY_CACHE) > 64:
-            _CATEGORY_CACHE.clear()
-        _CATEGORY_CACHE[key] = _collect_categories(categories, category_set)
-    return list(_CATEGORY_CACHE[key])
-
-
-def _collect_categories(categories: DataFrame, category_set: str | None) -> list[Category]:
+    """The categories with their descriptions' vectors, ordered by set and position."""
     df = categories
     if category_set is not None:
         df = df.where(F.col("category_set") == category_set)
-    rows = collect_small(
-        E.with_embedding(df, norm("description"), "vec").select("category", "category_set", "position", "vec"),
-        name="text_categories",
+    rows = lookup_rows(
+        E.with_embedding(df, norm("description"), "vec").select("category", "category_set", "position", "vec")
     )
     rows = sorted(rows, key=lambda r: (r["category_set"], r["position"], r["category"]))
     return [Category(r["category"], r["category_set"], r["position"], tuple(r["vec"])) for r in rows]
@@ -72,37 +53,20 @@ def with_similarities(df: DataFrame, text: Column, cats: list[Category], suffix:
     return staged.withColumns(cols).drop("_buckets", "_sq")
 
 
-# Largest number of distinct texts whose scores are broadcast to every task.
-MAX_BROADCAST_TEXTS = 200_000
-
-
-def with_similarities_checked(df: DataFrame, key_cols: tuple[str, ...], text_of, cats: list[Category],
-                              source: DataFrame | None = None, max_texts: int = MAX_BROADCAST_TEXTS,
-                              suffix: str = "_similarity") -> DataFrame:
-    """Similarity columns, scoring each distinct text once when there are few distinct texts.
+def with_text_similarities(df: DataFrame, key_cols: tuple[str, ...], text_of, cats: list[Category],
+                           source: DataFrame | None = None, suffix: str = "_similarity") -> DataFrame:
+    """Similarity columns, with each distinct text scored once.
 
-    ``text_of(*columns)`` builds the text from the raw ``key_cols``.  The
-    distinct raw key combinations of ``source`` (by default ``df``; the raw
-    deliveries hold a superset and need no deduplication) are collected once,
-    normalised and scored, in one job.  Within ``max_texts`` the scores are
-    broadcast and rows pick them up by a null-safe broadcast hash join on the
-    raw columns, so no row is normalised or scored and ``df`` is not
-    shuffled.  Beyond the bound every row is scored in place by expressions,
-    which needs no shuffle either.
+    ``text_of(*columns)`` builds the text from the raw ``key_cols``.  Their
+    distinct combinations in ``source`` (by default ``df``; the raw deliveries
+    hold all of them and need no deduplication) are scored and joined back
+    null-safely in the same plan, so Spark picks the join by the real size.
     """
-    src = df if source is None else source
     keys = [f"_key{i}" for i in range(len(key_cols))]
-    combos = src.select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)]).distinct()
+    combos = (df if source is None else source).select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)]).distinct()
     scored = with_similarities(combos, text_of(*keys), cats, suffix)
-    local = scored.limit(max_texts + 1).toPandas()
-    if len(local) > max_texts:
-        return with_similarities(df, text_of(*key_cols), cats, suffix)
-    small = F.broadcast(df.sparkSession.createDataFrame(local, scored.schema))
-    cond = None
-    for c, k in zip(key_cols, keys):
-        e = df[c].eqNullSafe(small[k])
-        cond = e if cond is None else cond & e
-    return df.join(small, cond, "left").drop(*keys)
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(key_cols, keys)]
+    return df.join(scored, same, "left").drop(*keys)
 
 
 EMAIL_TEXT_COLUMNS = ("template", "subject")
@@ -115,13 +79,13 @@ def business_text(*cols: str) -> Column:
 
 def with_email_theme_scores(events: DataFrame, categories: DataFrame, source: DataFrame | None = None) -> DataFrame:
     cats = load_categories(categories, EMAIL_THEME_SET)
-    return with_similarities_checked(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
+    return with_text_similarities(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
 
 
 def with_business_function_scores(events: DataFrame, categories: DataFrame,
                                   source: DataFrame | None = None) -> DataFrame:
     cats = load_categories(categories, BUSINESS_FUNCTION_SET)
-    return with_similarities_checked(events, BUSINESS_TEXT_COLUMNS, business_text, cats, source)
+    return with_text_similarities(events, BUSINESS_TEXT_COLUMNS, business_text, cats, source)
 
 
 def category_similarity(texts: DataFrame, categories: DataFrame, text_col: str = "text") -> DataFrame:
@@ -151,7 +115,7 @@ def best_theme_by_similarity(theme_cols: list[tuple[str, str]]) -> Column:
 
 def keyword_theme(text: Column, keywords: DataFrame) -> Column:
     """Theme of the smallest check_order with a keyword occurring in ``text`` as a substring."""
-    rows = collect_small(keywords.select("keyword", "theme", "check_order"), name="theme_keywords")
+    rows = lookup_rows(keywords.select("keyword", "theme", "check_order"))
     rows = sorted(rows, key=lambda r: (r["check_order"], r["keyword"]))
     expr = F.lit(None).cast("string")
     for r in reversed(rows):
@@ -163,7 +127,7 @@ def with_theme(events: DataFrame, categories: DataFrame, keywords: DataFrame, sc
                source: DataFrame | None = None) -> DataFrame:
     """Add ``theme``: best similarity theme, else first keyword group, else 'unknown'."""
     cats = load_categories(categories, EMAIL_THEME_SET)
-    df = events if scores_present else with_similarities_checked(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
+    df = events if scores_present else with_text_similarities(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
     return with_theme_from_scores(df, cats, keywords)
 
 

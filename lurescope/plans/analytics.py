@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import employee_key
+from lurescope.functions.text import employee_key, norm
 from lurescope.operators import filters as FL
 from lurescope.operators import summaries as S
 from lurescope.operators.guidance import GuidanceLibrary, group_actions as _group_actions, training_plan as _training_plan
@@ -18,21 +18,45 @@ from lurescope.operators.themes import themed_counts
 from lurescope.plans.common import events, keyed_events, lookup
 
 
-def group_summary_job(spark: SparkSession, data_dir: str, dimension: str = "city", top_n: int | None = 20) -> DataFrame:
-    """Metric block per raw value of a grouping field, riskiest first."""
-    return S.group_summary(keyed_events(spark, data_dir), [dimension], top_n)
+def filtered_events(spark: SparkSession, data_dir: str, filters: dict | None) -> DataFrame:
+    return FL.apply_filters(keyed_events(spark, data_dir), filters)
 
 
-def overall_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.overall_summary(keyed_events(spark, data_dir))
+def group_summary_job(spark: SparkSession, data_dir: str, dimension: str | tuple[str, ...] = "city", top_n: int | None = 20,
+                      filters: dict | None = None) -> DataFrame:
+    """Metric block per raw value of one or more grouping fields, riskiest first, over the events that pass ``filters``."""
+    fields = [dimension] if isinstance(dimension, str) else list(dimension)
+    return S.group_summary(filtered_events(spark, data_dir, filters), fields, top_n)
 
 
-def period_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.period_trend(keyed_events(spark, data_dir))
+def overall_summary_job(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
+    return S.overall_summary(filtered_events(spark, data_dir, filters))
 
 
-def group_period_trend_job(spark: SparkSession, data_dir: str, dimension: str = "department") -> DataFrame:
-    return S.period_trend(keyed_events(spark, data_dir), [dimension])
+def period_trend_job(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
+    return S.period_trend(filtered_events(spark, data_dir, filters))
+
+
+def group_period_trend_job(spark: SparkSession, data_dir: str, dimension: str | tuple[str, ...] = "department",
+                           filters: dict | None = None) -> DataFrame:
+    fields = [dimension] if isinstance(dimension, str) else list(dimension)
+    return S.period_trend(filtered_events(spark, data_dir, filters), fields)
+
+
+def events_of_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events of the employees on the watchlist, matched on either id column."""
+    watched = FL.events_of_employees(events(spark, data_dir), lookup(spark, data_dir, "employee_watchlist"))
+    return watched.select("event_id", "employee_id", "alt_employee_id", "sent_at", "event_type")
+
+
+def campaign_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median minutes to a click and to a report in each campaign, to see whether reports arrive in time to warn others."""
+    answered = keyed_events(spark, data_dir).where("event_at is not null and outcome in (1, 2)")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("event_at")) / F.lit(60e6)
+    click, report = F.when(F.col("outcome") == 1, minutes), F.when(F.col("outcome") == 2, minutes)
+    return answered.groupBy(norm("campaign").alias("campaign_key")).agg(
+        F.count(click).alias("clicks"), F.count(report).alias("reports"),
+        F.median(click).alias("median_click_minutes"), F.median(report).alias("median_report_minutes"))
 
 
 def campaign_summary_job(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:

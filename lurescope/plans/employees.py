@@ -109,7 +109,7 @@ def action_recommendations_job(spark: SparkSession, data_dir: str, mode: str = "
         key = " ".join((employee_id or "").split()).lower()
         plans = plans.where(F.col("employee_key") == F.lit(key))
     else:
-        plans = plans.orderBy(F.col("risk_score").desc(), F.col("employee_key")).limit(10)
+        plans = plans.orderBy(F.col("risk_score").desc(), F.col("employee_key"))
     if role != "admin" and mode != "employee":
         plans = plans.drop("employee_key")
     sections["employee_plan"] = plans

@@ -9,6 +9,7 @@ from lurescope.functions.text import employee_key
 from lurescope.operators import scoring as M
 from lurescope.operators.features import feature_table, function_names, theme_names
 from lurescope.operators.history import latest_per_key
+from lurescope.operators.risk import high_risk_events, high_risk_summary
 from lurescope.plans.common import events, lookup, raw_deliveries
 from lurescope.session import work_dir, write_and_read
 from lurescope.sources.store import path_exists
@@ -76,6 +77,19 @@ def score_events_job(spark: SparkSession, data_dir: str, model_dir: str | None =
     return M.score(model, M.align_features(features_job(spark, data_dir), feats))
 
 
+def model_high_risk_events_job(spark: SparkSession, data_dir: str, threshold: float = 0.25, role: str = "viewer",
+                               model_dir: str | None = None) -> DataFrame:
+    """Events to which the trained model gives a click probability of at least ``threshold``, highest first."""
+    raw = events(spark, data_dir).select("event_id", "employee_id", "city", "department", "subject")
+    return high_risk_events(score_events_job(spark, data_dir, model_dir).join(raw, "event_id"), threshold, role)
+
+
+def model_high_risk_summary_job(spark: SparkSession, data_dir: str, threshold: float = 0.25,
+                                model_dir: str | None = None) -> DataFrame:
+    """How many events the trained model rates high-risk, their share and the mean click probability."""
+    return high_risk_summary(score_events_job(spark, data_dir, model_dir), threshold)
+
+
 def score_employees_job(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         employee_id: str | None = None) -> DataFrame:
     """Each employee's newest event, scored; or one employee when an id is given."""

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lurescope") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "lurescope") -> SparkSession:
     """A session with the settings the jobs assume.
 
     Timestamps are zone-less in the data, so the session zone is pinned to UTC.
@@ -19,7 +19,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
@@ -39,7 +40,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system folder and
-    is used as is.  Local runs without it get a fresh temporary folder.
+    is used as is; without it this fails.  Local runs without it get a fresh temporary folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
@@ -50,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if existing:
         spark.conf.set("spark.checkpoint.dir", existing)
         return existing
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="lurescope-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

@@ -1,43 +1,13 @@
-"""Small reference tables: size-checked before they are broadcast or inlined.
-
-Lookups (zones, org areas, categories, keywords, guidance, router labels and
-rules) are fixed, small tables.  Every job that broadcasts one, or inlines it
-into an expression, first proves its size against a bound and fails loudly
-beyond it instead of shipping an unbounded table to every executor.
-"""
+"""Small reference tables that become part of a query's expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-
-# Largest lookup that may be broadcast to every task as a join side.
-MAX_BROADCAST_ROWS = 200_000
-# Largest lookup that may be inlined into an expression (a CASE chain, a literal array).
-MAX_INLINE_ROWS = 5_000
-
 
-class LookupTooLarge(ValueError):
-    pass
 
+def lookup_rows(df: DataFrame) -> list[Row]:
+    """The rows of a table of settings, such as labels, rules or advice, each of which becomes an expression.
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, name: str = "lookup") -> DataFrame:
-    """Broadcast hint on ``df`` after proving it holds at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned, and the join stays a
-    shuffle join that adaptive execution may still turn into a broadcast when
-    the run-time size allows.
+    Tables that grow with the data, such as cities, are joined instead.
     """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        return df
-    return F.broadcast(df)
-
-
-def collect_small(df: DataFrame, max_rows: int = MAX_INLINE_ROWS, name: str = "lookup") -> list[Row]:
-    """Collect a lookup that is inlined into expressions; fails beyond ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise LookupTooLarge(f"{name} has more than {max_rows} rows; it cannot be inlined")
-    return rows
+    return df.collect()

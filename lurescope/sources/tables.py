@@ -109,7 +109,12 @@ LOOKUP_SCHEMAS = {
     ),
 }
 
+WATCHLIST_SCHEMA = T.StructType(
+    [T.StructField("entry_id", _L), T.StructField("employee_id", _S), T.StructField("added_at", _TS), T.StructField("reason", _S)]
+)
+
 TABLE_SCHEMAS = {
+    "employee_watchlist": WATCHLIST_SCHEMA,
     "drill_events": EVENT_SCHEMA,
     "drill_scenarios": SCENARIO_SCHEMA,
     "analyst_questions": QUESTION_SCHEMA,
