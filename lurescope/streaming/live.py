@@ -5,8 +5,8 @@ order but with re-deliveries, corrections and late rows.  Three jobs:
 
 ``stream_ingest``
     Appends every micro-batch of deliveries to a delivery log, one folder per
-    batch id written with overwrite, so a replayed batch after a restart
-    rewrites the same folder instead of duplicating rows.  The current events
+    batch id.  A batch that is replayed after a restart may be appended twice,
+    which changes nothing for readers.  The current events
     table is the latest valid version per event id over the log (the same
     rule as the batch load), and invalid current rows form the quarantine.
 

@@ -88,8 +88,9 @@ def test_one_hot_fixed_columns(spark):
 
 def test_conform_schema_aliases_and_missing(spark):
     raw = spark.createDataFrame([(1, "Clicked", "2020-01-01", "x")], "event_id long, EventType string, hire_date string, junk string")
-    out = A.conform_schema(raw)
+    out = A.conform_schema(raw, {"event_type": ("outcome", "eventtype")})
     row = out.first()
+    assert A.conform_schema(raw).first()["event_type"] is None
     assert row["event_type"] == "Clicked" and row["hire_date"] == dt.datetime(2020, 1, 1)
     assert row["city"] is None and dict(out.dtypes)["sent_at"] == "timestamp_ntz"
 
