@@ -1,8 +1,9 @@
 """Analytics filters: equality, membership, regular expression and period.
 
 Filters combine with AND.  A null cell reads as ''.  Every filter is a
-``where`` on plain column expressions.  On current events it runs after the
-latest version of each event has been found, as a correction may change any column.
+``where`` on plain column expressions.  On raw deliveries it runs after the
+latest version of each event has been found, as a correction may change any
+column; on the stored events table a period reads its own months only.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions.text import norm
+from lurescope.sources.stored_events import MONTH
 
 REGEX_PREFIX = "regex:"
 
@@ -100,6 +102,13 @@ def period_condition(sent_at: Column, month=None, year=None) -> Column | None:
     return None
 
 
+def stored_month_condition(month=None, year=None) -> Column:
+    """The months of a period in the stored events table, by which Spark picks the files to read."""
+    m = parse_month(month)
+    y = f"{int(year):04d}" if year is not None and str(year).strip() else "____"
+    return F.col(MONTH).like(f"{y}-{m:02d}" if m else f"{y}-__")
+
+
 def apply_filters(events: DataFrame, filters: dict | None) -> DataFrame:
     """AND of the filters.  ``month``/``year`` filter the send time; other keys are columns.
 
@@ -113,6 +122,8 @@ def apply_filters(events: DataFrame, filters: dict | None) -> DataFrame:
     pc = period_condition(F.col("sent_at"), month, year)
     if pc is not None:
         conds.append(pc)
+        if MONTH in events.columns:
+            conds.append(stored_month_condition(month, year))
     for field, value in f.items():
         c = equals_condition(events, field, value)
         if c is not None:

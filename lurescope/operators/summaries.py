@@ -34,9 +34,12 @@ def overall_summary(events: DataFrame) -> DataFrame:
     return metric_block(events)
 
 
-def period_trend(events: DataFrame, dimensions: list[str] = ()) -> DataFrame:
-    """The metric block per period (yyyy-MM), optionally split by dimensions, in time order."""
-    with_period = events.withColumn("period", F.date_format("sent_at", "yyyy-MM"))
+PERIODS = {"month": "yyyy-MM", "year": "yyyy"}
+
+
+def period_trend(events: DataFrame, dimensions: list[str] = (), length: str = "month") -> DataFrame:
+    """The metric block per month (yyyy-MM) or year, optionally split by dimensions, in time order."""
+    with_period = events.withColumn("period", F.date_format("sent_at", PERIODS[length]))
     keys = [*dimensions, "period"]
     order = [F.col(d).asc_nulls_last() for d in dimensions] + [F.col("period").asc()]
     return metric_block(with_period, keys).orderBy(*order)

@@ -16,6 +16,8 @@ from lurescope.operators.guidance import GuidanceLibrary, group_actions as _grou
 from lurescope.operators.masking import mask_by_role as _mask
 from lurescope.operators.themes import themed_counts
 from lurescope.plans.common import events, keyed_events, lookup
+from lurescope.session import write_and_read
+from lurescope.sources.tables import EVENT_COLUMNS
 
 
 def filtered_events(spark: SparkSession, data_dir: str, filters: dict | None) -> DataFrame:
@@ -33,14 +35,15 @@ def overall_summary_job(spark: SparkSession, data_dir: str, filters: dict | None
     return S.overall_summary(filtered_events(spark, data_dir, filters))
 
 
-def period_trend_job(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
-    return S.period_trend(filtered_events(spark, data_dir, filters))
+def period_trend_job(spark: SparkSession, data_dir: str, filters: dict | None = None, length: str = "month") -> DataFrame:
+    """The metric block per month, or per year with ``length="year"``, in time order."""
+    return S.period_trend(filtered_events(spark, data_dir, filters), length=length)
 
 
 def group_period_trend_job(spark: SparkSession, data_dir: str, dimension: str | tuple[str, ...] = "department",
-                           filters: dict | None = None) -> DataFrame:
+                           filters: dict | None = None, length: str = "month") -> DataFrame:
     fields = [dimension] if isinstance(dimension, str) else list(dimension)
-    return S.period_trend(filtered_events(spark, data_dir, filters), fields)
+    return S.period_trend(filtered_events(spark, data_dir, filters), fields, length)
 
 
 def events_of_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +214,7 @@ def campaign_roster_job(spark: SparkSession, data_dir: str, search: str = "drill
 
 
 def mask_by_role_job(spark: SparkSession, data_dir: str, role: str = "Admin") -> DataFrame:
-    return _mask(events(spark, data_dir), role, keep=())
+    return _mask(events(spark, data_dir).select(*EVENT_COLUMNS), role, keep=())
 
 
 def dataset_validation(current: DataFrame, profiles: DataFrame,
@@ -260,12 +263,13 @@ def analysis_report(current: DataFrame, categories: DataFrame, keywords: DataFra
                     role: str | None = "analyst") -> dict[str, DataFrame]:
     """The analytics tool end to end: filter once, then every section of the report.
 
-    The filtered events feed two shared aggregates (the summary and the
-    clicked rows); each section is a small plan over them.
+    The filtered events are written once, with the few columns that the
+    sections read; each section is a small plan over them.
     """
     from lurescope.functions.text import outcome as _outcome
 
     filtered = FL.apply_filters(current, filters).withColumn("outcome", _outcome("event_type").cast("int"))
+    filtered = write_and_read(filtered.select(*dict.fromkeys([dimension, "outcome", "template", "subject", "campaign"])), "analysed_events")
     full = S.group_summary(filtered, [dimension], None)
     summary = full.orderBy(*S.risk_order([dimension])).limit(top_n)
     clicked = filtered.where(F.col("outcome") == 1)

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.text import employee_key, outcome
 from lurescope.sources.events import load_current_events
-from lurescope.sources.tables import read_table
+from lurescope.sources.stored_events import FOLDER, stored_events, stored_versions
+from lurescope.sources.tables import read_raw_events, read_table
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current events (latest valid version per event id)."""
-    return load_current_events(spark, data_dir)
+    """Current events (latest valid version per event id).
+
+    They come from the stored events table where the folder has one, and from
+    the raw deliveries otherwise.
+    """
+    stored = stored_events(spark, f"{data_dir}/{FOLDER}")
+    return load_current_events(spark, data_dir) if stored is None else stored
 
 
 def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +28,9 @@ def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw delivery table: a superset of the current events' texts, readable without deduplication."""
-    from lurescope.sources.tables import read_raw_events
-
-    return read_raw_events(spark, data_dir)
+    """A superset of the current events' texts, readable without deduplication."""
+    stored = stored_versions(spark, f"{data_dir}/{FOLDER}")
+    return read_raw_events(spark, data_dir) if stored is None else stored
 
 
 def lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

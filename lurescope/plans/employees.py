@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lurescope.operators import profiles as P
 from lurescope.operators import themes as TH
-from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions
+from lurescope.operators import summaries as S
+from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions, group_actions, training_plan
 from lurescope.plans.common import PROFILE_INPUT_COLUMNS, keyed_events, lookup, raw_deliveries
+from lurescope.session import write_and_read
 
 
 def clicked_themes(spark: SparkSession, data_dir: str, keyed=None) -> DataFrame:
@@ -64,8 +66,9 @@ def employee_risk_profile_job(spark: SparkSession, data_dir: str, keyed=None) ->
     cats = lookup(spark, data_dir, "text_categories")
     lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
     names = [c.name for c in TH.load_categories(cats, TH.EMAIL_THEME_SET)]
+    texts = raw_deliveries(spark, data_dir) if keyed is None else keyed
     keyed = keyed_events(spark, data_dir) if keyed is None else keyed
-    scored = TH.with_email_theme_scores(keyed, cats, raw_deliveries(spark, data_dir))
+    scored = TH.with_email_theme_scores(keyed, cats, texts)
     agg = P.employee_risk_aggregates(scored, names)
     focus, actions = focus_and_actions(
         names, lambda t: F.col(f"mean_{t}"), F.col("click_share"), F.col("report_share"), F.col("no_action_share"), lib
@@ -76,9 +79,10 @@ def employee_risk_profile_job(spark: SparkSession, data_dir: str, keyed=None) ->
     )
 
 
-def employee_plan_job(spark: SparkSession, data_dir: str, role: str = "admin") -> DataFrame:
+def employee_plan_job(spark: SparkSession, data_dir: str, role: str = "admin", keyed=None) -> DataFrame:
+    """Courses, focus areas and actions for every employee; the events are derived once and written for all parts."""
     lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
-    keyed = profile_events(spark, data_dir)
+    keyed = write_and_read(profile_events(spark, data_dir), "profile_events") if keyed is None else keyed
     profiles = employee_profiles_job(spark, data_dir, keyed)
     risk = employee_risk_profile_job(spark, data_dir, keyed).select("employee_key", "focus_areas", "actions")
     admin = role == "admin"
@@ -100,11 +104,18 @@ def action_recommendations_job(spark: SparkSession, data_dir: str, mode: str = "
     ``mode`` is 'organisation' (whole-organisation actions), 'group' (the
     riskiest group of ``dimension``) or 'employee' (one employee's plan).
     """
-    from lurescope.plans.analytics import group_actions_job, report_as_table, training_plan_job
+    from lurescope.plans.analytics import report_as_table
 
-    sections = {"training_plan": training_plan_job(spark, data_dir)}
-    sections["group_actions"] = group_actions_job(spark, data_dir, dimension if mode == "group" else None)
-    plans = employee_plan_job(spark, data_dir, role)
+    lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
+    group = dimension if mode == "group" else None
+    columns = dict.fromkeys([*PROFILE_INPUT_COLUMNS, *([group] if group else [])])
+    keyed = write_and_read(keyed_events(spark, data_dir).select(*columns), "profile_events")
+    themes = TH.themed_counts(keyed.where(F.col("outcome") == 1), lookup(spark, data_dir, "text_categories"),
+                              lookup(spark, data_dir, "theme_keywords"))
+    target = S.group_summary(keyed, [group], 1) if group else S.overall_summary(keyed)
+    sections = {"training_plan": training_plan(S.top_clicked_themes(themes, weight_col="n"), lib),
+                "group_actions": group_actions(target, lib, group)}
+    plans = employee_plan_job(spark, data_dir, role, keyed)
     if mode == "employee":
         key = " ".join((employee_id or "").split()).lower()
         plans = plans.where(F.col("employee_key") == F.lit(key))

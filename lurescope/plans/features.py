@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lurescope.operators import attributes as A
 from lurescope.operators.features import feature_table
 from lurescope.operators.history import FLAG_COLUMNS, history_features, latest_per_key
-from lurescope.plans.common import events, keyed_events, lookup
-from lurescope.sources.tables import read_raw_events
+from lurescope.plans.common import events, keyed_events, lookup, raw_deliveries
+from lurescope.session import work_dir
+from lurescope.sources.stored_events import merge_deliveries, stored_events
+from lurescope.sources.tables import EVENT_COLUMNS, read_raw_events
 
 
-def ingest_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current events of the delivery table: one valid latest version per event id."""
-    return events(spark, data_dir)
+def ingest_events_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the delivery table into the events table under ``root`` (by default a new one) and return the current events.
+
+    With ``<folder>/stored_events`` as root, jobs on that folder read the merged table.
+    """
+    root = root or work_dir(spark, "events")
+    merge_deliveries(spark, read_raw_events(spark, data_dir), root)
+    return stored_events(spark, root).select(*EVENT_COLUMNS)
 
 
 def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(
         events(spark, data_dir), lookup(spark, data_dir, "zone_lookup"), lookup(spark, data_dir, "org_area_lookup"),
         lookup(spark, data_dir, "text_categories"), lookup(spark, data_dir, "theme_keywords"),
-        text_source=read_raw_events(spark, data_dir),
+        text_source=raw_deliveries(spark, data_dir),
     )
 
 

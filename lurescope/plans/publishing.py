@@ -62,6 +62,13 @@ def publish_snapshot(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     )
 
 
+def publish_report(spark: SparkSession, report: dict[str, DataFrame], root: str | None = None) -> dict[str, DataFrame]:
+    """Write all tables of a report as one version under ``root`` and return them read back."""
+    root = root or work_dir(spark, "reports")
+    version = store.publish(spark, root, report)
+    return {name: store.read_published(spark, root, name, version) for name in report}
+
+
 def publish_snapshot_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return publish_snapshot(spark, data_dir, root or work_dir(spark, "snapshots"))
 

@@ -48,6 +48,15 @@ def publish_marker(spark: SparkSession, root: str, version: str) -> None:
     out.close()
 
 
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partitions: dict[str, list[str]] | None = None) -> str:
+    """Write all tables as one new version, then make it the one that readers see; returns the version."""
+    version = new_version()
+    for name, table in tables.items():
+        table.write.mode("errorifexists").partitionBy(*(partitions or {}).get(name, [])).parquet(f"{version_path(root, version)}/{name}")
+    publish_marker(spark, root, version)
+    return version
+
+
 def published_versions(spark: SparkSession, root: str) -> list[str]:
     fs, hroot, _ = _fs(spark, root)
     if not fs.exists(hroot):

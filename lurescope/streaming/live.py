@@ -1,14 +1,13 @@
 """Structured Streaming jobs over drill event deliveries.
 
 Deliveries arrive as Parquet files in a source folder, in ``loaded_at``
-order but with re-deliveries, corrections and late rows.  Three jobs:
+order but with re-deliveries, corrections and late rows.  Two jobs:
 
 ``stream_ingest``
     Appends every micro-batch of deliveries to a delivery log, one folder per
     batch id.  A batch that is replayed after a restart may be appended twice,
-    which changes nothing for readers.  The current events
-    table is the latest valid version per event id over the log (the same
-    rule as the batch load), and invalid current rows form the quarantine.
+    which changes nothing for readers.  ``merge_ingested`` folds the log into
+    the stored events table with its quarantine, by the rule of the batch load.
 
 ``live_metrics``
     Keeps the drill metric block per group (a city, or an employee key)
@@ -36,7 +35,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from lurescope.functions.metrics import METRIC_COLUMNS, with_rates
 from lurescope.functions.text import employee_key, outcome
 from lurescope.sources import store
-from lurescope.sources.events import classify_current, current_events, latest_versions, quarantine_reason
+from lurescope.sources.events import current_events, quarantine_reason, quarantined_events
+from lurescope.sources.stored_events import merge_deliveries, stored_versions
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
 DELTA_COLUMNS = ("d_total", "d_clicked", "d_reported", "d_no_action")
@@ -90,61 +90,47 @@ def _log(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/deliveries")
 
 
-def ingested_deliveries(spark: SparkSession, out_root: str, snapshot_root: str | None = None) -> DataFrame:
-    """Deliveries to fold into current events: the latest compaction plus the log batches after it."""
-    log = _log(spark, out_root)
-    version = store.latest_version(spark, snapshot_root) if snapshot_root else None
-    if version is None:
-        return log.select(*EVENT_COLUMNS)
-    compacted = store.read_published(spark, snapshot_root, "current", version)
-    through = int(spark.read.text(f"{store.version_path(snapshot_root, version)}/{THROUGH_FILE}").first()[0])
-    newer = log.where(F.col("batch") > F.lit(through)).select(*EVENT_COLUMNS)
-    return compacted.select(*EVENT_COLUMNS).unionByName(newer)
+def _merged_through(spark: SparkSession, events_root: str) -> int:
+    """The last log batch that the events table holds, or -1."""
+    if store.latest_version(spark, events_root) is None:
+        return -1
+    return store.read_published(spark, events_root, "merged_through").first()["batch"]
 
 
-def ingested_current_events(spark: SparkSession, out_root: str, snapshot_root: str | None = None) -> DataFrame:
-    """The current events table: latest valid version per event id over the delivery log."""
-    return current_events(ingested_deliveries(spark, out_root, snapshot_root))
+def ingested_deliveries(spark: SparkSession, out_root: str, events_root: str | None = None) -> DataFrame:
+    """Deliveries that make up the current events: the events table's versions plus the log batches after it."""
+    log, stored = _log(spark, out_root), stored_versions(spark, events_root) if events_root else None
+    if stored is None:
+        return log.select(*EVENT_COLUMNS)
+    newer = log.where(F.col("batch") > F.lit(_merged_through(spark, events_root)))
+    return stored.select(*EVENT_COLUMNS).unionByName(newer.select(*EVENT_COLUMNS))
 
 
-def ingested_quarantine(spark: SparkSession, out_root: str, snapshot_root: str | None = None) -> DataFrame:
-    return classify_current(ingested_deliveries(spark, out_root, snapshot_root)).where(
-        F.col("quarantine_reason").isNotNull())
+def ingested_current_events(spark: SparkSession, out_root: str, events_root: str | None = None) -> DataFrame:
+    """The current events table: latest valid version per event id over the delivery log."""
+    return current_events(ingested_deliveries(spark, out_root, events_root))
 
 
-THROUGH_FILE = "compacted_through"
+def ingested_quarantine(spark: SparkSession, out_root: str, events_root: str | None = None) -> DataFrame:
+    return quarantined_events(ingested_deliveries(spark, out_root, events_root))
 
 
-def compact_ingested(spark: SparkSession, out_root: str, snapshot_root: str) -> str | None:
-    """Fold the delivery log into a new published snapshot of every event's latest version.
+def merge_ingested(spark: SparkSession, out_root: str, events_root: str, stopped: bool = False) -> str | None:
+    """Merge the log's new batches into the stored events table, by the same rule as the batch load.
 
-    Invalid latest versions are kept too, so a later delivery is still
-    compared with the true latest one.  Only batches before the newest are
-    folded: micro-batches are written one after another, so those are
-    complete even while the stream runs.  The snapshot records the last batch
-    it covers, and readers add only the batches after it (partition pruning
-    on ``batch``).  Nothing in the log is deleted.  Returns the new version,
-    or None when there is nothing new to fold.
+    Micro-batches are written one after another, so all but the newest are
+    complete while the stream runs; with ``stopped`` the newest is merged too.
+    The table's version says which batch it holds last, and readers add only
+    the batches after that one.  Nothing in the log is deleted.  Returns the
+    new version, or None when there is nothing to merge.
     """
-    log = _log(spark, out_root)
+    log, prior = _log(spark, out_root), _merged_through(spark, events_root)
     newest = log.agg(F.max("batch")).first()[0]
-    through = None if newest is None else int(newest) - 1
-    previous = store.latest_version(spark, snapshot_root)
-    prior = -1
-    if previous is not None:
-        prior = int(spark.read.text(f"{store.version_path(snapshot_root, previous)}/{THROUGH_FILE}").first()[0])
-    if through is None or through <= prior:
+    through = -1 if newest is None else int(newest) - (not stopped)
+    if through <= prior:
         return None
-    batches = log.where((F.col("batch") > F.lit(prior)) & (F.col("batch") <= F.lit(through))).select(*EVENT_COLUMNS)
-    covered = batches if previous is None else store.read_published(
-        spark, snapshot_root, "current", previous).select(*EVENT_COLUMNS).unionByName(batches)
-    version = store.new_version()
-    base = store.version_path(snapshot_root, version)
-    latest_versions(covered).write.mode("errorifexists").parquet(f"{base}/current")
-    spark.createDataFrame([(str(through),)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{base}/{THROUGH_FILE}")
-    store.publish_marker(spark, snapshot_root, version)
-    return version
+    batches = log.where((F.col("batch") > F.lit(prior)) & (F.col("batch") <= F.lit(through)))
+    return merge_deliveries(spark, batches, events_root, merged_through=spark.createDataFrame([(through,)], "batch long"))
 
 
 _STATE_SCHEMA = "loaded_at long, grp string, outcome int, valid boolean"

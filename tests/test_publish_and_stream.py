@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from builders import T0, event, events_df
 from lurescope.functions.text import outcome
 from lurescope.operators.summaries import group_summary
-from lurescope.plans import publishing
+from lurescope.plans import analytics, features, publishing
 from lurescope.plans.common import events as current
 from lurescope.sources import store
 from lurescope.sources.events import current_events
+from lurescope.sources.stored_events import FOLDER, MONTH, merge_deliveries, stored_events, stored_quarantine
 from lurescope.streaming import live
 
 
@@ -111,19 +112,56 @@ def test_stream_ingest_equals_batch_across_restart(spark):
     assert [r["event_id"] for r in live.ingested_quarantine(spark, out).collect()] == [2]
 
 
-def test_compacted_log_reads_the_same(spark):
+def test_merged_log_reads_the_same(spark):
     ws = tempfile.mkdtemp(prefix="compact-")
     src, out, ck, snap = f"{ws}/src", f"{ws}/out", f"{ws}/ck", f"{ws}/snap"
     batches = _deliveries(spark)
     for i, b in enumerate(batches[:3]):
         events_df(spark, b).write.parquet(f"{src}/d{i}")
     live.stream_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
-    first = live.compact_ingested(spark, out, snap)
-    assert first is not None and live.compact_ingested(spark, out, snap) is None
+    first = live.merge_ingested(spark, out, snap)
+    assert first is not None and live.merge_ingested(spark, out, snap) is None
     events_df(spark, batches[3]).write.parquet(f"{src}/d3")
     live.stream_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
-    assert live.compact_ingested(spark, out, snap) not in (None, first)
+    assert live.merge_ingested(spark, out, snap) not in (None, first)
     want = sorted(map(tuple, current_events(events_df(spark, [r for b in batches for r in b])).collect()))
     assert sorted(map(tuple, live.ingested_current_events(spark, out, snap).collect())) == want
     assert sorted(map(tuple, live.ingested_current_events(spark, out).collect())) == want
     assert [r["event_id"] for r in live.ingested_quarantine(spark, out, snap).collect()] == [2]
+    assert live.merge_ingested(spark, out, snap, stopped=True) is not None
+    assert sorted(map(tuple, stored_events(spark, snap).drop(MONTH).collect())) == want
+
+
+def test_merging_again_or_an_older_version_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="events-")
+    batches = [events_df(spark, b) for b in _deliveries(spark)]
+    want = sorted(map(tuple, current_events(batches[0].union(batches[1]).union(batches[2]).union(batches[3])).collect()))
+    for k in (3, 0, 2, 1, 2, 0):
+        merge_deliveries(spark, batches[k], root)
+    assert sorted(map(tuple, stored_events(spark, root).drop(MONTH).collect())) == want
+    assert [(r["event_id"], r["quarantine_reason"]) for r in stored_quarantine(spark, root).collect()] == [(2, "missing event_type")]
+
+
+def test_jobs_read_the_stored_table_and_only_the_months_they_need(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="data-")
+    features.ingest_events_job(spark, small_dir, f"{folder}/{FOLDER}")
+    got = analytics.group_summary_job(spark, folder, filters={"month": "Sept", "year": 2025})
+    assert got.collect() == analytics.group_summary_job(spark, small_dir, filters={"month": "Sept", "year": 2025}).collect()
+    months = {f.split(f"{MONTH}=")[1].split("/")[0] for f in stored_events(spark, f"{folder}/{FOLDER}").inputFiles()}
+    assert "2025-09" in months and len(months) > 5
+    plan = got._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(sent_month" in plan and "2025-09" in plan
+
+
+def test_yearly_trend_sums_up_the_months(spark, small_dir):
+    years = {r["period"]: r["total_events"] for r in analytics.period_trend_job(spark, small_dir, length="year").collect()}
+    months = {}
+    for r in analytics.period_trend_job(spark, small_dir).collect():
+        months[r["period"][:4]] = months.get(r["period"][:4], 0) + r["total_events"]
+    assert years == months
+
+
+def test_published_report_keeps_every_table(spark):
+    report = {"rows": spark.range(3), "training_plan": spark.range(0)}
+    back = publishing.publish_report(spark, report, tempfile.mkdtemp(prefix="report-"))
+    assert {name: table.count() for name, table in back.items()} == {"rows": 3, "training_plan": 0}
