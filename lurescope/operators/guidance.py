@@ -114,16 +114,20 @@ def training_plan(top_themes: DataFrame, lib: GuidanceLibrary) -> DataFrame:
     ).orderBy("rank")
 
 
-def group_actions(target: DataFrame, lib: GuidanceLibrary, key: str | None) -> DataFrame:
-    """Prioritised actions for a one-row target (a group's or the organisation's metric block)."""
-    texts = lib.text_map("group_action")
-    entries = F.array_compact(F.array(
+def group_priorities() -> Column:
+    """The priorities that a metric block calls for, most urgent first."""
+    return F.array_compact(F.array(
         F.when(F.col("click_rate_percent") >= GROUP_HIGH_CLICK_RATE, F.lit("High")),
         F.when(F.col("no_action_rate_percent") >= GROUP_MEDIUM_NO_ACTION_RATE, F.lit("Medium")),
         F.lit("Standard"),
     ))
+
+
+def group_actions(target: DataFrame, lib: GuidanceLibrary, key: str | None) -> DataFrame:
+    """Prioritised actions for a one-row target (a group's or the organisation's metric block)."""
+    texts = lib.text_map("group_action")
     target_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return target.select(F.posexplode(entries).alias("_pos", "priority"), target_col.alias("target_city")).select(
+    return target.select(F.posexplode(group_priorities()).alias("_pos", "priority"), target_col.alias("target_city")).select(
         "priority", F.element_at(texts, F.col("priority")).alias("action"), "target_city"
     ).orderBy(F.when(F.col("priority") == "High", 0).when(F.col("priority") == "Medium", 1).otherwise(2))
 

@@ -56,6 +56,21 @@ def high_risk_summary(recent_scored: DataFrame, threshold: float = DEFAULT_THRES
     )
 
 
+def threshold_report(scored: DataFrame, step: int = 5) -> DataFrame:
+    """What each click-probability threshold flags and catches, for thresholds from 0 to 100 percent.
+
+    ``scored`` has ``outcome`` and ``prob_clicked``; one aggregation counts for all thresholds.
+    """
+    p, clicked, marks = click_probability(scored), F.col("outcome") == 1, range(0, 101, step)
+    totals = scored.agg(F.count_if(clicked).alias("clicks"), F.array(*[
+        F.struct(F.lit(t).alias("threshold_percent"), F.count_if(p >= t / 100).alias("flagged_events"),
+                 F.count_if((p >= t / 100) & clicked).alias("clicked_events")) for t in marks]).alias("rows"))
+    rows = totals.select("clicks", F.inline("rows"))
+    share = lambda whole: F.col("clicked_events") / F.nullif(F.col(whole), F.lit(0))
+    return rows.select("threshold_percent", "flagged_events", "clicked_events",
+                       share("flagged_events").alias("precision"), share("clicks").alias("recall"))
+
+
 def with_event_guidance(scored_with_scores: DataFrame, themes: list[str], lib: GuidanceLibrary) -> DataFrame:
     """focus_areas and actions from theme similarity columns and the three probabilities."""
     focus, actions = focus_and_actions(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurescope.functions.metrics import METRIC_COLUMNS, metric_block
+from lurescope.functions.metrics import METRIC_COLUMNS, count_aggregates, metric_block, with_rates
 from lurescope.functions.text import strip_ws
 
 DEFAULT_TOP_N = 20
@@ -45,14 +45,26 @@ def period_trend(events: DataFrame, dimensions: list[str] = (), length: str = "m
     return metric_block(with_period, keys).orderBy(*order)
 
 
+CUBE_FIELDS = ("sent_year", "sent_month", "department", "grade", "city")
+
+
+def summary_cube(events: DataFrame, fields: tuple[str, ...] = CUBE_FIELDS) -> DataFrame:
+    """The metric block for every combination of values of every subset of ``fields``; null means all values.
+
+    Events are counted per full combination first, so the subtotals are sums
+    of those counts and not of events.  ``fields`` must have no nulls.
+    """
+    counts = events.groupBy(*fields).agg(*count_aggregates())
+    sums = counts.cube(*fields).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in fields])
+    return with_rates(sums).select(*fields, *METRIC_COLUMNS)
+
+
 def campaign_summary(events: DataFrame, top_n: int | None = None) -> DataFrame:
     """The metric block per raw campaign with its first and last send, riskiest first.
 
     One aggregation: the counters and the send-time bounds share the partial
     aggregate, so a large monthly drill is reduced map-side like any group.
     """
-    from lurescope.functions.metrics import count_aggregates, with_rates
-
     agg = events.groupBy("campaign").agg(
         *count_aggregates(), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
     out = with_rates(agg).select("campaign", "first_sent_at", "last_sent_at", *METRIC_COLUMNS).orderBy(

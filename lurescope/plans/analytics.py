@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lurescope.functions.text import employee_key, norm
 from lurescope.operators import filters as FL
 from lurescope.operators import summaries as S
+from lurescope.operators.attributes import with_calendar, with_folded_unknowns
 from lurescope.operators.guidance import GuidanceLibrary, group_actions as _group_actions, training_plan as _training_plan
 from lurescope.operators.masking import mask_by_role as _mask
 from lurescope.operators.themes import themed_counts
@@ -62,6 +63,11 @@ def campaign_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame
         F.median(click).alias("median_click_minutes"), F.median(report).alias("median_report_minutes"))
 
 
+def summary_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill metrics by year, month, department, grade and city with all subtotals, so any summary is a lookup."""
+    return S.summary_cube(with_calendar(with_folded_unknowns(keyed_events(spark, data_dir))))
+
+
 def campaign_summary_job(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:
     """Each drill campaign's outcome counts, rates and risk, with its first and last send."""
     return S.campaign_summary(keyed_events(spark, data_dir), top_n)
@@ -254,8 +260,11 @@ def clean_non_finite(df: DataFrame) -> DataFrame:
 
 
 def clean_non_finite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the metric block per department, whose rates are finite by construction."""
-    return clean_non_finite(S.group_summary(keyed_events(spark, data_dir), ["department"], None))
+    """The metric block per department with its clicks per report, which is null where nobody reported."""
+    summary = S.group_summary(keyed_events(spark, data_dir), ["department"], None)
+    clicks, reports = (F.col(c).cast("double") for c in ("clicked_count", "reported_count"))
+    ratio = F.when(reports > 0, clicks / F.nullif(reports, F.lit(0.0))).when(clicks > 0, F.lit(float("inf"))).otherwise(F.lit(float("nan")))
+    return clean_non_finite(summary.withColumn("clicks_per_report", ratio))
 
 
 def analysis_report(current: DataFrame, categories: DataFrame, keywords: DataFrame, library: DataFrame,

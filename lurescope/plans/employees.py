@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lurescope.operators import profiles as P
 from lurescope.operators import themes as TH
 from lurescope.operators import summaries as S
+from lurescope.operators.follow_up import manager_actions, repeat_clickers
 from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions, group_actions, training_plan
 from lurescope.plans.common import PROFILE_INPUT_COLUMNS, keyed_events, lookup, raw_deliveries
 from lurescope.session import write_and_read
@@ -53,6 +54,17 @@ def employee_profile_job(spark: SparkSession, data_dir: str, employee_id: str =
     )
 
 
+def repeat_clickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees who clicked in two or more drill emails in a row, who need personal follow-up first."""
+    return repeat_clickers(keyed_events(spark, data_dir))
+
+
+def manager_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prioritised actions for every manager's team, naming the manager who acts on them."""
+    lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
+    return manager_actions(keyed_events(spark, data_dir), lookup(spark, data_dir, "reporting_lines"), lib)
+
+
 def top_risky_employees_job(spark: SparkSession, data_dir: str, limit: int = 10, role: str = "admin") -> DataFrame:
     return P.top_risky_employees(employee_profiles_job(spark, data_dir), limit, role)
 

@@ -9,7 +9,7 @@ from lurescope.functions.text import employee_key
 from lurescope.operators import scoring as M
 from lurescope.operators.features import feature_table, function_names, theme_names
 from lurescope.operators.history import latest_per_key
-from lurescope.operators.risk import high_risk_events, high_risk_summary
+from lurescope.operators.risk import high_risk_events, high_risk_summary, threshold_report
 from lurescope.plans.common import events, lookup, raw_deliveries
 from lurescope.session import work_dir, write_and_read
 from lurescope.sources.store import path_exists
@@ -72,6 +72,12 @@ def train_outcome_model_job(spark: SparkSession, data_dir: str, model_dir: str |
     return M.evaluate(model, train, holdout)
 
 
+def threshold_report_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """What each click-probability threshold would flag and catch on held-out events, to choose one for the reports."""
+    model, _, _, holdout, _ = fit_and_save(spark, data_dir, model_dir)
+    return threshold_report(M.score(model, holdout, keep=("event_id", "outcome")))
+
+
 def score_events_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     model, feats = model_for_scoring(spark, data_dir, model_dir)
     return M.score(model, M.align_features(features_job(spark, data_dir), feats))

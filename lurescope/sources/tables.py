@@ -113,7 +113,12 @@ WATCHLIST_SCHEMA = T.StructType(
     [T.StructField("entry_id", _L), T.StructField("employee_id", _S), T.StructField("added_at", _TS), T.StructField("reason", _S)]
 )
 
+REPORTING_SCHEMA = T.StructType(
+    [T.StructField("line_id", _L), T.StructField("employee_id", _S), T.StructField("manager_id", _S), T.StructField("valid_from", _TS)]
+)
+
 TABLE_SCHEMAS = {
+    "reporting_lines": REPORTING_SCHEMA,
     "employee_watchlist": WATCHLIST_SCHEMA,
     "drill_events": EVENT_SCHEMA,
     "drill_scenarios": SCENARIO_SCHEMA,
