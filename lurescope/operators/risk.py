@@ -66,9 +66,8 @@ def threshold_report(scored: DataFrame, step: int = 5) -> DataFrame:
         F.struct(F.lit(t).alias("threshold_percent"), F.count_if(p >= t / 100).alias("flagged_events"),
                  F.count_if((p >= t / 100) & clicked).alias("clicked_events")) for t in marks]).alias("rows"))
     rows = totals.select("clicks", F.inline("rows"))
-    share = lambda whole: F.col("clicked_events") / F.nullif(F.col(whole), F.lit(0))
-    return rows.select("threshold_percent", "flagged_events", "clicked_events",
-                       share("flagged_events").alias("precision"), share("clicks").alias("recall"))
+    precision, recall = (F.col("clicked_events") / F.nullif(F.col(whole), F.lit(0)) for whole in ("flagged_events", "clicks"))
+    return rows.select("threshold_percent", "flagged_events", "clicked_events", precision.alias("precision"), recall.alias("recall"))
 
 
 def with_event_guidance(scored_with_scores: DataFrame, themes: list[str], lib: GuidanceLibrary) -> DataFrame:
