@@ -27,7 +27,7 @@ from lurescope.session import work_dir
 
 TOKEN_SCHEMA = "doc_id long, part int, ids_before long, n_tokens long, ids array<int>"
 #: Text encoded at a time, in bytes; only a longer document takes more.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
 #: Words whose ids a worker remembers; beyond it starts anew.
 MOST_WORDS = 2_000_000
 
