@@ -20,13 +20,14 @@ from lurescope.llm.tables import corpus_table, free_name
 from lurescope.llm.words import Words, hashed_words, mix
 from lurescope.session import write_and_read
 
-#: Each compares six words over a span of eight to ten.
-MASKS = ("11011011", "1101001011", "111001101")
+#: Each compares six words over a span of seven to ten.  Wherever one word of eight, two of ten or three of fifteen are
+#: replaced, one of them still matches, and any longer text with at most one replaced word in five holds such a part.
+MASKS = ("1101111", "111010011", "10111011", "1100001111", "11110101")
 #: Words kept on either side of a hit for the comparison.
 REACH = 32
 #: Bits of the filter that drops document seeds which no test item has; two megabytes at any number of items.
 FILTER_BITS = 1 << 24
-#: A mismatch costs as much as four matches gain, so the best overlap has at least four matches in five words.
+#: A mismatch costs as much as four matches gain, so where the sum isn't negative at most one word in five is replaced.
 MISMATCH = -4
 
 
@@ -93,14 +94,21 @@ def _region_finder(bits: np.ndarray):
 
 
 def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Start and end in ``doc`` and the number of equal words of the best overlap when ``item`` begins at ``shift``."""
+    """Start and end in ``doc`` and the number of equal words of the best overlap when ``item`` begins at ``shift``.
+
+    It is the longest with at most one replaced word in five, from its first equal word to its last.
+    """
     low, high = max(0, shift), min(len(doc), shift + len(item))
     same = doc[low:high] == item[low - shift: high - shift]
     total = np.append(0, np.cumsum(np.where(same, 1, MISMATCH)))
-    least = np.minimum.accumulate(total)
-    end = int(np.argmax(total - least))
-    start = int(np.flatnonzero(total[: end + 1] == least[end])[-1])
-    return low + start, low + end, int(same[start:end].sum())
+    # For every end the first start from which the sum isn't negative.
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    sizes = np.arange(len(total)) - starts
+    end = int(np.lexsort((total - total[starts], sizes))[-1])
+    equal = starts[end] + np.flatnonzero(same[starts[end]: end])
+    if not len(equal):
+        return low, low, 0
+    return low + int(equal[0]), low + int(equal[-1]) + 1, len(equal)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

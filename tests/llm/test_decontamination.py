@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -31,12 +32,23 @@ def test_finds_whole_cut_and_edited_passages(documents, benchmark):
     got = {(r.id, r.item_id): (r.first_word, r.last_word, r.equal_words) for r in found.collect()}
     assert set(got) == {(1, 0), (2, 0), (3, 3), (4, 1), (5, 2), (9, 0)}
     assert got[1, 0] == (300, 339, 40)
-    assert got[2, 0] == (54, 87, 30)
+    assert got[2, 0] == (50, 89, 34)
     kept = without_benchmark(docs, table)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [6, 7, 8, 10, 11]
 
 
+def test_finds_short_items_wherever_words_are_replaced(spark, documents):
+    allowed = {8: 1, 10: 2, 15: 3, 20: 2}
+    items = {size: ["item%dx%d" % (size, k) for k in range(size)] for size in allowed}
+    copies = [(size, places) for size, most in allowed.items() for n in range(most + 1) for places in combinations(range(size), n)]
+    docs = documents([(i, " ".join(text(3) + ["other" if k in places else w for k, w in enumerate(items[size])] + text(3)))
+                      for i, (size, places) in enumerate(copies)])
+    table = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    found = {(r.id, r.item_id): r.equal_words for r in benchmark_overlaps(docs, table).collect()}
+    assert found == {(i, size): size - len(places) for i, (size, places) in enumerate(copies)}
+
+
 def test_empty_tables(documents, benchmark):
     _, table = benchmark
     assert benchmark_overlaps(documents([]), table).count() == 0
