@@ -1,9 +1,10 @@
-"""Passages that repeat across documents, found by content-defined chunking.
+"""Passages that repeat across documents, found by windows at places that the text itself chooses.
 
-A gear hash rolls over each text's bytes and a chunk ends where the hash of
-the last bytes meets a fixed condition.  The same passage is therefore cut at
-the same places wherever it stands, and insertions before it shift nothing.
-Chunks are compared by digest, and neighbouring repeated chunks are joined to passages.
+A gear hash rolls over each text's bytes, and a window of the least passage's
+length starts wherever the hash is the smallest of any ``SPREAD`` neighbouring
+places.  The same passage therefore has the same windows wherever it stands,
+and no stretch of text is without them.  Windows are compared by digest, and
+neighbouring repeated windows are joined to passages.
 """
 
 from __future__ import annotations
@@ -21,11 +22,10 @@ from lurescope.llm.tables import corpus_table
 from lurescope.llm.words import SLICE, hash_spans, mix
 from lurescope.session import write_and_read
 
-#: A chunk has so many bytes on average, besides the least distance of two cuts.
-MEAN_CHUNK = 32
-LEAST_CHUNK = 8
-#: The condition looks at this many last bytes.
-WINDOW = 16
+#: Of so many neighbouring places at least one starts a window; a power of two.
+SPREAD = 64
+#: The hash forgets all but so many last bytes.
+GEAR_BYTES = 16
 
 _GEAR = (mix(np.arange(256, dtype=np.uint64) + np.uint64(1000)) >> np.uint64(48)).astype(np.uint16)
 
@@ -40,75 +40,88 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return total
 
 
-def chunk_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where chunks start in consecutive texts; ``ends`` are the texts' bounds."""
-    cut = gear_hash(data) < (1 << 16) // MEAN_CHUNK
-    at = np.flatnonzero(cut) + 1
-    # A cut soon after another one is void; this looks at the bytes only, so it moves with the text.
-    at = at[np.diff(at, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
-    return np.union1d(at[at < len(data)], ends[:-1][np.diff(ends) > 0])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
-        data, row = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
-        while row < len(texts):
-            stop = min(len(texts), max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1))
-            here, own = data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row]
-            at = chunk_starts(here, own) if len(here) else np.zeros(0, np.int64)
-            keys = hash_spans(here.tobytes(), at, np.diff(np.append(at, len(here))))
-            bounds = np.searchsorted(at, own)
-            places = at - np.repeat(own[:-1], np.diff(bounds))
-            pairs = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(places.astype(np.int32))], ["digest", "at"])
-            part = batch.slice(row, stop - row)
-            yield pa.RecordBatch.from_pydict({
-                "id": part["id"], "text_key": part["text_key"], "size": pa.array(np.diff(own)),
-                "chunks": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pairs)})
-            row = stop
+def window_starts(data: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Where windows of ``size`` bytes start in consecutive texts; ``ends`` are the texts' bounds."""
+    nowhere, pad = np.uint16(0xFFFF), SPREAD - 1
+    order = np.full(len(data) + 2 * pad, nowhere)
+    hashed = np.minimum(gear_hash(data)[GEAR_BYTES - 1:], nowhere - np.uint16(1))
+    order[pad: pad + len(hashed)] = hashed
+    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        order[pad + max(start, end - size + 1): pad + end] = nowhere
+    # The least of each SPREAD places in a row, then the greatest of those that hold a place.
+    best = order
+    for reduce in (np.minimum, np.maximum):
+        step = 1
+        while step < SPREAD:
+            best = reduce(best[:-step], best[step:])
+            step *= 2
+    own = order[pad: pad + len(data)]
+    return np.flatnonzero((own <= best) & (own != nowhere))
+
+
+def _windows(size: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
+            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
+            data, row = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+            while row < len(texts):
+                stop = min(len(texts), max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1))
+                here, own = data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row]
+                at = window_starts(here, own, size) if len(here) >= size else np.zeros(0, np.int64)
+                keys = hash_spans(here.tobytes(), at, np.full(len(at), size))
+                # Where one word or line repeats, equal windows follow each other closely: the first, the last and some between will do.
+                new, stretch = np.diff(keys, prepend=~keys[:1]) != 0, at // min(size, SPREAD // 2)
+                kept = new | np.append(new[1:], True)[: len(at)] | (np.diff(stretch, prepend=-1) > 0)
+                at, keys = at[kept], keys[kept]
+                bounds = np.searchsorted(at, own)
+                places = at - np.repeat(own[:-1], np.diff(bounds))
+                pairs = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(places.astype(np.int32))], ["digest", "at"])
+                part = batch.slice(row, stop - row)
+                yield pa.RecordBatch.from_pydict({
+                    "id": part["id"], "text_key": part["text_key"],
+                    "windows": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pairs)})
+                row = stop
+
+    return cut
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 120) -> DataFrame:
     """``(id, text_key, start, end, first_id)``: passages that another row has too, in bytes of the UTF-8 text.
 
-    A passage spans whole repeated chunks, so on each side it may miss up to
-    a chunk and the hash's window of what is really shared, about 80 bytes together.  With
-    the default of ``min_bytes`` shared passages of 50 words are found and
-    common short lines are not.  ``first_id`` is the smallest id of a document with the passage's first chunk.
+    Passages have at least ``min_bytes``.  All that are ``SPREAD`` bytes longer are
+    found, whatever stands around them, so with the default every shared
+    passage of 184 bytes, about 30 words, is found and common short lines are
+    not.  On each side a passage may miss fewer than ``SPREAD`` bytes of what is really
+    shared.  ``first_id`` is the smallest id of a document with the passage's first window.
 
     A passage repeated only within one text doesn't count.  Null and empty
     texts have no passages.  Rows with the same id and text are one document.
     """
     keyed = docs.select(row_id(id_col, text_col).alias("id"), text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    chunks = write_and_read(keyed.mapInArrow(
-        _chunks, "id long, text_key long, size long, chunks array<struct<digest:long,at:int>>"), "chunks")
+    windows = write_and_read(keyed.mapInArrow(
+        _windows(min_bytes), "id long, text_key long, windows array<struct<digest:long,at:int>>"), "windows")
     owner = F.xxhash64("id", "text_key")
-    rows = chunks.select("id", "text_key", "size", F.posexplode("chunks").alias("place", "chunk")).select(
-        "id", "text_key", "size", "place", "chunk.digest", "chunk.at")
+    rows = windows.select("id", "text_key", F.posexplode("windows").alias("place", "window")).select(
+        "id", "text_key", "place", "window.digest", "window.at")
     shared = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.min(owner).alias("low"), F.max(owner).alias("high")) \
         .where("low != high").select("digest", "first_id")
     found = rows.join(shared, "digest")
     marks = found.groupBy("id", "text_key").agg(F.sort_array(F.collect_set(F.struct("place", "at", "first_id"))).alias("marks"))
-    marked = marks.join(chunks.dropDuplicates(["id", "text_key"]), ["id", "text_key"])
-    return marked.mapInArrow(_join_chunks(min_bytes), "id long, text_key long, start long, end long, first_id long")
+    return marks.mapInArrow(_join_windows(min_bytes), "id long, text_key long, start long, end long, first_id long")
 
 
-def _join_chunks(min_bytes: int):
+def _join_windows(size: int):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
-                marks, chunks = batch["marks"][i].values, batch["chunks"][i].values
-                place, first = marks.field("place").to_numpy(), marks.field("first_id").to_numpy()
-                stops = np.append(chunks.field("at").to_numpy()[1:], batch["size"][i].as_py())
-                starts = marks.field("at").to_numpy()
+                marks = batch["marks"][i].values
+                place, at, first = (marks.field(c).to_numpy() for c in ("place", "at", "first_id"))
                 head = np.flatnonzero(np.diff(place, prepend=-2) > 1)
                 tail = np.append(head[1:], len(place)) - 1
                 for a, b in zip(head, tail):
-                    start, end = int(starts[a]), int(stops[place[b]])
-                    if end - start >= min_bytes:
-                        rows.append((batch["id"][i].as_py(), batch["text_key"][i].as_py(), start, end, int(first[a])))
+                    rows.append((batch["id"][i].as_py(), batch["text_key"][i].as_py(), int(at[a]), int(at[b]) + size, int(first[a])))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_key", "start", "end", "first_id"])
 

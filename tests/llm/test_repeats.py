@@ -22,3 +22,14 @@ def test_finds_passages_wherever_they_stand(documents):
     for r in found:
         assert texts[r.id][r.start: r.end].strip() in texts[r.first_id]
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_finds_every_passage_of_fifty_words_and_repetitive_ones(documents):
+    passages = [text(51) for _ in range(1500)] + [" ".join([text(1)] * 150) for _ in range(100)] + ["\n".join([text(4)] * 30) for _ in range(100)]
+    rows = [(k, text(40) + " " + p + " " + text(40)) for k, p in enumerate(passages * 2)]
+    found = {r.id: r for r in repeated_passages(documents(rows)).collect()}
+    assert set(found) == {k for k, _ in rows}
+    for k, whole in rows:
+        passage = passages[k % len(passages)].encode()
+        start = whole.encode().index(passage)
+        assert abs(found[k].start - start) < 64 and abs(found[k].end - start - len(passage)) < 64
