@@ -26,12 +26,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that are never part of an article.
-APART = frozenset("head nav footer aside form button dialog menu label input".split())
-#: Words in class, id or role that name such parts.
+APART = frozenset("head nav footer aside button dialog menu label input".split())
+#: Elements that a page's head may hold; any other one ends it.
+HEAD = frozenset("base link meta title style script noscript template".split())
+#: Words in class, id or role that name parts outside the article.  Elementor calls every part of a page a widget.
 APART_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|combx|comments?|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|search|share|sharing|sidebar|site-header|social|sponsor(?:ed)?|"
-    r"subscribe|toolbar|widget|complementary|alert)(?=$|[\s_-])", re.I)
+    r"subscribe|toolbar|(?<!elementor-)widget|complementary|alert)(?=$|[\s_-])", re.I)
+#: Those of them that name readers' texts, which may be longer than the article.
+READERS_WORDS = re.compile(r"(?:^|[\s_-])(?:combx|comments?|disqus|replies)(?=$|[\s_-])", re.I)
+#: Elements that mark the article, the surest with 2; a reader's comment may be an article element too.
+HEADINGS = {"h1": 2, "main": 2, "article": 1}
 #: An open element of the key's kind ends where one of these starts.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
              "option": {"option"}}
@@ -40,10 +46,12 @@ START = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote
 
 
 class _Node:
-    __slots__ = ("tag", "above", "apart", "score", "length", "linked")
+    __slots__ = ("tag", "above", "apart", "named", "plain", "heading", "score", "length", "linked")
 
-    def __init__(self, tag: str, above: _Node | None, apart: bool):
+    def __init__(self, tag: str, above: _Node | None, apart: bool, named: str = ""):
         self.tag, self.above, self.apart = tag, above, apart
+        #: The name by which the element may be no part of the article, its unlinked text, and the rank of the best mark of an article in it.
+        self.named, self.plain, self.heading = named, 0, 0
         self.score, self.length, self.linked = float(START.get(tag, 0)), 0, 0
 
 
@@ -60,11 +68,47 @@ def _is_apart(tag: str, attributes: str, above: _Node) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
-        if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main") and APART_WORDS.search(value):
-            return True
     return False
 
 
+def _apart_name(tag: str, attributes: str) -> str:
+    """The names of an element that seems to be no part of an article, or an empty text."""
+    if tag in ("body", "html", "article", "main"):
+        return ""
+    values = [value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")] if attributes else []
+    return " ".join(v for v in values if APART_WORDS.search(v)) or ("form" if tag == "form" else "")
+
+
+def _without_named_parts(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_Node, str, int]]:
+    """The blocks outside elements named as other parts, unless such an element holds most of the page's unlinked text.
+
+    That one is a wrapper around the whole page.  A long advertisement or readers' comments beside a short article are
+    none, so it must hold a heading, main or article element too if the page has any.
+    """
+    whole = heading = 0
+    for node, text, linked in blocks:
+        whole += len(text) - linked
+        inner: _Node | None = node
+        rank = 0
+        while inner is not None:
+            rank = max(rank, HEADINGS.get(inner.tag, 0))
+            if rank == 1 and inner.named and READERS_WORDS.search(inner.named):
+                rank = 0
+            inner.plain += len(text) - linked
+            inner.heading = max(inner.heading, rank)
+            inner = inner.above
+        heading = max(heading, rank)
+
+    def outside(node: _Node | None) -> bool:
+        while node is not None:
+            if node.named and (2 * node.plain <= whole or not node.heading and (heading or READERS_WORDS.search(node.named))):
+                return False
+            node = node.above
+        return True
+
+    return [block for block in blocks if outside(block[0])]
+
+
 def _blocks(page: str) -> list[tuple[_Node, str, int]]:
     """The page's blocks of text outside the parts set apart, with their element and the length of linked text."""
     node = _Node("html", None, False)
@@ -106,17 +150,19 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
                 node = inner.above
         elif tag in VOID:
             parts.append(" " if tag == "br" and not node.apart else "")
-        elif tag not in ("html", "body") or node.above is None:
+        elif tag not in ("html", "body") or node.above is None or node.tag == "head":
+            if node.tag == "head" and tag not in HEAD:
+                node = node.above or node
             inner = node
             while inner is not None and inner.above is not None:
                 if tag in CLOSED_BY.get(inner.tag, ()):
                     node = inner.above
                     break
                 inner = None if inner.tag in BLOCKS else inner.above
-            node = _Node(tag, node, node.apart or _is_apart(tag, match[4], node))
+            node = _Node(tag, node, node.apart or _is_apart(tag, match[4], node), _apart_name(tag, match[4]))
     add(page[at:])
     end_block()
-    return found
+    return _without_named_parts(found)
 
 
 def main_text(page: str) -> str:

@@ -18,6 +18,21 @@ def test_only_the_article_is_left():
     assert main_text(PAGE).split("\n") == ["Fish & chips", "First, second , third.", "Unclosed bold", "one", "two", "a", "b", 'Said "so".']
 
 
+def test_wrappers_and_an_open_head_hide_no_article():
+    story = "<h1>Fish</h1>" + "<p>Fresh fish, chips, peas and a long walk by the sea.</p>" * 4
+    extra = '<div class="sidebar"><p>More stories</p></div><form><p>Your mail</p></form>'
+    wanted = main_text(f"<body><div>{story}</div></body>")
+    assert wanted.count("\n") == 4
+    for page in (f'<body><div class="page with-sidebar"><div>{story}</div>{extra}</div>', f"<body><form id=all><div>{story}</div>{extra}</form>",
+                 f"<html><head><title>T</title><meta charset=utf-8><body><div>{story}</div>{extra}", f"<head><title>T</title><div>{story}</div>{extra}",
+                 '<body><div>' + "".join(f'<div class="elementor-widget">{p}</div>' for p in story.replace("</p>", "</p>|").split("|") if p) + f"</div>{extra}"):
+        assert main_text(page) == wanted, page
+    # Comments and advertisements made up for the test, longer than the article.
+    for name in ("comments", "ad"):
+        beside = f'<div class="{name}">{"<p>Nice, great, lovely, thanks for it, see you soon.</p>" * 30}</div>'
+        assert main_text(f"<body><div>{story}</div>{beside}") == main_text(f"<body>{beside}<article>{story}</article>") == wanted
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain text, no markup"), (4, "<p>a < b && c<p>"), (5, "<nav>x</nav>"), (6, "<div>" * 3000 + "deep"), (7, "<!-- open"),
              (8, "<article>" + "<p>word, word</p>" * 20_000)]
