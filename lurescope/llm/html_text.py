@@ -2,7 +2,8 @@
 
 Every block of text passes points for its length and commas to its container
 and half of them to the container above.  Links discount a container's points.
-The best container and those of its siblings that read like text are the article.
+The article or main element around the best container is the article.  Without
+one it is the best container and those of its siblings that are not mostly links.
 """
 
 from __future__ import annotations
@@ -189,15 +190,19 @@ def main_text(page: str) -> str:
         return node.score * (1 - node.linked / max(node.length, 1))
 
     best = max(containers.values(), key=value)
-    least = max(10.0, value(best) / 5)
+    # A long section may have more points than the article around it.
+    around: _Node | None = best
+    while around is not None and around.tag not in ("article", "main"):
+        around = around.above
+    best = around or best
 
     def kept(node: _Node, text: str, linked: int) -> bool:
         below = node
         while node is not None and node is not best:
             if node.above is best.above and node.above is not None:
-                # A sibling: text or headings with few links, or a container with points of its own.
+                # A sibling with few links, be it text, a heading or a container.
                 plain = below is node or node.tag in ("p", "h1", "h2", "h3", "header")
-                return value(node) >= least if not plain else linked < 0.25 * len(text)
+                return linked < 0.25 * len(text) if plain else node.linked < 0.25 * node.length
             below, node = node, node.above
         return node is best
 

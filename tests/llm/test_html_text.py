@@ -33,6 +33,15 @@ def test_wrappers_and_an_open_head_hide_no_article():
         assert main_text(f"<body><div>{story}</div>{beside}") == main_text(f"<body>{beside}<article>{story}</article>") == wanted
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    long = "<section>" + "<p>%s</p>" % ("Fresh fish, chips, peas and a long walk by the sea. " * 8) * 20 + "</section>"
+    short = "<section><p>That was all.</p></section>"
+    links = '<div><a href="/a">One more story</a> <a href="/b">Another story</a></div>'
+    for page in (f"<body><article>{long}{short}</article>{links}", f"<body><div>{long}{short}{links}</div>"):
+        lines = main_text(page).split("\n")
+        assert len(lines) == 21 and lines[-1] == "That was all."
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain text, no markup"), (4, "<p>a < b && c<p>"), (5, "<nav>x</nav>"), (6, "<div>" * 3000 + "deep"), (7, "<!-- open"),
              (8, "<article>" + "<p>word, word</p>" * 20_000)]
