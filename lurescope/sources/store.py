@@ -57,12 +57,14 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partit
     return version
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    fs, path, _ = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def published_versions(spark: SparkSession, root: str) -> list[str]:
-    fs, hroot, _ = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(hroot)]
-    return sorted(n[len(MARKER_PREFIX):] for n in names if n.startswith(MARKER_PREFIX))
+    return sorted(n[len(MARKER_PREFIX):] for n in file_names(spark, root) if n.startswith(MARKER_PREFIX))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

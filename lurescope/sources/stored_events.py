@@ -6,36 +6,53 @@ earlier or equal one changes nothing, so merging the same deliveries again is
 harmless.  Rows that can't be analysed stay in the table with their reason
 and are left out of the current events.
 
-Every merge publishes a new version of the table (see ``store``).  Rows lie
-in folders by reason and month of sending, so a job on one month reads that
-month's files only.
+Rows lie in folders by reason and month of sending, so a job on one month reads
+that month's files only.  A merge first looks up where the delivered events are
+stored, by their ids alone, and then writes only the folders that gain or lose a
+row.  A version of the table (see ``store``) is the list of its folders, most of
+which it shares with earlier versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lurescope.session import write_and_read
 from lurescope.sources import store
 from lurescope.sources.events import classify_current
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
-TABLE = "events"
+#: The published list of a version's folders.
+PLACES = "places"
 #: Folder of the table beside the other tables, where jobs look for it.
 FOLDER = "stored_events"
 #: Month of sending as yyyy-MM; filters on month and year use it where events have it.
-MONTH = "sent_month"
+MONTH = "stored_month"
 REASON = "quarantine_reason"
 _SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(REASON, T.StringType()), T.StructField(MONTH, T.StringType())])
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def stored_versions(spark: SparkSession, root: str, version: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, root: str, places: list[Row]) -> DataFrame:
+    if not places:
+        return spark.createDataFrame([], _SCHEMA)
+    data = f"{root.rstrip('/')}/data"
+    folders = [f"{data}/merge={p['merge']}/{REASON}={p[REASON] or _NO_VALUE}/{MONTH}={p[MONTH] or _NO_VALUE}" for p in places]
+    return spark.read.schema(_SCHEMA).option("basePath", data).parquet(*folders).select(*_SCHEMA.names)
+
+
+def _places(spark: SparkSession, root: str) -> list[Row] | None:
+    """The folders of the newest version: one for each reason and month, with the merge that wrote it."""
+    version = store.latest_version(spark, root)
+    return None if version is None else store.read_published(spark, root, PLACES, version).collect()
+
+
+def stored_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest version of every event with its quarantine reason, or None before the first merge."""
-    version = version or store.latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.schema(_SCHEMA).parquet(f"{store.version_path(root, version)}/{TABLE}")
+    places = _places(spark, root)
+    return None if places is None else _read(spark, root, places)
 
 
 def stored_events(spark: SparkSession, root: str) -> DataFrame | None:
@@ -52,8 +69,23 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
 
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, **beside: DataFrame) -> str:
     """Merge deliveries into the table under ``root`` and return its new version; ``beside`` are tables published with it."""
-    rows, stored = deliveries.select(*EVENT_COLUMNS), stored_versions(spark, root)
-    if stored is not None:
-        rows = stored.select(*EVENT_COLUMNS).unionByName(rows)
-    merged = classify_current(rows).withColumn(MONTH, F.date_format("sent_at", "yyyy-MM")).hint("rebalance", REASON, MONTH)
-    return store.publish(spark, root, {**beside, TABLE: merged}, {TABLE: [REASON, MONTH]})
+    rows = classify_current(deliveries.select(*EVENT_COLUMNS)).withColumn(MONTH, F.date_format("sent_at", "yyyy-MM"))
+    places = _places(spark, root) or []
+    if places:
+        rows = write_and_read(rows, "deliveries")
+        stored = _read(spark, root, places).select("event_id", F.col("loaded_at").alias("stored_at"), REASON, MONTH)
+        known = write_and_read(stored.join(rows.select("event_id", "loaded_at"), "event_id"), "delivered-again")
+        newer = F.coalesce(F.col("loaded_at") > F.col("stored_at"), F.col("stored_at").isNull() & F.col("loaded_at").isNotNull())
+        rows = rows.join(known.where(~newer), "event_id", "left_anti")
+        replaced = known.where(newer)
+        touched = {tuple(r) for r in rows.select(REASON, MONTH).unionAll(replaced.select(REASON, MONTH)).distinct().collect()}
+        rewritten = [p for p in places if (p[REASON], p[MONTH]) in touched]
+        rows = _read(spark, root, rewritten).join(replaced, "event_id", "left_anti").unionByName(rows)
+        places = [p for p in places if p not in rewritten]
+
+    merge = store.new_version()
+    path = f"{root.rstrip('/')}/data/merge={merge}"
+    rows.hint("rebalance", REASON, MONTH).write.mode("errorifexists").partitionBy(REASON, MONTH).parquet(path)
+    written = spark.read.schema(_SCHEMA).parquet(path).select(REASON, MONTH).distinct().withColumn("merge", F.lit(merge)).collect()
+    schema = f"{REASON} string, {MONTH} string, merge string"
+    return store.publish(spark, root, {**beside, PLACES: spark.createDataFrame([tuple(p) for p in (*places, *written)], schema)})

@@ -97,6 +97,11 @@ def _merged_through(spark: SparkSession, events_root: str) -> int:
     return store.read_published(spark, events_root, "merged_through").first()["batch"]
 
 
+def finished_batch(spark: SparkSession, checkpoint_dir: str) -> int:
+    """The last micro-batch that a stream's checkpoint lists as finished, or -1."""
+    return max((int(name) for name in store.file_names(spark, f"{checkpoint_dir}/commits") if name.isdigit()), default=-1)
+
+
 def ingested_deliveries(spark: SparkSession, out_root: str, events_root: str | None = None) -> DataFrame:
     """Deliveries that make up the current events: the events table's versions plus the log batches after it."""
     log, stored = _log(spark, out_root), stored_versions(spark, events_root) if events_root else None
@@ -115,21 +120,19 @@ def ingested_quarantine(spark: SparkSession, out_root: str, events_root: str | N
     return quarantined_events(ingested_deliveries(spark, out_root, events_root))
 
 
-def merge_ingested(spark: SparkSession, out_root: str, events_root: str, stopped: bool = False) -> str | None:
+def merge_ingested(spark: SparkSession, out_root: str, events_root: str, checkpoint_dir: str) -> str | None:
     """Merge the log's new batches into the stored events table, by the same rule as the batch load.
 
-    Micro-batches are written one after another, so all but the newest are
-    complete while the stream runs; with ``stopped`` the newest is merged too.
-    The table's version says which batch it holds last, and readers add only
-    the batches after that one.  Nothing in the log is deleted.  Returns the
-    new version, or None when there is nothing to merge.
+    Only batches that the stream's checkpoint lists as finished are merged, as
+    a batch that was cut short is written again after a restart.  The table's
+    version says which batch it holds last, and readers add only the batches
+    after that one.  Nothing in the log is deleted.  Returns the new version,
+    or None when there is nothing to merge.
     """
-    log, prior = _log(spark, out_root), _merged_through(spark, events_root)
-    newest = log.agg(F.max("batch")).first()[0]
-    through = -1 if newest is None else int(newest) - (not stopped)
+    prior, through = _merged_through(spark, events_root), finished_batch(spark, checkpoint_dir)
     if through <= prior:
         return None
-    batches = log.where((F.col("batch") > F.lit(prior)) & (F.col("batch") <= F.lit(through)))
+    batches = _log(spark, out_root).where((F.col("batch") > F.lit(prior)) & (F.col("batch") <= F.lit(through)))
     return merge_deliveries(spark, batches, events_root, merged_through=spark.createDataFrame([(through,)], "batch long"))
 
 

@@ -6,10 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from builders import T0, event, events_df
 from lurescope.functions.text import outcome
+from lurescope.operators.attributes import with_calendar
+from lurescope.operators.filters import apply_filters
 from lurescope.operators.summaries import group_summary
 from lurescope.plans import analytics, features, publishing
 from lurescope.plans.common import events as current
@@ -119,19 +122,59 @@ def test_merged_log_reads_the_same(spark):
     for i, b in enumerate(batches[:3]):
         events_df(spark, b).write.parquet(f"{src}/d{i}")
     live.stream_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
-    first = live.merge_ingested(spark, out, snap)
-    assert first is not None and live.merge_ingested(spark, out, snap) is None
+    first = live.merge_ingested(spark, out, snap, ck)
+    assert first is not None and live.merge_ingested(spark, out, snap, ck) is None
     events_df(spark, batches[3]).write.parquet(f"{src}/d3")
     live.stream_ingest(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
-    assert live.merge_ingested(spark, out, snap) not in (None, first)
+    assert sorted(map(tuple, live.ingested_current_events(spark, out, snap).collect())) == sorted(map(tuple, live.ingested_current_events(spark, out).collect()))
+    assert live.merge_ingested(spark, out, snap, ck) not in (None, first)
     want = sorted(map(tuple, current_events(events_df(spark, [r for b in batches for r in b])).collect()))
     assert sorted(map(tuple, live.ingested_current_events(spark, out, snap).collect())) == want
     assert sorted(map(tuple, live.ingested_current_events(spark, out).collect())) == want
     assert [r["event_id"] for r in live.ingested_quarantine(spark, out, snap).collect()] == [2]
-    assert live.merge_ingested(spark, out, snap, stopped=True) is not None
     assert sorted(map(tuple, stored_events(spark, snap).drop(MONTH).collect())) == want
 
 
+def test_a_batch_cut_short_is_merged_after_the_restart(spark, monkeypatch):
+    ws = tempfile.mkdtemp(prefix="cut-")
+    src, out, ck, root = f"{ws}/src", f"{ws}/out", f"{ws}/ck", f"{ws}/events"
+    events_df(spark, [event(1)]).write.parquet(f"{src}/d0")
+    live.stream_ingest(spark, src, out, ck).awaitTermination()
+    events_df(spark, [event(i) for i in range(2, 9)]).write.parquet(f"{src}/d1")
+
+    def half_a_batch(path):
+        def sink(batch, batch_id):
+            batch.where("event_id < 5").write.mode("append").parquet(f"{path}/batch={batch_id}")
+            raise OSError("made up for the test")
+        return sink
+
+    with monkeypatch.context() as patch:
+        patch.setattr(live, "_write_batch", half_a_batch)
+        with pytest.raises(StreamingQueryException):
+            live.stream_ingest(spark, src, out, ck).awaitTermination()
+    live.merge_ingested(spark, out, root, ck)
+    assert [r.event_id for r in stored_events(spark, root).collect()] == [1]
+    live.stream_ingest(spark, src, out, ck).awaitTermination()
+    live.merge_ingested(spark, out, root, ck)
+    assert sorted(r.event_id for r in stored_events(spark, root).collect()) == list(range(1, 9))
+
+
+def test_a_small_delivery_writes_only_its_months(spark):
+    root = tempfile.mkdtemp(prefix="months-")
+    month = [dt.datetime(2025, m, 5) for m in range(1, 13)]
+    merge_deliveries(spark, events_df(spark, [event(i, sent_at=month[i % 12]) for i in range(240)]), root)
+
+    before = set(stored_events(spark, root).inputFiles())
+    later = T0 + dt.timedelta(days=1)
+    # made-up corrections: one moves from May to July, one is delivered again unchanged, one is new in March
+    merge_deliveries(spark, events_df(spark, [event(4, sent_at=month[6], loaded_at=later), event(5, sent_at=month[5]), event(999, sent_at=month[2])]), root)
+    after = set(stored_events(spark, root).inputFiles())
+    assert {f.split(f"{MONTH}=")[1].split("/")[0] for f in after - before} == {"2025-03", "2025-05", "2025-07"}
+    assert len(after & before) >= 9
+    rows = {r.event_id: r[MONTH] for r in stored_events(spark, root).collect()}
+    assert len(rows) == 241 and rows[4] == "2025-07" and rows[5] == "2025-06" and rows[999] == "2025-03"
+
+
 def test_merging_again_or_an_older_version_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="events-")
     batches = [events_df(spark, b) for b in _deliveries(spark)]
@@ -150,7 +193,7 @@ def test_jobs_read_the_stored_table_and_only_the_months_they_need(spark, small_d
     months = {f.split(f"{MONTH}=")[1].split("/")[0] for f in stored_events(spark, f"{folder}/{FOLDER}").inputFiles()}
     assert "2025-09" in months and len(months) > 5
     plan = got._jdf.queryExecution().toString()
-    assert "PartitionFilters: [isnotnull(sent_month" in plan and "2025-09" in plan
+    assert "PartitionFilters: [isnotnull(stored_month" in plan and "2025-09" in plan
 
 
 def test_yearly_trend_sums_up_the_months(spark, small_dir):
@@ -165,3 +208,12 @@ def test_published_report_keeps_every_table(spark):
     report = {"rows": spark.range(3), "training_plan": spark.range(0)}
     back = publishing.publish_report(spark, report, tempfile.mkdtemp(prefix="report-"))
     assert {name: table.count() for name, table in back.items()} == {"rows": 3, "training_plan": 0}
+
+
+def test_period_filters_work_on_tables_with_calendar_columns(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="periods-")
+    features.ingest_events_job(spark, small_dir, root)
+    for table in (current(spark, small_dir), stored_events(spark, root)):
+        for wanted in ({"month": "Sept", "year": 2025}, {"month": 9}, {"year": 2025}):
+            plain = apply_filters(table, wanted).count()
+            assert plain > 0 and apply_filters(with_calendar(table), wanted).count() == plain
