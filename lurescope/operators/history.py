@@ -282,3 +282,35 @@ def latest_per_key(events: DataFrame, key_col: str, value_cols: list[str]) -> Da
         .agg(F.max_by(value, order).alias("_v"))
         .select(key_col, "_v.*")
     )
+
+
+def next_history(events: DataFrame, prior: DataFrame | None = None, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Per employee, the history that one more event would get, sent after all others.
+
+    Returns ``employee_key``, ``past_events``, the three averages,
+    ``last_event_id`` and ``last_sent_at``.  With ``prior``, an earlier result,
+    ``events`` are only the ones after it and extend it.
+
+    An event's weight falls with every later one, so only each employee's newest
+    events are ranked; older ones together weigh less than 1e-20.  Spark applies
+    that limit before the shuffle, so a mailbox with many events costs no more than others.
+    """
+    a = 2.0 / (span + 1.0)
+    d = 1.0 - a
+    tail = 1 if d <= 0 else math.ceil(-20 / math.log10(d)) + 1
+    flags = [F.when(F.col("outcome") == code, 1.0).otherwise(0.0) for code in _OUTCOME_OF_FLAG]
+    keyed = events.where(F.col("employee_key").isNotNull()).select(
+        "employee_key", F.struct("sent_at", "event_id").alias("at"), *[f.alias(f"f{i}") for i, f in enumerate(flags)])
+    newest = keyed.withColumn("place", F.expr("row_number() over (partition by employee_key order by at desc)")).where(F.col("place") <= tail)
+    weight = F.lit(a) * F.pow(F.lit(d), F.col("place") - 1)
+    sums = newest.groupBy("employee_key").agg(*[F.sum(weight * F.col(f"f{i}")).alias(f"sum{i}") for i in range(3)])
+    whole = keyed.groupBy("employee_key").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("last"),
+                                              *[F.min_by(f"f{i}", "at").alias(f"start{i}") for i in range(3)])
+    found, before = whole.join(sums, "employee_key"), F.lit(0)
+    starts = [F.col(f"start{i}") for i in range(3)]
+    if prior is not None:
+        found = found.join(prior.select("employee_key", F.col("past_events").alias("before"), *FLAG_COLUMNS), "employee_key", "left")
+        starts, before = [F.coalesce(c, s) for c, s in zip(FLAG_COLUMNS, starts)], F.coalesce("before", F.lit(0))
+    averages = [(F.pow(F.lit(d), "n") * s + F.col(f"sum{i}")).alias(c) for i, (s, c) in enumerate(zip(starts, FLAG_COLUMNS))]
+    return found.select("employee_key", (before + F.col("n")).cast("long").alias("past_events"), *averages,
+                        F.col("last.event_id").alias("last_event_id"), F.col("last.sent_at").alias("last_sent_at"))

@@ -11,26 +11,20 @@ order but with re-deliveries, corrections and late rows.  Two jobs:
 
 ``live_metrics``
     Keeps the drill metric block per group (a city, or an employee key)
-    current.  A state per event id (``applyInPandasWithState``) remembers the
-    event's latest version; a newer version retracts the old contribution and
-    adds the new one, an older or equal one changes nothing.  The retract and
-    insert deltas feed a streaming sum per group in update mode, and each
-    micro-batch writes its updated groups to a folder named by batch id.  The
-    current summary is each group's newest update.
-
-Both keep their progress and state in a checkpoint folder and can be stopped
-and restarted at any point without losing or double-counting an event.  No
-watermark is used: late rows always count, and the state grows with the
-number of distinct events (a state store backed by RocksDB suits large
-deployments).
+    current.  Each micro-batch is compared with the event versions known
+    before (see ``versions``): a newer version takes away the old contribution
+    and adds the new one, an older or equal one changes nothing.  The
+    differences are summed up by group and written to a folder named by batch
+    id; the current summary is their sum.
+
+Both keep their progress in a checkpoint folder and can be stopped and restarted at
+any point without losing or double-counting an event.  Late rows always count.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lurescope.functions.metrics import METRIC_COLUMNS, with_rates
 from lurescope.functions.text import employee_key, outcome
@@ -38,20 +32,9 @@ from lurescope.sources import store
 from lurescope.sources.events import current_events, quarantine_reason, quarantined_events
 from lurescope.sources.stored_events import merge_deliveries, stored_versions
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
+from lurescope.streaming.versions import changed_versions
 
 DELTA_COLUMNS = ("d_total", "d_clicked", "d_reported", "d_no_action")
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep per-event state in RocksDB (on local disk, checkpointed) unless a store was chosen.
-
-    The state holds one small entry per distinct event id, which outgrows
-    executor memory on large deployments; the default store keeps it on the heap.
-    """
-    if not spark.conf.get(STATE_STORE_CONF, None):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
 def read_deliveries(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,7 +50,7 @@ def _write_batch(path: str):
 
     A batch replayed after a restart appends the same rows again.  Readers are
     idempotent to that: delivery copies collapse in the latest-version rule,
-    and a group's newest update is the same values from either attempt.
+    and a group's differences are the same values from either attempt.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
@@ -79,10 +62,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoin
                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingest stream; returns the running query."""
     stream = read_deliveries(spark, source_dir, max_files_per_trigger).select(*EVENT_COLUMNS)
-    writer = stream.writeStream.foreachBatch(_write_batch(f"{out_root}/deliveries")).option(
-        "checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(stream, _write_batch(f"{out_root}/deliveries"), checkpoint_dir, available_now)
 
 
 def _log(spark: SparkSession, out_root: str) -> DataFrame:
@@ -136,76 +116,41 @@ def merge_ingested(spark: SparkSession, out_root: str, events_root: str, checkpo
     return merge_deliveries(spark, batches, events_root, merged_through=spark.createDataFrame([(through,)], "batch long"))
 
 
-_STATE_SCHEMA = "loaded_at long, grp string, outcome int, valid boolean"
+def start_stream(stream: DataFrame, write_batch, checkpoint_dir: str, available_now: bool):
+    """Hand every micro-batch to ``write_batch``: all that is there now, or for ever once a minute."""
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def _delta_fn(group_col: str):
-    def update(key, batches, state):
-        latest = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf["_loaded"].idxmax()]
-            if latest is None or row["_loaded"] > latest["_loaded"]:
-                latest = row
-        out = []
-        if latest is not None:
-            old = state.get if state.exists else None
-            if old is None or latest["_loaded"] > old[0]:
-                if old is not None and old[3]:
-                    out.append((old[1], -1, -int(old[2] == 1), -int(old[2] == 2), -int(old[2] == 0)))
-                grp = None if pd.isna(latest["_grp"]) else latest["_grp"]
-                o = int(latest["_outcome"])
-                valid = bool(latest["_valid"])
-                if valid:
-                    out.append((grp, 1, int(o == 1), int(o == 2), int(o == 0)))
-                state.update((int(latest["_loaded"]), grp, o, valid))
-        yield pd.DataFrame(out, columns=[group_col, *DELTA_COLUMNS])
+def metric_differences(changed: DataFrame) -> DataFrame:
+    """By group, how a batch's changed versions alter the counts."""
+    def part(version: str, sign: int) -> Column:
+        o = F.col(f"{version}.outcome")
+        counts = [F.lit(sign), *[F.when(o == code, sign).otherwise(0) for code in (1, 2, 0)]]
+        return F.when(F.col(f"{version}.valid"), F.struct(F.col(f"{version}.grp").alias("grp"), *[c.alias(n) for c, n in zip(counts, DELTA_COLUMNS)]))
 
-    return update
+    parts = changed.select(F.explode(F.array_compact(F.array(part("new", 1), part("old", -1)))).alias("p")).select("p.*")
+    return parts.groupBy("grp").agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
 
 
 def live_metrics(spark: SparkSession, source_dir: str, out_root: str, checkpoint_dir: str, group: str = "city",
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the live metric stream for ``group`` ('city' or 'employee_key'); returns the running query."""
-    use_rocksdb_state(spark)
     grp: Column = employee_key("employee_id") if group == "employee_key" else F.col(group)
+    valid = quarantine_reason().isNull() & (grp.isNotNull() if group == "employee_key" else F.lit(True))
     stream = read_deliveries(spark, source_dir, max_files_per_trigger).select(
-        "event_id",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))
-        .alias("_loaded"),
-        grp.alias("_grp"),
-        outcome("event_type").cast("int").alias("_outcome"),
-        quarantine_reason().isNull().alias("_valid"),
-    )
-    deltas = stream.groupBy("event_id").applyInPandasWithState(
-        _delta_fn(group), f"{group} string, d_total long, d_clicked long, d_reported long, d_no_action long",
-        _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
-    )
-    if group == "employee_key":
-        deltas = deltas.where(F.col(group).isNotNull())
-    sums = deltas.groupBy(group).agg(*[F.sum(c).alias(c) for c in DELTA_COLUMNS])
-    stamped = sums.withColumn("_updated", F.current_timestamp())
-    writer = (
-        stamped.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(f"{out_root}/updates"))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        "event_id", "loaded_at", grp.alias("grp"), outcome("event_type").cast("int").alias("outcome"), valid.alias("valid"))
+    write = _write_batch(f"{out_root}/updates")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write(metric_differences(changed_versions(batch, batch_id, f"{out_root}/versions")), batch_id)
+
+    return start_stream(stream, update, checkpoint_dir, available_now)
 
 
 def live_summary(spark: SparkSession, out_root: str, group: str = "city") -> DataFrame:
-    """The current metric block per group: each group's newest update, empty groups left out."""
-    updates = spark.read.parquet(f"{out_root}/updates")
-    latest = updates.groupBy(group).agg(
-        F.max_by(F.struct(*DELTA_COLUMNS), F.col("batch")).alias("_s")
-    ).select(group, *[F.col(f"_s.{c}") for c in DELTA_COLUMNS])
-    counts = latest.select(
-        group,
-        F.col("d_total").alias("total_events"),
-        F.col("d_clicked").alias("clicked_count"),
-        F.col("d_reported").alias("reported_count"),
-        F.col("d_no_action").alias("no_action_count"),
-    ).where(F.col("total_events") > 0)
-    return with_rates(counts).select(group, *METRIC_COLUMNS)
+    """The current metric block per group: the sum of all batches' differences, empty groups left out."""
+    updates = spark.read.parquet(f"{out_root}/updates").dropDuplicates(["batch", "grp"])
+    names = ("total_events", "clicked_count", "reported_count", "no_action_count")
+    counts = updates.groupBy(F.col("grp").alias(group)).agg(*[F.sum(c).alias(n) for c, n in zip(DELTA_COLUMNS, names)])
+    return with_rates(counts.where(F.col("total_events") > 0)).select(group, *METRIC_COLUMNS)
