@@ -30,30 +30,39 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 APART = frozenset("head nav footer aside button dialog menu label input".split())
 #: Elements that a page's head may hold; any other one ends it.
 HEAD = frozenset("base link meta title style script noscript template".split())
-#: Words in class, id or role that name parts outside the article.  Elementor calls every part of a page a widget.
-APART_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|combx|comments?|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|search|share|sharing|sidebar|site-header|social|sponsor(?:ed)?|"
-    r"subscribe|toolbar|(?<!elementor-)widget|complementary|alert)(?=$|[\s_-])", re.I)
-#: Those of them that name readers' texts, which may be longer than the article.
-READERS_WORDS = re.compile(r"(?:^|[\s_-])(?:combx|comments?|disqus|replies)(?=$|[\s_-])", re.I)
+#: Elements that may be set apart for their class, id or role.  Headings, paragraphs and words in a line never are.
+NAMED = frozenset("center dd details div dl fieldset form li ol section table td ul".split())
+#: Words that name parts outside the article: advertising, ways around the site, notices and invitations.
+PART_WORDS = frozenset(
+    "ad ads advert advertisement adverts banner promo promoted promotion sponsor sponsored "
+    "breadcrumb breadcrumbs complementary contentinfo footer masthead menu nav navbar navigation pagination search sidebar toolbar "
+    "alert consent cookie cookies modal notice popup "
+    "newsletter related share sharing signup social subscribe widget".split())
+#: Words that name readers' texts, which may be longer than the article.
+READERS_WORDS = frozenset("comment comments discussion disqus replies".split())
+#: Words that say how a part looks or where it stands, not what it is about.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content form global group holder inner item items left links list "
+    "main module outer page panel post posts region right row section site slot stories text thread title top unit wrap wrapper".split())
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that mark the article, the surest with 2; a reader's comment may be an article element too.
 HEADINGS = {"h1": 2, "main": 2, "article": 1}
 #: An open element of the key's kind ends where one of these starts.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
              "option": {"option"}}
-#: Points that a container starts with.
-START = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote": 3, "ul": -3, "ol": -3, "form": -3}
 
 
 class _Node:
-    __slots__ = ("tag", "above", "apart", "named", "plain", "heading", "score", "length", "linked")
+    __slots__ = ("tag", "above", "apart", "in_article", "words", "sure", "plain", "total", "heading", "score", "length", "linked")
 
-    def __init__(self, tag: str, above: _Node | None, apart: bool, named: str = ""):
+    def __init__(self, tag: str, above: _Node | None, apart: bool, attributes: str = ""):
         self.tag, self.above, self.apart = tag, above, apart
-        #: The name by which the element may be no part of the article, its unlinked text, and the rank of the best mark of an article in it.
-        self.named, self.plain, self.heading = named, 0, 0
-        self.score, self.length, self.linked = float(START.get(tag, 0)), 0, 0
+        self.in_article = tag in ("article", "main") or above is not None and above.in_article
+        #: Words by which the element may be no part of the article, and whether they say so without many links in it.
+        self.words, self.sure = _part_words(tag, attributes, self.in_article)
+        #: Its text without links, all its text, and the rank of the best mark of an article in it.
+        self.plain, self.total, self.heading = 0, 0, 0
+        self.score, self.length, self.linked = 0.0, 0, 0
 
 
 def _is_apart(tag: str, attributes: str, above: _Node) -> bool:
@@ -72,18 +81,28 @@ def _is_apart(tag: str, attributes: str, above: _Node) -> bool:
     return False
 
 
-def _apart_name(tag: str, attributes: str) -> str:
-    """The names of an element that seems to be no part of an article, or an empty text."""
-    if tag in ("body", "html", "article", "main"):
-        return ""
-    values = [value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")] if attributes else []
-    return " ".join(v for v in values if APART_WORDS.search(v)) or ("form" if tag == "form" else "")
+def _part_words(tag: str, attributes: str, in_article: bool) -> tuple[set[str], bool]:
+    """The listed words in an element's names, and whether a name holds nothing else that tells what it is about.
+
+    Ids inside an article are often made from its headings, so they are never sure.
+    """
+    if tag not in NAMED:
+        return set(), False
+    found, sure = ({"form"}, True) if tag == "form" else (set(), False)
+    for kind, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+        if kind.lower() in ("class", "id", "role"):
+            for name in value.strip("\"'").split():
+                words = {w.lower() for w in _WORD.findall(name) if len(w) > 1}
+                listed = words & (PART_WORDS | READERS_WORDS)
+                found |= listed
+                sure |= bool(listed) and words <= listed | LAYOUT_WORDS and not (in_article and kind.lower() == "id")
+    return found, sure
 
 
 def _without_named_parts(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_Node, str, int]]:
     """The blocks outside elements named as other parts, unless such an element holds most of the page's unlinked text.
 
-    That one is a wrapper around the whole page.  A long advertisement or readers' comments beside a short article are
+    Where the name is not sure, most of the element's text must be links.  An element with most of the page's text is a wrapper around the whole page.  A long advertisement or readers' comments beside a short article are
     none, so it must hold a heading, main or article element too if the page has any.
     """
     whole = heading = 0
@@ -93,16 +112,18 @@ def _without_named_parts(blocks: list[tuple[_Node, str, int]]) -> list[tuple[_No
         rank = 0
         while inner is not None:
             rank = max(rank, HEADINGS.get(inner.tag, 0))
-            if rank == 1 and inner.named and READERS_WORDS.search(inner.named):
+            if rank == 1 and inner.words & READERS_WORDS:
                 rank = 0
             inner.plain += len(text) - linked
+            inner.total += len(text)
             inner.heading = max(inner.heading, rank)
             inner = inner.above
         heading = max(heading, rank)
 
     def outside(node: _Node | None) -> bool:
         while node is not None:
-            if node.named and (2 * node.plain <= whole or not node.heading and (heading or READERS_WORDS.search(node.named))):
+            named = node.words and (node.sure or 2 * node.plain < node.total)
+            if named and (2 * node.plain <= whole or not node.heading and (heading or node.words & READERS_WORDS)):
                 return False
             node = node.above
         return True
@@ -160,7 +181,7 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
                     node = inner.above
                     break
                 inner = None if inner.tag in BLOCKS else inner.above
-            node = _Node(tag, node, node.apart or _is_apart(tag, match[4], node), _apart_name(tag, match[4]))
+            node = _Node(tag, node, node.apart or _is_apart(tag, match[4], node), match[4])
     add(page[at:])
     end_block()
     return _without_named_parts(found)

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from lurescope.llm.html_text import main_text, main_text_column
+from lurescope.llm.html_text import PART_WORDS, READERS_WORDS, main_text, main_text_column
 
 #: A made-up page with everything that is not part of its article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
@@ -33,6 +33,24 @@ def test_wrappers_and_an_open_head_hide_no_article():
         assert main_text(f"<body><div>{story}</div>{beside}") == main_text(f"<body>{beside}<article>{story}</article>") == wanted
 
 
+def test_names_alone_hide_no_text_of_an_article():
+    story = "<h1>Fish</h1>" + "<p>Fresh fish, chips, peas and a long walk by the sea.</p>" * 4
+    links = '<a href="/a">One more story</a> <a href="/b">Another story</a>'
+    for word in sorted(PART_WORDS | READERS_WORDS):
+        for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+            def lines(part, start=start, end=end):
+                return main_text(f"<body>{start}{story}{part}{end}").split("\n")[5:]
+
+            # Ids that site generators make from headings, and class names about something else.
+            assert lines(f'<h2 id="{word}">Title</h2><p class="{word}">Words.</p><p><b id="{word}">Bold</b></p>') == ["Title", "Words.", "Bold"], word
+            for name in (f'id="{word}-algorithms"', f'class="{word}-price"', f'class="with-{word}"'):
+                assert lines(f"<section {name}><h2>Title</h2><p>Words.</p></section>") == ["Title", "Words."], name
+            for name in (f'class="{word}"', f'class="x {word}-box"', f'role="{word}"'):
+                assert lines(f"<div {name}><p>Words.</p></div>") == [], name
+            assert lines(f'<div id="{word}-of-the-day">{links}</div>') == [], word
+        assert main_text(f'<body><article>{story}<section id="{word}"><p>Words.</p></section></article>').endswith("Words."), word
+
+
 def test_short_sections_beside_a_long_one_are_kept():
     long = "<section>" + "<p>%s</p>" % ("Fresh fish, chips, peas and a long walk by the sea. " * 8) * 20 + "</section>"
     short = "<section><p>That was all.</p></section>"
