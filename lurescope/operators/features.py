@@ -70,9 +70,9 @@ def feature_table(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFra
     """
     base = event_features(events, zone_lookup, org_lookup, categories, keywords, text_source)
     if with_history:
-        # the history branch reads only five narrow columns of the base, so Catalyst
-        # prunes everything else from it; the text features are computed once, in the join
-        hist = history_features(base.select("event_id", "employee_key", "sent_at", "outcome"))
+        # the history needs no text or lookup join, so it starts from the events
+        keyed = events.select("event_id", employee_key("employee_id").alias("employee_key"), "sent_at", outcome("event_type").alias("outcome"))
+        hist = history_features(keyed)
         out = base.join(hist, "event_id", "left")
     else:
         out = base.withColumns({**{c: F.lit(0.0) for c in FLAG_COLUMNS}, "past_events": F.lit(0).cast("long")})

@@ -40,7 +40,7 @@ def high_risk_events(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, ro
 
 
 def high_risk_summary(recent_scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Events, high-risk events, their share (2 places) and the mean click probability (4 places)."""
+    """Events, high-risk events, their share (2 places) and the mean click probability (4 places, null without events)."""
     p = click_probability(recent_scored)
     agg = recent_scored.agg(
         F.count(F.lit(1)).alias("events"),
@@ -52,7 +52,7 @@ def high_risk_summary(recent_scored: DataFrame, threshold: float = DEFAULT_THRES
     return agg.select(
         "events", "high_risk_events",
         (rate_hundredths(F.col("high_risk_events"), F.col("events")) / F.lit(100.0)).alias("high_risk_percent"),
-        F.when(F.col("events") > 0, mean).otherwise(F.lit(0.0)).alias("mean_prob_clicked"),
+        mean.alias("mean_prob_clicked"),
     )
 
 

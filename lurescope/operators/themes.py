@@ -2,8 +2,8 @@
 
 Category vectors come from the small ``text_categories`` lookup: it is
 embedded by Spark with the same encoder as the texts, collected
-and inlined as array literals.  Per-event scores are then plain expressions:
-no join, no shuffle, and no hot text key that could skew a stage.
+and inlined as array literals.  Each different text is scored once, and the
+scores are joined with the events.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import embedding as E
 from lurescope.functions.text import norm, norm_join
+from lurescope.session import write_and_read
 from lurescope.sources.lookups import lookup_rows
 
 EMAIL_THEME_SET = "email_theme"
@@ -59,12 +60,13 @@ def with_text_similarities(df: DataFrame, key_cols: tuple[str, ...], text_of, ca
 
     ``text_of(*columns)`` builds the text from the raw ``key_cols``.  Their
     distinct combinations in ``source`` (by default ``df``; the raw deliveries
-    hold all of them and need no deduplication) are scored and joined back
-    null-safely in the same plan, so Spark picks the join by the real size.
+    hold all of them and need no deduplication) are scored, written and joined
+    back null-safely.  Spark then knows their real size, and where it can't broadcast
+    them, it can split a text that many events share.
     """
     keys = [f"_key{i}" for i in range(len(key_cols))]
     combos = (df if source is None else source).select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)]).distinct()
-    scored = with_similarities(combos, text_of(*keys), cats, suffix)
+    scored = write_and_read(with_similarities(combos, text_of(*keys), cats, suffix), "scored-texts")
     same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(key_cols, keys)]
     return df.join(scored, same, "left").drop(*keys)
 

@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import employee_key, norm
+from lurescope.functions.text import employee_key
 from lurescope.operators import filters as FL
 from lurescope.operators import summaries as S
 from lurescope.operators.attributes import with_calendar, with_folded_unknowns
 from lurescope.operators.guidance import GuidanceLibrary, group_actions as _group_actions, training_plan as _training_plan
 from lurescope.operators.masking import mask_by_role as _mask
+from lurescope.operators.response_times import response_times
+from lurescope.operators.spans import monthly_summaries, span_statistics
 from lurescope.operators.themes import themed_counts
 from lurescope.plans.common import events, keyed_events, lookup
-from lurescope.session import write_and_read
+from lurescope.session import work_dir, write_and_read
+from lurescope.sources.store import path_exists
 from lurescope.sources.tables import EVENT_COLUMNS
 
 
@@ -55,12 +58,7 @@ def events_of_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median minutes to a click and to a report in each campaign, to see whether reports arrive in time to warn others."""
-    answered = keyed_events(spark, data_dir).where("event_at is not null and outcome in (1, 2)")
-    minutes = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("event_at")) / F.lit(60e6)
-    click, report = F.when(F.col("outcome") == 1, minutes), F.when(F.col("outcome") == 2, minutes)
-    return answered.groupBy(norm("campaign").alias("campaign_key")).agg(
-        F.count(click).alias("clicks"), F.count(report).alias("reports"),
-        F.median(click).alias("median_click_minutes"), F.median(report).alias("median_report_minutes"))
+    return response_times(keyed_events(spark, data_dir))
 
 
 def summary_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,3 +316,11 @@ def analysis_report_job(spark: SparkSession, data_dir: str, dimension: str = "ci
     )
     return report_as_table(sections)
 
+
+
+def span_statistics_job(spark: SparkSession, data_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Distinct counts for every span of months, from summaries stored by month (in ``summaries_dir``, by default a new folder)."""
+    path = summaries_dir or work_dir(spark, "monthly-summaries")
+    if not path_exists(spark, path):
+        monthly_summaries(events(spark, data_dir)).write.parquet(path)
+    return span_statistics(spark.read.parquet(path))

@@ -10,6 +10,7 @@ from lurescope.operators import themes as TH
 from lurescope.operators import summaries as S
 from lurescope.operators.follow_up import manager_actions, repeat_clickers
 from lurescope.operators.guidance import GuidanceLibrary, courses_for, focus_and_actions, group_actions, training_plan
+from lurescope.operators.hierarchy import leadership_report
 from lurescope.plans.common import PROFILE_INPUT_COLUMNS, keyed_events, lookup, raw_deliveries
 from lurescope.session import write_and_read
 
@@ -65,6 +66,11 @@ def manager_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return manager_actions(keyed_events(spark, data_dir), lookup(spark, data_dir, "reporting_lines"), lib)
 
 
+def leadership_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill risk of every leader's whole organisation, direct and indirect reports together."""
+    return leadership_report(keyed_events(spark, data_dir), lookup(spark, data_dir, "reporting_lines"))
+
+
 def top_risky_employees_job(spark: SparkSession, data_dir: str, limit: int = 10, role: str = "admin") -> DataFrame:
     return P.top_risky_employees(employee_profiles_job(spark, data_dir), limit, role)
 

@@ -45,26 +45,34 @@ def _saved_model_exists(spark: SparkSession, path: str) -> bool:
 def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = None):
     """Fit on events before the holdout boundary, save with the feature list, and reload it.
 
-    The labelled rows are written once as Parquet, as training and evaluation
-    both read them.
+    Returns the model, its features, the training and the held-out rows, and all
+    rows.  They are written once as Parquet, as training, evaluation and scoring all read them.
     """
     feats = feature_list(spark, data_dir)
     aligned = M.align_features(features_job(spark, data_dir), feats, keep=("event_id", "outcome", "sent_at"))
-    labelled = write_and_read(aligned.where(F.col("outcome").isin(*M.CLASSES)), "labelled-features")
-    train, holdout = M.split_by_time(labelled)
+    rows = write_and_read(aligned, "aligned-features")
+    train, holdout = M.split_by_time(rows.where(F.col("outcome").isin(*M.CLASSES)))
     model = M.train_outcome_model(train, feats)
     path = model_dir or work_dir(spark, "outcome-model")
     M.save_model(model, path, feats)
     loaded, loaded_feats = M.load_model(spark, path)
-    return loaded, loaded_feats, train, holdout, path
+    return loaded, loaded_feats, train, holdout, rows
 
 
 def model_for_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None):
     """The saved model in ``model_dir`` when there is one, else a newly fitted and saved model."""
     if model_dir and _saved_model_exists(spark, model_dir):
         return M.load_model(spark, model_dir)
-    model, feats, *_ = fit_and_save(spark, data_dir, model_dir)
-    return model, feats
+    return fit_and_save(spark, data_dir, model_dir)[:2]
+
+
+def model_and_events(spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    """The model for scoring, and all events with its features: those of the training where it was fitted just now."""
+    if model_dir and _saved_model_exists(spark, model_dir):
+        model, feats = M.load_model(spark, model_dir)
+        return model, M.align_features(features_job(spark, data_dir), feats)
+    model, _, _, _, rows = fit_and_save(spark, data_dir, model_dir)
+    return model, rows
 
 
 def train_outcome_model_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -79,8 +87,7 @@ def threshold_report_job(spark: SparkSession, data_dir: str, model_dir: str | No
 
 
 def score_events_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    model, feats = model_for_scoring(spark, data_dir, model_dir)
-    return M.score(model, M.align_features(features_job(spark, data_dir), feats))
+    return M.score(*model_and_events(spark, data_dir, model_dir))
 
 
 def model_high_risk_events_job(spark: SparkSession, data_dir: str, threshold: float = 0.25, role: str = "viewer",
@@ -99,15 +106,13 @@ def model_high_risk_summary_job(spark: SparkSession, data_dir: str, threshold: f
 def score_employees_job(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         employee_id: str | None = None) -> DataFrame:
     """Each employee's newest event, scored; or one employee when an id is given."""
-    model, feats = model_for_scoring(spark, data_dir, model_dir)
+    model, rows = model_and_events(spark, data_dir, model_dir)
     ev = events(spark, data_dir).withColumn("employee_key", employee_key("employee_id"))
     latest = latest_per_key(ev, "employee_key", ["event_id"])
     if employee_id is not None:
         latest = latest.where(F.col("employee_key") == F.lit(" ".join(employee_id.split()).lower()))
-    scored = M.score(model, M.align_features(features_job(spark, data_dir), feats))
-    return latest.join(scored, "event_id", "inner").select(
-        "employee_key", "event_id", "predicted_class", "predicted_label", *M.PROBABILITY_COLUMNS
-    )
+    newest = rows.join(latest, "event_id")
+    return M.score(model, newest, keep=("employee_key", "event_id"))
 
 
 def score_scenarios_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
