@@ -1,10 +1,13 @@
-"""Passages that repeat across documents, found by windows at places that the text itself chooses.
+"""Substring deduplication with content-defined chunks.
 
-A gear hash rolls over each text's bytes, and a window of the least passage's
-length starts wherever the hash is the smallest of any ``SPREAD`` neighbouring
-places.  The same passage therefore has the same windows wherever it stands,
-and no stretch of text is without them.  Windows are compared by digest, and
-neighbouring repeated windows are joined to passages.
+A gear hash rolls over each text's bytes, and a chunk starts wherever the hash is
+the smallest of any ``SPREAD`` neighbouring places.  The text itself so chooses its
+chunks, and a passage has the same ones wherever it stands, whatever was inserted
+before it.  Chunks are compared by digest.  The first occurrence of a chunk, by
+document id and place, is the original and every other one a copy.
+
+Copies can be cut without losing text, as no original is ever cut, also where
+passages overlap: of AB, ABC and BC the texts AB, C and nothing remain.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurescope.llm.near_duplicates import row_id, text_key
-from lurescope.llm.tables import corpus_table
+from lurescope.llm.tables import corpus_table, free_name
 from lurescope.llm.words import SLICE, hash_spans, mix
 from lurescope.session import write_and_read
 
-#: Of so many neighbouring places at least one starts a window; a power of two.
+#: Of so many neighbouring places at least one starts a chunk; a power of two.
 SPREAD = 64
 #: The hash forgets all but so many last bytes.
 GEAR_BYTES = 16
@@ -40,92 +43,126 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return total
 
 
-def window_starts(data: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Where windows of ``size`` bytes start in consecutive texts; ``ends`` are the texts' bounds."""
+def chunk_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where chunks start in consecutive texts with bounds ``ends``; every text that isn't empty starts one."""
     nowhere, pad = np.uint16(0xFFFF), SPREAD - 1
-    order = np.full(len(data) + 2 * pad, nowhere)
-    hashed = np.minimum(gear_hash(data)[GEAR_BYTES - 1:], nowhere - np.uint16(1))
-    order[pad: pad + len(hashed)] = hashed
-    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
-        order[pad + max(start, end - size + 1): pad + end] = nowhere
+    sizes = np.diff(ends)
+    place = np.arange(len(data)) + np.repeat(np.arange(1, len(sizes) + 1) * pad, sizes)
+    hashed = np.full(len(data), nowhere)
+    found = gear_hash(data)[GEAR_BYTES - 1:] if len(data) >= GEAR_BYTES else hashed[:0]
+    hashed[: len(found)] = np.minimum(found, nowhere - np.uint16(1))
+    hashed[np.repeat(ends[1:], sizes) - np.arange(len(data)) < GEAR_BYTES] = nowhere
+    # Texts stand apart, so that the chunks of one don't depend on its neighbours.
+    best = np.full(len(data) + pad * (len(sizes) + 1), nowhere)
+    best[place] = hashed
     # The least of each SPREAD places in a row, then the greatest of those that hold a place.
-    best = order
     for reduce in (np.minimum, np.maximum):
         step = 1
         while step < SPREAD:
             best = reduce(best[:-step], best[step:])
             step *= 2
-    own = order[pad: pad + len(data)]
-    return np.flatnonzero((own <= best) & (own != nowhere))
+    # One repeated character has the same hash everywhere, and starts a chunk only once.
+    starts = (hashed <= best[place - pad]) & (hashed != nowhere) & (hashed != np.append(nowhere, hashed)[:-1])
+    starts[ends[:-1][sizes > 0]] = True
+    return np.flatnonzero(starts)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
+        data, row = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+        while row < len(texts):
+            stop = min(len(texts), max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1))
+            here, own = data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row]
+            at = chunk_starts(here, own) if len(here) else np.zeros(0, np.int64)
+            size = np.diff(np.append(at, len(here)))
+            bounds = np.searchsorted(at, own)
+            # Digests reach into the next chunk, so that a few equal letters beside a passage don't count as part of it.
+            reach = np.minimum(size + GEAR_BYTES, np.repeat(own[1:], np.diff(bounds)) - at)
+            values = {"digest": hash_spans(here.tobytes(), at, reach).view(np.int64), "at": (at - np.repeat(own[:-1], np.diff(bounds))).astype(np.int32),
+                      "size": size.astype(np.int32)}
+            found = pa.StructArray.from_arrays([pa.array(v) for v in values.values()], list(values))
+            part = batch.slice(row, stop - row)
+            yield pa.RecordBatch.from_pydict({
+                "id": part["id"], "text_key": part["text_key"], "chunks": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), found)})
+            row = stop
+
+
+def _stretches(least: int, copies_only: bool):
+    """Join neighbouring repeated chunks, and keep what has ``least`` bytes."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i in range(batch.num_rows):
+                marks = batch["marks"][i].values
+                at, size, first, copy = (marks.field(c).to_numpy(zero_copy_only=False) for c in ("at", "size", "first_id", "copy"))
+                if copies_only:
+                    at, size, first = at[copy], size[copy], first[copy]
+                head = np.flatnonzero(np.append(-1, at + size)[:-1] != at)
+                tail = np.append(head[1:], len(at)) - 1
+                rows += [(batch["id"][i].as_py(), batch["text_key"][i].as_py(), int(at[a]), int(at[b] + size[b]), int(first[a]))
+                         for a, b in zip(head, tail) if at[b] + size[b] - at[a] >= least]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_key", "start", "end", "first_id"])
 
+    return join
 
-def _windows(size: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pc.fill_null(batch["text"], "").cast(pa.large_string())
-            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
-            data, row = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
-            while row < len(texts):
-                stop = min(len(texts), max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE, "right")) - 1))
-                here, own = data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row]
-                at = window_starts(here, own, size) if len(here) >= size else np.zeros(0, np.int64)
-                keys = hash_spans(here.tobytes(), at, np.full(len(at), size))
-                # Where one word or line repeats, equal windows follow each other closely: the first, the last and some between will do.
-                new, stretch = np.diff(keys, prepend=~keys[:1]) != 0, at // min(size, SPREAD // 2)
-                kept = new | np.append(new[1:], True)[: len(at)] | (np.diff(stretch, prepend=-1) > 0)
-                at, keys = at[kept], keys[kept]
-                bounds = np.searchsorted(at, own)
-                places = at - np.repeat(own[:-1], np.diff(bounds))
-                pairs = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(places.astype(np.int32))], ["digest", "at"])
-                part = batch.slice(row, stop - row)
-                yield pa.RecordBatch.from_pydict({
-                    "id": part["id"], "text_key": part["text_key"],
-                    "windows": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pairs)})
-                row = stop
-
-    return cut
-
-
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 120) -> DataFrame:
-    """``(id, text_key, start, end, first_id)``: passages that another row has too, in bytes of the UTF-8 text.
-
-    Passages have at least ``min_bytes``.  All that are ``SPREAD`` bytes longer are
-    found, whatever stands around them, so with the default every shared
-    passage of 184 bytes, about 30 words, is found and common short lines are
-    not.  On each side a passage may miss fewer than ``SPREAD`` bytes of what is really
-    shared.  ``first_id`` is the smallest id of a document with the passage's first window.
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 80, copies_only: bool = False) -> DataFrame:
+    """``(id, text_key, start, end, first_id)``: passages that other rows have too, in bytes of the UTF-8 text.
+
+    A passage is a stretch of repeated chunks with at least ``min_bytes``.  Chunks
+    that a passage shares with its surroundings don't count, so on each side it may
+    miss up to about ``SPREAD + 2 * GEAR_BYTES`` bytes of what is really repeated; whole
+    copies are found whole.  ``first_id`` names the document with the original of the
+    passage's first chunk.  With ``copies_only`` originals are left out.
 
     A passage repeated only within one text doesn't count.  Null and empty
     texts have no passages.  Rows with the same id and text are one document.
     """
     keyed = docs.select(row_id(id_col, text_col).alias("id"), text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    windows = write_and_read(keyed.mapInArrow(
-        _windows(min_bytes), "id long, text_key long, windows array<struct<digest:long,at:int>>"), "windows")
+    chunks = write_and_read(keyed.mapInArrow(_chunks, "id long, text_key long, chunks array<struct<digest:long,at:int,size:int>>"), "chunks")
+    rows = chunks.select("id", "text_key", F.explode("chunks").alias("chunk")).select("id", "text_key", "chunk.*")
     owner = F.xxhash64("id", "text_key")
-    rows = windows.select("id", "text_key", F.posexplode("windows").alias("place", "window")).select(
-        "id", "text_key", "place", "window.digest", "window.at")
-    shared = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.min(owner).alias("low"), F.max(owner).alias("high")) \
-        .where("low != high").select("digest", "first_id")
-    found = rows.join(shared, "digest")
-    marks = found.groupBy("id", "text_key").agg(F.sort_array(F.collect_set(F.struct("place", "at", "first_id"))).alias("marks"))
-    return marks.mapInArrow(_join_windows(min_bytes), "id long, text_key long, start long, end long, first_id long")
+    shared = rows.groupBy("digest").agg(F.min(F.struct("id", "text_key", "at")).alias("first"), F.min(owner).alias("low"), F.max(owner).alias("high"))
+    # Written first, so that Spark can split a chunk that very many documents have.
+    shared = write_and_read(shared.where("low != high").select("digest", "first"), "repeated-chunks")
+    found = rows.join(shared, "digest").select("id", "text_key", F.struct(
+        "at", "size", F.col("first.id").alias("first_id"), (F.col("first") != F.struct("id", "text_key", "at")).alias("copy")).alias("mark"))
+    marks = found.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+    return marks.mapInArrow(_stretches(min_bytes, copies_only), "id long, text_key long, start long, end long, first_id long")
+
+
+def _without_spans(text: str, spans: list[dict]) -> str:
+    data, kept, at = text.encode(), [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        start, end = span["start"], span["end"]
+        # Only whole characters are cut.
+        while start < end and data[start] & 0xC0 == 0x80:
+            start += 1
+        while end > start and end < len(data) and data[end] & 0xC0 == 0x80:
+            end -= 1
+        kept.append(data[at:start])
+        at = end
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 80) -> DataFrame:
+    """``docs`` with all rows and columns, but without copies of at least ``min_bytes`` in their texts.
+
+    Every repeated passage stays in the document where it occurs first.  A text that was only copies is left empty.
+    """
+    copies = repeated_passages(docs, id_col, text_col, min_bytes, copies_only=True)
+    names = [free_name(docs, n) for n in ("cut_id", "cut_key", "cut_spans")]
+    spans = copies.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).toDF(*names)
 
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array([t if not s else _without_spans(t, s) for t, s in zip(texts.to_pylist(), lists.to_pylist())], pa.string())
 
-def _join_windows(size: int):
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for i in range(batch.num_rows):
-                marks = batch["marks"][i].values
-                place, at, first = (marks.field(c).to_numpy() for c in ("place", "at", "first_id"))
-                head = np.flatnonzero(np.diff(place, prepend=-2) > 1)
-                tail = np.append(head[1:], len(place)) - 1
-                for a, b in zip(head, tail):
-                    rows.append((batch["id"][i].as_py(), batch["text_key"][i].as_py(), int(at[a]), int(at[b]) + size, int(first[a])))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_key", "start", "end", "first_id"])
-
-    return join
+    keyed = docs.withColumns({names[0]: row_id(id_col, text_col), names[1]: text_key(text_col)}).join(spans, names[:2], "left")
+    return keyed.withColumn(text_col, cut(text_col, names[2])).select(*docs.columns)
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
