@@ -43,15 +43,18 @@ aggregate(
 """
 
 
-def tempered_parts(docs: DataFrame, source_col: str = "source", exponent: float = 0.5, total: int = 100) -> DataFrame:
-    """``(source, parts)``: shares in proportion to document counts raised to ``exponent``, about ``total`` parts in all.
+def tempered_parts(docs: DataFrame, source_col: str = "source", exponent: float = 0.5, least: int = 100) -> DataFrame:
+    """``(source, parts)``: shares in proportion to document counts raised to ``exponent``.
 
-    An exponent under 1 gives small sources more than their natural share.
+    An exponent under 1 gives small sources more than their natural share.  There
+    are ``least`` parts in all, or more, so that the smallest source's share is at
+    least one; beyond 16 parts a source on average, very small sources get one part instead of less.
     """
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("size"))
-    whole = sizes.agg(F.sum("size").alias("whole"))
+    whole = sizes.agg(F.sum("size").alias("whole"), F.min("size").alias("smallest"), F.count("*").alias("sources"))
+    total = F.greatest(F.lit(least), F.least(F.ceil(F.col("whole") / F.col("smallest")), 16 * F.col("sources")))
     return sizes.crossJoin(F.broadcast(whole)).select(
-        "source", F.greatest(F.lit(1), F.round(F.lit(total) * F.col("size") / F.col("whole"))).cast("int").alias("parts"))
+        "source", F.greatest(F.lit(1), F.round(total * F.col("size") / F.col("whole"))).cast("int").alias("parts"))
 
 
 def mix_sources(docs: DataFrame, parts: DataFrame, id_col: str = "doc_id", source_col: str = "source",

@@ -49,4 +49,14 @@ def test_written_order_and_empty_table(spark, tmp_path):
     assert in_mixed_order(docs, parts).columns == docs.columns
     assert in_mixed_order(docs, parts).count() == docs.count()
     assert mix_sources(docs.limit(0), parts).count() == 0
-    assert {r.source: r.parts for r in tempered_parts(docs, total=10).collect()}["a"] == 5
+    # In proportion to the roots of 2002, 333, 260, 41 and 7 rows.
+    assert dict(tempered_parts(docs, least=10).collect()) == {"a": 17, "b": 7, "c": 6, None: 2, "": 1}
+
+
+def test_shares_of_thousands_of_sources(spark):
+    """One source holds a third of the rows beside 2,000 small ones."""
+    docs = spark.range(9_000).selectExpr("id doc_id", "if(id < 3000, 'large', concat('s', id % 2000)) source")
+    parts = dict(tempered_parts(docs).collect())
+    whole, sizes = sum(parts.values()), {s: (3000 if s == "large" else 3) ** 0.5 for s in parts}
+    assert len(parts) == 2001
+    assert all(abs(p / whole - sizes[s] / sum(sizes.values())) < 0.5 / whole + 1e-9 for s, p in parts.items())
