@@ -23,6 +23,8 @@ from lurescope.session import write_and_read
 #: Each compares six words over a span of seven to ten.  Wherever one word of eight, two of ten or three of fifteen are
 #: replaced, one of them still matches, and any longer text with at most one replaced word in five holds such a part.
 MASKS = ("1101111", "111010011", "10111011", "1100001111", "11110101")
+#: Items with fewer words are found as exact copies only.  Such a copy is one seed of all its words.
+SHORT = 8
 #: Words kept on either side of a hit for the comparison.
 REACH = 32
 #: Bits of the filter that drops document seeds which no test item has; two megabytes at any number of items.
@@ -31,11 +33,18 @@ FILTER_BITS = 1 << 24
 MISMATCH = -4
 
 
-def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask the positions where it fits into a text, and its hashes there."""
+def _seeds(words: Words, short_sizes: list[int], whole: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask the positions where it fits into a text, and its hashes there.
+
+    There is a mask for each of ``short_sizes`` too; with ``whole`` it only fits a text of that size, which no other mask does.
+    """
+    sizes = np.repeat(np.diff(words.bounds), np.diff(words.bounds))
     ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
-    for number, mask in enumerate(MASKS, 1):
-        at = np.flatnonzero(np.arange(len(ends)) + len(mask) <= ends)
+    for number, mask in [*enumerate(MASKS, 1), *((100 + n, "1" * n) for n in short_sizes)]:
+        fits = np.arange(len(ends)) + len(mask) <= ends
+        if whole:
+            fits &= (sizes == len(mask)) if number > 100 else (sizes >= SHORT)
+        at = np.flatnonzero(fits)
         keys = np.full(len(at), number, np.uint64)
         for k, used in enumerate(mask):
             if used == "1":
@@ -47,7 +56,7 @@ def _index_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hashed_words(batch["text"]):
             owner = np.repeat(np.arange(len(words)), np.diff(words.bounds))
-            found = list(_seeds(words))
+            found = list(_seeds(words, list(range(1, SHORT)), whole=True))
             at = np.concatenate([x for x, _ in found])
             seeds = np.concatenate([x for _, x in found]).view(np.int64)
             order = np.argsort(at, kind="stable")
@@ -61,13 +70,13 @@ def _index_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "seeds": pa.ListArray.from_arrays(starts, pairs)})
 
 
-def _region_finder(bits: np.ndarray):
+def _region_finder(bits: np.ndarray, short_sizes: list[int]):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[str, list] = {"id": [], "text_key": [], "first_word": [], "doc_words": [], "seeds": []}
             for words in hashed_words(batch["text"]):
                 found = []
-                for at, seeds in _seeds(words):
+                for at, seeds in _seeds(words, short_sizes):
                     slot = seeds >> np.uint64(40)
                     hit = (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                     found.append((at[hit], seeds[hit].view(np.int64)))
@@ -125,16 +134,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", min_words: int = 13) -> DataFrame:
-    """``(id, text_key, item_id, first_word, last_word, equal_words, item_share)``, a row per leaked item and document.
+    """``(id, text_key, item_id, first_word, last_word, equal_words, item_share, short_item)``, a row per leaked item and document.
 
     An overlap counts when at least ``min_words`` of its words are equal, or
     four fifths of a shorter item's words, with at most one replaced word in
     five.  Case and punctuation are ignored.  Of several overlaps of a
     document with an item the longest is returned.
 
-    Null and empty texts overlap with nothing, nor do items of fewer than
-    eight words, which any text may hold by chance.  Rows without an id are
-    named by their text's hash.  Repeated rows give one row.
+    Items of fewer than eight words count only where all their words are equal.
+    They are marked as short, as any text may hold them by chance.  Null and
+    empty texts overlap with nothing.  Rows without an id are named by their
+    text's hash.  Repeated rows give one row.
     """
     items = benchmark.select(row_id(item_id_col, item_text_col).alias("id"), F.col(item_text_col).alias("text"))
     items = write_and_read(items.distinct().mapInArrow(
@@ -147,9 +157,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     known = filled.toPandas()
     bits[known["word"].to_numpy(np.int64)] = known["bits"].to_numpy(np.int64)
 
+    short_sizes = sorted(r[0] for r in items.select(F.size("item_words")).where(F.size("item_words").between(1, SHORT - 1)).distinct().collect())
     regions = write_and_read(docs.select(
         row_id(id_col, text_col).alias("id"), text_key(text_col).alias("text_key"), F.col(text_col).alias("text")).mapInArrow(
-            _region_finder(bits.view(np.uint64)),
+            _region_finder(bits.view(np.uint64), short_sizes),
             "id long, text_key long, first_word long, doc_words array<long>, seeds array<struct<seed:long,doc_at:long>>"), "regions")
     region = ["id", "text_key", "first_word"]
     hits = regions.select(*region, F.explode("seeds").alias("s")).select(*region, "s.seed", "s.doc_at").join(seeds, "seed")
@@ -157,18 +168,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     aligned = hits.join(regions.drop("seeds").dropDuplicates(region), region).join(items.drop("seeds"), "item_key")
     found = aligned.select(*region, "item", "shift", "doc_words", "item_words").mapInArrow(
         _compare, "id long, text_key long, first_word long, item long, start long, end long, equal long, item_size long")
-    enough = F.least(F.lit(min_words), F.ceil(F.col("item_size") * 0.8))
+    short = F.col("item_size") < SHORT
+    enough = F.when(short, F.col("item_size")).otherwise(F.least(F.lit(min_words), F.ceil(F.col("item_size") * 0.8)))
     best = found.where(F.col("equal") >= enough).groupBy("id", "text_key", "item").agg(F.max(F.struct(
         "equal", (F.col("first_word") + F.col("start")).alias("first"), (F.col("first_word") + F.col("end") - 1).alias("last"),
         "item_size")).alias("best"))
     return best.select("id", "text_key", F.col("item").alias("item_id"), F.col("best.first").alias("first_word"),
                        F.col("best.last").alias("last_word"), F.col("best.equal").alias("equal_words"),
-                       F.round(F.col("best.equal") / F.col("best.item_size"), 4).alias("item_share"))
+                       F.round(F.col("best.equal") / F.col("best.item_size"), 4).alias("item_share"), (F.col("best.item_size") < SHORT).alias("short_item"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of a test item, with all their columns."""
-    leaked = benchmark_overlaps(docs, benchmark, id_col, text_col, **options).select("id", "text_key").distinct()
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", short_items: bool = False,
+                      **options) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of a test item, with all their columns.
+
+    Copies of short items count only with ``short_items``.
+    """
+    found = benchmark_overlaps(docs, benchmark, id_col, text_col, **options)
+    leaked = found.where(~F.col("short_item") | F.lit(short_items)).select("id", "text_key").distinct()
     names = [free_name(docs, "leaked_id"), free_name(docs, "leaked_key")]
     keyed = docs.withColumns({names[0]: row_id(id_col, text_col), names[1]: text_key(text_col)})
     return keyed.join(leaked.toDF(*names), names, "left_anti").drop(*names)

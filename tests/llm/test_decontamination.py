@@ -30,12 +30,14 @@ def test_finds_whole_cut_and_edited_passages(documents, benchmark):
     docs = documents([*((k, " ".join(v).upper() + "!") for k, v in rows.items()), (4, " ".join(items[1])), (10, None), (11, ""), (None, " ".join(items[0]))])
     found = benchmark_overlaps(docs, table).where("id between 0 and 100")
     got = {(r.id, r.item_id): (r.first_word, r.last_word, r.equal_words) for r in found.collect()}
-    assert set(got) == {(1, 0), (2, 0), (3, 3), (4, 1), (5, 2), (9, 0)}
+    assert set(got) == {(1, 0), (2, 0), (3, 3), (4, 1), (5, 2), (8, 4), (9, 0)}
+    assert {(r.id, r.item_id) for r in found.collect() if r.short_item} == {(8, 4)}
     assert got[1, 0] == (300, 339, 40)
     assert got[2, 0] == (50, 89, 34)
     kept = without_benchmark(docs, table)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [6, 7, 8, 10, 11]
+    assert sorted(r.doc_id for r in without_benchmark(docs, table, short_items=True).collect()) == [6, 7, 10, 11]
 
 
 def test_finds_short_items_wherever_words_are_replaced(spark, documents):
@@ -49,6 +51,14 @@ def test_finds_short_items_wherever_words_are_replaced(spark, documents):
     assert found == {(i, size): size - len(places) for i, (size, places) in enumerate(copies)}
 
 
+def test_items_of_one_to_seven_words_are_found_as_exact_copies(spark, documents):
+    items = {n: ["short%dx%d" % (n, k) for k in range(n)] for n in range(1, 8)}
+    docs = [(n, text(4) + words + text(4)) for n, words in items.items()] + [(10 + n, text(4) + words[:-1] + ["other"]) for n, words in items.items()]
+    table = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = benchmark_overlaps(documents([(i, " ".join(words)) for i, words in docs]), table).collect()
+    assert {(r.id, r.item_id, r.first_word, r.equal_words, r.short_item) for r in found} == {(n, n, 4, n, True) for n in items}
+
+
 def test_empty_tables(documents, benchmark):
     _, table = benchmark
     assert benchmark_overlaps(documents([]), table).count() == 0
