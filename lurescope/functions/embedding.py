@@ -49,25 +49,31 @@ def squared_norm(buckets: Column) -> Column:
     return F.aggregate(F.array_sort(buckets), init, step, lambda s: s["acc"])
 
 
-def dense_counts(buckets: Column, dims: int = DIMENSIONS) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                       lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
-
-
 def with_embedding(df: DataFrame, text: Column | str, out: str = "embedding", dims: int = DIMENSIONS) -> DataFrame:
     """Add a unit-length dense embedding column (zeros when there is no token).
 
-    The bucket array and its length are computed once per row in projections
-    of their own, so nothing inside the per-bucket lambdas re-tokenises the
-    text or recomputes the length.
+    The sorted buckets are walked once: each run of equal buckets gives one
+    entry, behind the zeros of the buckets that it skips.
     """
-    staged = df.withColumn("_emb_buckets", token_buckets(text, dims)).withColumn(
-        "_emb_len", F.sqrt(squared_norm(F.col("_emb_buckets")).cast("double"))
-    )
-    counts = dense_counts(F.col("_emb_buckets"), dims)
-    length = F.col("_emb_len")
-    vec = F.when(length > 0, F.transform(counts, lambda x: x / length)).otherwise(F.array_repeat(F.lit(0.0), dims))
-    return staged.withColumn(out, vec).drop("_emb_buckets", "_emb_len")
+    n = F.size("_emb_buckets")
+    staged = df.withColumn("_emb_buckets", F.array_sort(token_buckets(text, dims)))
+
+    def bucket(i: Column) -> Column:
+        return F.get("_emb_buckets", i)
+
+    staged = staged.withColumns({
+        "_emb_len": F.sqrt(squared_norm(F.col("_emb_buckets")).cast("double")),
+        "_emb_runs": F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (bucket(i) != bucket(i - 1)))),
+    })
+
+    def entry(start: Column, k: Column) -> Column:
+        before = F.when(k > 0, bucket(start - 1)).otherwise(-1)
+        count = F.coalesce(F.get("_emb_runs", k + 1), n) - start
+        return F.concat(F.array_repeat(F.lit(0.0), bucket(start) - before - 1), F.array(count / F.col("_emb_len")))
+
+    tail = F.array_repeat(F.lit(0.0), F.lit(dims - 1) - bucket(n - 1))
+    vec = F.when(n > 0, F.concat(F.flatten(F.transform("_emb_runs", entry)), tail)).otherwise(F.array_repeat(F.lit(0.0), dims))
+    return staged.withColumn(out, vec).drop("_emb_buckets", "_emb_len", "_emb_runs")
 
 
 def sparse_entries(vector) -> list[tuple[int, float]]:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lurescope.functions import features as FX
 from lurescope.functions.text import employee_key, outcome
 from lurescope.operators.attributes import with_city_zones, with_org_groups
+from lurescope.operators.encoders import LEXICAL, Encoder
 from lurescope.operators.history import FLAG_COLUMNS, history_features
 from lurescope.operators.themes import (
     BUSINESS_FUNCTION_SET, BUSINESS_TEXT_COLUMNS, EMAIL_TEXT_COLUMNS, EMAIL_THEME_SET, business_text,
-    load_categories, with_text_similarities,
+    category_names, load_categories, with_text_similarities,
     with_theme_from_scores,
 )
 from lurescope.functions.text import norm_join
@@ -20,18 +21,18 @@ TIME_COLUMNS = ("sent_hour", "sent_day", "sent_month", "sent_weekday", "is_weeke
 
 
 def theme_names(categories: DataFrame) -> list[str]:
-    return [c.name for c in load_categories(categories, EMAIL_THEME_SET)]
+    return category_names(categories, EMAIL_THEME_SET)
 
 
 def function_names(categories: DataFrame) -> list[str]:
-    return [c.name for c in load_categories(categories, BUSINESS_FUNCTION_SET)]
+    return category_names(categories, BUSINESS_FUNCTION_SET)
 
 
 def event_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFrame, categories: DataFrame,
-                   keywords: DataFrame, text_source: DataFrame | None = None) -> DataFrame:
+                   keywords: DataFrame, text_source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
     """Every per-event feature except history: narrow expressions plus two broadcast lookups."""
-    themes = load_categories(categories, EMAIL_THEME_SET)
-    functions = load_categories(categories, BUSINESS_FUNCTION_SET)
+    themes = load_categories(categories, EMAIL_THEME_SET, encoder)
+    functions = load_categories(categories, BUSINESS_FUNCTION_SET, encoder)
     df = events.withColumns(
         {
             "employee_key": employee_key("employee_id"),
@@ -45,8 +46,8 @@ def event_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFr
     )
     df = with_org_groups(df, org_lookup)
     df = with_city_zones(df, zone_lookup)
-    df = with_text_similarities(df, EMAIL_TEXT_COLUMNS, norm_join, themes, text_source)
-    df = with_text_similarities(df, BUSINESS_TEXT_COLUMNS, business_text, functions, text_source)
+    df = with_text_similarities(df, EMAIL_TEXT_COLUMNS, norm_join, themes, text_source, encoder=encoder)
+    df = with_text_similarities(df, BUSINESS_TEXT_COLUMNS, business_text, functions, text_source, encoder=encoder)
     return with_theme_from_scores(df, themes, keywords)
 
 
@@ -62,13 +63,13 @@ def feature_columns(categories: DataFrame) -> list[str]:
 
 def feature_table(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFrame, categories: DataFrame,
                   keywords: DataFrame, with_history: bool = True, extra_columns: tuple[str, ...] = (),
-                  text_source: DataFrame | None = None) -> DataFrame:
+                  text_source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
     """One row per event with all features; history from the skew-safe scan, joined on event_id.
 
     ``text_source`` may be a table holding a superset of the events' texts
     (the raw deliveries), from which distinct texts are scored once.
     """
-    base = event_features(events, zone_lookup, org_lookup, categories, keywords, text_source)
+    base = event_features(events, zone_lookup, org_lookup, categories, keywords, text_source, encoder)
     if with_history:
         # the history needs no text or lookup join, so it starts from the events
         keyed = events.select("event_id", employee_key("employee_id").alias("employee_key"), "sent_at", outcome("event_type").alias("outcome"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurescope.functions import embedding as E
+from lurescope.functions.phrases import first_phrase
 from lurescope.functions.text import norm
 from lurescope.sources.lookups import lookup_rows
 
@@ -84,19 +85,12 @@ def tag_by_rules(questions: DataFrame, rules: DataFrame, text_col: str = "text")
 
 def rule_columns(text: Column, rules: DataFrame) -> dict[str, Column]:
     """Reads the staged ``_q_norm`` column (see ``stage_text``)."""
-    rows = sorted(lookup_rows(rules.select("priority", "label", "phrase")),
-                  key=lambda r: (r["priority"], r["label"]))
     q = F.col("_q_norm")
-    hit = F.lit(None).cast("struct<label:string,priority:int>")
-    for r in reversed(rows):
-        hit = F.when(q.contains(F.lit(r["phrase"])),
-                     F.struct(F.lit(r["label"]).alias("label"), F.lit(r["priority"]).cast("int").alias("priority"))
-                     ).otherwise(hit)
-    hit = F.when(text.isNull() | (q == ""), F.lit(None).cast("struct<label:string,priority:int>")).otherwise(hit)
+    hit = first_phrase(F.when(text.isNotNull() & (q != ""), q), map(tuple, lookup_rows(rules.select("priority", "label", "phrase"))))
     return {
         "rule_label": hit["label"],
-        "rule_priority": hit["priority"],
-        "rule_score": F.when(hit.isNotNull(), F.lit(1.0)),
+        "rule_priority": hit["position"],
+        "rule_score": F.when(hit["label"].isNotNull(), F.lit(1.0)),
     }
 
 

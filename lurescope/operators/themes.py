@@ -3,7 +3,8 @@
 Category vectors come from the small ``text_categories`` lookup: it is
 embedded by Spark with the same encoder as the texts, collected
 and inlined as array literals.  Each different text is scored once, and the
-scores are joined with the events.
+scores are joined with the events.  Every function that compares texts takes
+the encoder to do it with.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurescope.functions import embedding as E
+from lurescope.functions.phrases import first_phrase
 from lurescope.functions.text import norm, norm_join
+from lurescope.operators.encoders import LEXICAL, Encoder
 from lurescope.session import write_and_read
 from lurescope.sources.lookups import lookup_rows
 
@@ -31,31 +33,33 @@ class Category:
     vector: tuple[float, ...]
 
 
-def load_categories(categories: DataFrame, category_set: str | None = None) -> list[Category]:
+def category_names(categories: DataFrame, category_set: str) -> list[str]:
+    """The names of a set's categories, ordered by position."""
+    rows = lookup_rows(categories.where(F.col("category_set") == category_set).select("position", "category"))
+    return [name for _, name in sorted(rows)]
+
+
+def load_categories(categories: DataFrame, category_set: str | None = None, encoder: Encoder = LEXICAL) -> list[Category]:
     """The categories with their descriptions' vectors, ordered by set and position."""
     df = categories
     if category_set is not None:
         df = df.where(F.col("category_set") == category_set)
     rows = lookup_rows(
-        E.with_embedding(df, norm("description"), "vec").select("category", "category_set", "position", "vec")
+        encoder.with_vectors(df, norm("description"), "vec").select("category", "category_set", "position", "vec")
     )
     rows = sorted(rows, key=lambda r: (r["category_set"], r["position"], r["category"]))
     return [Category(r["category"], r["category_set"], r["position"], tuple(r["vec"])) for r in rows]
 
 
-def with_similarities(df: DataFrame, text: Column, cats: list[Category], suffix: str = "_similarity") -> DataFrame:
-    """One ``<category><suffix>`` column per category: dot product with the text's embedding.
-
-    The token buckets and their squared norm are computed once per row, in a
-    projection of their own, and shared by every category.
-    """
-    staged = df.withColumn("_buckets", E.token_buckets(text)).withColumn("_sq", E.squared_norm(F.col("_buckets")))
-    cols = {f"{c.name}{suffix}": E.dot_with_vector(F.col("_buckets"), c.vector, F.col("_sq")) for c in cats}
-    return staged.withColumns(cols).drop("_buckets", "_sq")
+def with_similarities(df: DataFrame, text: Column, cats: list[Category], suffix: str = "_similarity",
+                      encoder: Encoder = LEXICAL) -> DataFrame:
+    """One ``<category><suffix>`` column per category: dot product with the text's embedding."""
+    return encoder.with_dots(df, text, {f"{c.name}{suffix}": c.vector for c in cats})
 
 
 def with_text_similarities(df: DataFrame, key_cols: tuple[str, ...], text_of, cats: list[Category],
-                           source: DataFrame | None = None, suffix: str = "_similarity") -> DataFrame:
+                           source: DataFrame | None = None, suffix: str = "_similarity",
+                           encoder: Encoder = LEXICAL) -> DataFrame:
     """Similarity columns, with each distinct text scored once.
 
     ``text_of(*columns)`` builds the text from the raw ``key_cols``.  Their
@@ -66,7 +70,7 @@ def with_text_similarities(df: DataFrame, key_cols: tuple[str, ...], text_of, ca
     """
     keys = [f"_key{i}" for i in range(len(key_cols))]
     combos = (df if source is None else source).select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)]).distinct()
-    scored = write_and_read(with_similarities(combos, text_of(*keys), cats, suffix), "scored-texts")
+    scored = write_and_read(with_similarities(combos, text_of(*keys), cats, suffix, encoder), "scored-texts")
     same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(key_cols, keys)]
     return df.join(scored, same, "left").drop(*keys)
 
@@ -79,30 +83,26 @@ def business_text(*cols: str) -> Column:
     return norm_join(*(cols or BUSINESS_TEXT_COLUMNS))
 
 
-def with_email_theme_scores(events: DataFrame, categories: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    cats = load_categories(categories, EMAIL_THEME_SET)
-    return with_text_similarities(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
+def with_email_theme_scores(events: DataFrame, categories: DataFrame, source: DataFrame | None = None,
+                            encoder: Encoder = LEXICAL) -> DataFrame:
+    cats = load_categories(categories, EMAIL_THEME_SET, encoder)
+    return with_text_similarities(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source, encoder=encoder)
 
 
 def with_business_function_scores(events: DataFrame, categories: DataFrame,
-                                  source: DataFrame | None = None) -> DataFrame:
-    cats = load_categories(categories, BUSINESS_FUNCTION_SET)
-    return with_text_similarities(events, BUSINESS_TEXT_COLUMNS, business_text, cats, source)
+                                  source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
+    cats = load_categories(categories, BUSINESS_FUNCTION_SET, encoder)
+    return with_text_similarities(events, BUSINESS_TEXT_COLUMNS, business_text, cats, source, encoder=encoder)
 
 
-def category_similarity(texts: DataFrame, categories: DataFrame, text_col: str = "text") -> DataFrame:
+def category_similarity(texts: DataFrame, categories: DataFrame, text_col: str = "text",
+                        encoder: Encoder = LEXICAL) -> DataFrame:
     """One row per (text, category) with the unrounded similarity."""
-    cats = load_categories(categories)
-    pairs = F.array(
-        *[F.struct(F.lit(c.name).alias("category"),
-                   E.dot_with_vector(F.col("_b"), c.vector, F.col("_sq")).alias("similarity"))
-          for c in cats]
-    )
-    return (
-        texts.select(F.col(text_col).alias("text"), E.token_buckets(F.col(text_col)).alias("_b"))
-        .withColumn("_sq", E.squared_norm(F.col("_b")))
-        .select("text", F.inline(pairs))
-    )
+    cats = load_categories(categories, encoder=encoder)
+    dots = {f"_dot{i}": c.vector for i, c in enumerate(cats)}
+    pairs = F.array(*[F.struct(F.lit(c.name).alias("category"), F.col(dot).alias("similarity")) for c, dot in zip(cats, dots)])
+    scored = encoder.with_dots(texts.select(F.col(text_col).alias("text")), F.col("text"), dots)
+    return scored.select("text", F.inline(pairs))
 
 
 def best_theme_by_similarity(theme_cols: list[tuple[str, str]]) -> Column:
@@ -117,19 +117,15 @@ def best_theme_by_similarity(theme_cols: list[tuple[str, str]]) -> Column:
 
 def keyword_theme(text: Column, keywords: DataFrame) -> Column:
     """Theme of the smallest check_order with a keyword occurring in ``text`` as a substring."""
-    rows = lookup_rows(keywords.select("keyword", "theme", "check_order"))
-    rows = sorted(rows, key=lambda r: (r["check_order"], r["keyword"]))
-    expr = F.lit(None).cast("string")
-    for r in reversed(rows):
-        expr = F.when(text.contains(F.lit(r["keyword"])), F.lit(r["theme"])).otherwise(expr)
-    return expr
+    rows = lookup_rows(keywords.select("check_order", "theme", "keyword"))
+    return first_phrase(text, map(tuple, rows))["label"]
 
 
 def with_theme(events: DataFrame, categories: DataFrame, keywords: DataFrame, scores_present: bool = False,
-               source: DataFrame | None = None) -> DataFrame:
+               source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
     """Add ``theme``: best similarity theme, else first keyword group, else 'unknown'."""
-    cats = load_categories(categories, EMAIL_THEME_SET)
-    df = events if scores_present else with_text_similarities(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source)
+    cats = load_categories(categories, EMAIL_THEME_SET, encoder)
+    df = events if scores_present else with_text_similarities(events, EMAIL_TEXT_COLUMNS, norm_join, cats, source, encoder=encoder)
     return with_theme_from_scores(df, cats, keywords)
 
 
@@ -146,7 +142,7 @@ def with_theme_from_scores(df: DataFrame, cats: list[Category], keywords: DataFr
 
 
 def themed_counts(events: DataFrame, categories: DataFrame, keywords: DataFrame, keys: tuple[str, ...] = (),
-                  count_col: str = "n") -> DataFrame:
+                  count_col: str = "n", encoder: Encoder = LEXICAL) -> DataFrame:
     """Event counts per (keys, template, subject, campaign), each combination with its theme.
 
     A theme depends only on the template, subject and campaign, so events are
@@ -154,4 +150,4 @@ def themed_counts(events: DataFrame, categories: DataFrame, keywords: DataFrame,
     side) and the text scoring runs once per combination instead of per event.
     """
     combos = events.groupBy(*keys, "template", "subject", "campaign").agg(F.count(F.lit(1)).alias(count_col))
-    return with_theme(combos, categories, keywords)
+    return with_theme(combos, categories, keywords, encoder=encoder)

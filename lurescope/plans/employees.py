@@ -83,7 +83,7 @@ def find_employees_job(spark: SparkSession, data_dir: str, city: str = "BRISTOL"
 def employee_risk_profile_job(spark: SparkSession, data_dir: str, keyed=None) -> DataFrame:
     cats = lookup(spark, data_dir, "text_categories")
     lib = GuidanceLibrary(lookup(spark, data_dir, "guidance_library"))
-    names = [c.name for c in TH.load_categories(cats, TH.EMAIL_THEME_SET)]
+    names = TH.category_names(cats, TH.EMAIL_THEME_SET)
     texts = raw_deliveries(spark, data_dir) if keyed is None else keyed
     keyed = keyed_events(spark, data_dir) if keyed is None else keyed
     scored = TH.with_email_theme_scores(keyed, cats, texts)

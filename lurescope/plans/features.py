@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.operators import attributes as A
+from lurescope.operators.encoders import LEXICAL, Encoder
 from lurescope.operators.features import feature_table
 from lurescope.operators.history import FLAG_COLUMNS, history_features, latest_per_key
 from lurescope.plans.common import events, keyed_events, lookup, raw_deliveries
@@ -76,11 +77,11 @@ def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("event_id", *[f"zone_{z}" for z in A.ZONES])
 
 
-def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_job(spark: SparkSession, data_dir: str, encoder: Encoder = LEXICAL) -> DataFrame:
     return feature_table(
         events(spark, data_dir), lookup(spark, data_dir, "zone_lookup"), lookup(spark, data_dir, "org_area_lookup"),
         lookup(spark, data_dir, "text_categories"), lookup(spark, data_dir, "theme_keywords"),
-        text_source=raw_deliveries(spark, data_dir),
+        text_source=raw_deliveries(spark, data_dir), encoder=encoder,
     )
 
 
