@@ -1,7 +1,13 @@
+import os
 import random
 import re
 
+import pandas as pd
+import pyarrow.parquet as pq
+
 from lurescope.llm.near_duplicates import band_shape, jaccard_classes, one_per_class
+from lurescope.llm.tables import corpus_table
+from lurescope.llm.words import grams, hashed_words
 
 
 def shingles(text, size=5):
@@ -73,3 +79,24 @@ def test_empty_table(documents):
 def test_bands_reach_the_recall():
     bands, rows = band_shape(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999
+
+
+def test_finds_the_links_of_every_hundredth_document(spark, data_root):
+    """Their links with all documents, against all n-gram sets of the table."""
+    folder = os.path.join(data_root, "sf0.1")
+    table = pq.read_table(os.path.join(folder, "documents.parquet"), columns=["doc_id", "text"])
+    ids = table["doc_id"].to_numpy()
+    parts = []
+    for words in hashed_words(table["text"]):
+        shingles = grams(words, 5)
+        parts += [pd.DataFrame({"doc_id": ids[words.first_row + i], "gram": shingles.of(i)}) for i in range(len(words))]
+    sets = pd.concat(parts).drop_duplicates()
+    sizes = sets.groupby("doc_id").size()
+    pairs = sets[sets["doc_id"] % 100 == 0].merge(sets, on="gram").groupby(["doc_id_x", "doc_id_y"]).size().reset_index(name="shared")
+    total = sizes[pairs["doc_id_x"]].to_numpy() + sizes[pairs["doc_id_y"]].to_numpy() - pairs["shared"]
+    near = pairs[(pairs["shared"] >= 0.8 * total) & (pairs["doc_id_x"] != pairs["doc_id_y"])]
+    expected = near.groupby("doc_id_x").size()
+    found = {r.id: r.links for r in jaccard_classes(corpus_table(spark, folder, "documents")).where("id % 100 = 0").collect()}
+    assert len(expected) > 10
+    assert all(links <= expected.get(i, 0) for i, links in found.items() if i in sizes)
+    assert sum(found[i] for i in expected.index) >= 0.99 * expected.sum()
