@@ -7,8 +7,7 @@ current row is analysable when it has a non-blank event type and a send
 time; other current rows are set aside in a quarantine with a reason.
 
 The dedupe is one shuffle on ``event_id``.  Event ids are near-unique, so the
-shuffle cannot be skewed, and Spark applies the ``row_number() = 1`` limit on
-the map side too (a partial window group limit) before rows are exchanged.
+shuffle cannot be skewed, and dropping copies before it would save next to nothing.
 """
 
 from __future__ import annotations
@@ -23,14 +22,18 @@ REASON_NO_SENT_AT = "missing sent_at"
 
 
 def latest_versions(deliveries: DataFrame, key: str = "event_id", version: str = "loaded_at") -> DataFrame:
-    """Keep the row with the greatest version per key (either of tied copies)."""
+    """Keep the row with the greatest version per key (either of tied copies).
+
+    That is the row with none before it.  For a limit on ``row_number`` Spark would also sort all
+    rows before the shuffle, and whole events don't fit the memory for that.
+    """
     w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
-    return deliveries.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return deliveries.withColumn("_later", F.lag(F.lit(1)).over(w)).where(F.col("_later").isNull()).drop("_later")
 
 
 def quarantine_reason() -> Column:
     """Why a current row cannot be analysed, or null when it can."""
-    blank_type = F.col("event_type").isNull() | (F.trim(F.regexp_replace("event_type", r"(?U)\s+", " ")) == "")
+    blank_type = F.col("event_type").isNull() | ~F.col("event_type").rlike(r"(?U)\S")
     return F.when(blank_type, F.lit(REASON_NO_EVENT_TYPE)).when(F.col("sent_at").isNull(), F.lit(REASON_NO_SENT_AT))
 
 

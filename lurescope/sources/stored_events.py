@@ -7,21 +7,24 @@ harmless.  Rows that can't be analysed stay in the table with their reason
 and are left out of the current events.
 
 Rows lie in folders by reason and month of sending, so a job on one month reads
-that month's files only.  A merge first looks up where the delivered events are
-stored, by their ids alone, and then writes only the folders that gain or lose a
-row.  A version of the table (see ``store``) is the list of its folders, most of
+that month's files only.  A merge first finds the latest version of every event
+from ids, load times and folders alone, and then writes only the folders that
+gain or lose a row.  Whole rows are shuffled once, straight to the files they end
+up in.  A version of the table (see ``store``) is the list of its folders, most of
 which it shares with earlier versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import math
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurescope.session import write_and_read
 from lurescope.sources import store
-from lurescope.sources.events import classify_current
+from lurescope.sources.events import quarantine_reason
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
 #: The published list of a version's folders.
@@ -33,6 +36,9 @@ MONTH = "stored_month"
 REASON = "quarantine_reason"
 _SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(REASON, T.StringType()), T.StructField(MONTH, T.StringType())])
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_PLACE = (REASON, MONTH)
+#: About as many rows go into one file.
+FILE_ROWS = 250_000
 
 
 def _read(spark: SparkSession, root: str, places: list[Row]) -> DataFrame:
@@ -67,25 +73,52 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     return None if rows is None else rows.where(F.col(REASON).isNotNull()).drop(MONTH)
 
 
+def _changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Every version but the stored ones that stay: is it the latest, and does the latest lie in another folder?
+
+    The latest version has the greatest ``loaded_at``; a stored one wins a tie.
+    """
+    columns = ("event_id", "loaded_at", "is_stored", *_PLACE)
+    latest_first = Window.partitionBy("event_id").orderBy(F.col("loaded_at").desc_nulls_last(), F.col("is_stored").desc())
+    ranked = stored.select(*columns).unionByName(new.select(*columns)).select(
+        "event_id", "is_stored", *_PLACE, F.lag(F.lit(1)).over(latest_first).isNull().alias("is_latest"),
+        (F.struct(*_PLACE) != F.first(F.struct(*_PLACE)).over(latest_first)).alias("is_elsewhere"))
+    return write_and_read(ranked.where(~(F.col("is_stored") & F.col("is_latest"))), "changed-versions")
+
+
+def _latest_by_file(rows: DataFrame, outdated: DataFrame, touched: set[tuple]) -> DataFrame:
+    """The latest version of every event in the ``touched`` folders, with the rows of a file in one task.
+
+    ``outdated`` lists events by folders that don't hold their latest version.
+    """
+    spark = rows.sparkSession
+    sizes = [(*r[:2], math.ceil(r[2] / FILE_ROWS)) for r in rows.groupBy(*_PLACE).count().collect() if tuple(r[:2]) in touched]
+    files = spark.createDataFrame(sizes, "reason string, month string, files int")
+    rows = rows.withColumn("is_outdated", F.lit(False)).unionByName(outdated.withColumn("is_outdated", F.lit(True)), allowMissingColumns=True)
+    rows = rows.join(F.broadcast(files), F.col(REASON).eqNullSafe(F.col("reason")) & F.col(MONTH).eqNullSafe(F.col("month")))
+    file = [*_PLACE, "file"]
+    latest_first = Window.partitionBy(*file, "event_id").orderBy(
+        F.col("is_outdated").desc(), F.col("loaded_at").desc_nulls_last(), F.col("is_stored").desc())
+    rows = rows.withColumn("file", F.pmod(F.xxhash64("event_id"), F.col("files"))).repartition(*file)
+    first = rows.withColumn("is_first", F.lag(F.lit(1)).over(latest_first).isNull())
+    return first.where(F.col("is_first") & ~F.col("is_outdated")).select(*_SCHEMA.names)
+
+
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, **beside: DataFrame) -> str:
     """Merge deliveries into the table under ``root`` and return its new version; ``beside`` are tables published with it."""
-    rows = classify_current(deliveries.select(*EVENT_COLUMNS)).withColumn(MONTH, F.date_format("sent_at", "yyyy-MM"))
+    new = deliveries.select(*EVENT_COLUMNS, quarantine_reason().alias(REASON), F.date_format("sent_at", "yyyy-MM").alias(MONTH),
+                            F.lit(False).alias("is_stored"))
     places = _places(spark, root) or []
-    if places:
-        rows = write_and_read(rows, "deliveries")
-        stored = _read(spark, root, places).select("event_id", F.col("loaded_at").alias("stored_at"), REASON, MONTH)
-        known = write_and_read(stored.join(rows.select("event_id", "loaded_at"), "event_id"), "delivered-again")
-        newer = F.coalesce(F.col("loaded_at") > F.col("stored_at"), F.col("stored_at").isNull() & F.col("loaded_at").isNotNull())
-        rows = rows.join(known.where(~newer), "event_id", "left_anti")
-        replaced = known.where(newer)
-        touched = {tuple(r) for r in rows.select(REASON, MONTH).unionAll(replaced.select(REASON, MONTH)).distinct().collect()}
-        rewritten = [p for p in places if (p[REASON], p[MONTH]) in touched]
-        rows = _read(spark, root, rewritten).join(replaced, "event_id", "left_anti").unionByName(rows)
-        places = [p for p in places if p not in rewritten]
+    changes = _changes(_read(spark, root, places).withColumn("is_stored", F.lit(True)), new)
+    touched = {tuple(r) for r in changes.where("is_latest or is_stored").select(*_PLACE).distinct().collect()}
+    rewritten = [p for p in places if (p[REASON], p[MONTH]) in touched]
+    rows = _read(spark, root, rewritten).withColumn("is_stored", F.lit(True)).unionByName(new)
+    rows = _latest_by_file(rows, changes.where("is_elsewhere").select("event_id", *_PLACE), touched)
+    places = [p for p in places if p not in rewritten]
 
     merge = store.new_version()
     path = f"{root.rstrip('/')}/data/merge={merge}"
-    rows.hint("rebalance", REASON, MONTH).write.mode("errorifexists").partitionBy(REASON, MONTH).parquet(path)
-    written = spark.read.schema(_SCHEMA).parquet(path).select(REASON, MONTH).distinct().withColumn("merge", F.lit(merge)).collect()
+    rows.write.mode("errorifexists").partitionBy(*_PLACE).parquet(path)
+    written = spark.read.schema(_SCHEMA).parquet(path).select(*_PLACE).distinct().withColumn("merge", F.lit(merge)).collect()
     schema = f"{REASON} string, {MONTH} string, merge string"
     return store.publish(spark, root, {**beside, PLACES: spark.createDataFrame([tuple(p) for p in (*places, *written)], schema)})

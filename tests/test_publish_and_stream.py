@@ -17,6 +17,7 @@ from lurescope.operators.summaries import group_summary
 from lurescope.plans import analytics, features, publishing
 from lurescope.plans.common import events as current
 from lurescope.sources import store
+from lurescope.sources import stored_events as table
 from lurescope.sources.events import current_events
 from lurescope.sources.stored_events import FOLDER, MONTH, merge_deliveries, stored_events, stored_quarantine
 from lurescope.streaming import live
@@ -217,3 +218,23 @@ def test_period_filters_work_on_tables_with_calendar_columns(spark, small_dir):
         for wanted in ({"month": "Sept", "year": 2025}, {"month": 9}, {"year": 2025}):
             plain = apply_filters(table, wanted).count()
             assert plain > 0 and apply_filters(with_calendar(table), wanted).count() == plain
+
+
+def test_merges_shuffle_whole_rows_once(spark, tmp_path, monkeypatch):
+    """Later versions in the same and in another month, a tie, a late old version and one that can't be analysed."""
+    march = T0 + dt.timedelta(days=60)
+    later = T0 + dt.timedelta(hours=1)
+    first = [event(1, city="a"), event(2, city="a"), event(2, city="b", loaded_at=later), event(3, city="a"), event(4), event(5, loaded_at=later)]
+    second = [event(1, city="b", sent_at=march, loaded_at=later), event(3, city="ignored"), event(4, event_type="  ", loaded_at=later),
+              event(5, city="late", sent_at=march), event(6, sent_at=march)]
+    plans, latest_by_file = [], table._latest_by_file
+    monkeypatch.setattr(table, "FILE_ROWS", 2)
+    monkeypatch.setattr(table, "_latest_by_file", lambda *args: plans.append(latest_by_file(*args)) or plans[-1])
+    for rows in (first, second):
+        merge_deliveries(spark, events_df(spark, rows), str(tmp_path))
+    found = {(r.event_id, r.city, r[MONTH]) for r in stored_events(spark, str(tmp_path)).collect()}
+    assert found == {(1, "b", "2026-03"), (2, "b", "2026-01"), (3, "a", "2026-01"), (5, None, "2026-01"), (6, None, "2026-03")}
+    assert [r.event_id for r in stored_quarantine(spark, str(tmp_path)).collect()] == [4]
+    assert len(plans) == 2
+    for plan in plans:
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
