@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import col_of, fold_unknown, norm, strip_ws
+from lurescope.functions.text import col_of, norm, strip_ws
 
 # Corporate grades in ordinal order; the code is the position (others are -1).
 GRADE_ORDER = ("ba1", "ba2", "ba3", "ba4", "avp", "vp", "d", "md")
@@ -62,11 +62,8 @@ def period(sent_at: Column | str = "sent_at") -> Column:
 
 
 def grade_code(grade: Column | str = "grade") -> Column:
-    g = fold_unknown(grade)
-    expr = F.lit(-1)
-    for code in reversed(range(len(GRADE_ORDER))):
-        expr = F.when(g == F.lit(GRADE_ORDER[code]), F.lit(code)).otherwise(expr)
-    return expr.cast("int")
+    # array_position counts from 1 and gives 0 for other values
+    return (F.array_position(F.array(*map(F.lit, GRADE_ORDER)), norm(grade)) - 1).cast("int")
 
 
 def monitored_code(flag: Column | str = "is_monitored") -> Column:

@@ -9,7 +9,7 @@ from lurescope.functions import features as FX
 from lurescope.functions.text import employee_key, outcome
 from lurescope.operators.attributes import with_city_zones, with_org_groups
 from lurescope.operators.encoders import LEXICAL, Encoder
-from lurescope.operators.history import FLAG_COLUMNS, history_features
+from lurescope.operators.history import FLAG_COLUMNS, keyed_history
 from lurescope.operators.themes import (
     BUSINESS_FUNCTION_SET, BUSINESS_TEXT_COLUMNS, EMAIL_TEXT_COLUMNS, EMAIL_THEME_SET, business_text,
     category_names, load_categories, with_text_similarities,
@@ -73,8 +73,9 @@ def feature_table(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFra
     if with_history:
         # the history needs no text or lookup join, so it starts from the events
         keyed = events.select("event_id", employee_key("employee_id").alias("employee_key"), "sent_at", outcome("event_type").alias("outcome"))
-        hist = history_features(keyed)
-        out = base.join(hist, "event_id", "left")
+        no_key = F.col("employee_key").isNull()
+        out = base.join(keyed_history(keyed), "event_id", "left").withColumns(
+            {c: F.when(no_key, F.lit(0)).otherwise(F.col(c)) for c in (*FLAG_COLUMNS, "past_events")})
     else:
         out = base.withColumns({**{c: F.lit(0.0) for c in FLAG_COLUMNS}, "past_events": F.lit(0).cast("long")})
     return out.select(*feature_columns(categories), *extra_columns)

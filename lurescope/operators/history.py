@@ -227,6 +227,15 @@ def history_features(events: DataFrame, key_col: str = "employee_key", outcome_c
 
     One row per input event; events with a null key get zeros.
     """
+    unkeyed = events.where(F.col(key_col).isNull()).select(
+        "event_id", *[F.lit(0.0).alias(n) for n in FLAG_COLUMNS], F.lit(0).cast("long").alias("past_events")
+    )
+    return keyed_history(events, key_col, outcome_col, span, partitions).unionByName(unkeyed)
+
+
+def keyed_history(events: DataFrame, key_col: str = "employee_key", outcome_col: str = "outcome",
+                  span: int = DEFAULT_SPAN, partitions: int | None = None) -> DataFrame:
+    """``history_features`` of the events that have a key."""
     a = 2.0 / (span + 1.0)
     d = 1.0 - a
     spark = events.sparkSession
@@ -259,14 +268,10 @@ def history_features(events: DataFrame, key_col: str = "employee_key", outcome_c
             F.col(f"_e{i}") + decay * (F.col(f"_cy{i}") - F.col(f"_cf{i}"))
         )
         cols[name] = F.when(has_carry, corrected).otherwise(F.col(f"_e{i}"))
-    keyed_out = fixed.select(
+    return fixed.select(
         "event_id", *[cols[n].alias(n) for n in FLAG_COLUMNS],
         (j - 1 + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias("past_events"),
     )
-    unkeyed = events.where(F.col(key_col).isNull()).select(
-        "event_id", *[F.lit(0.0).alias(n) for n in FLAG_COLUMNS], F.lit(0).cast("long").alias("past_events")
-    )
-    return keyed_out.unionByName(unkeyed)
 
 
 def latest_per_key(events: DataFrame, key_col: str, value_cols: list[str]) -> DataFrame:

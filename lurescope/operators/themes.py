@@ -133,12 +133,14 @@ def with_theme_from_scores(df: DataFrame, cats: list[Category], keywords: DataFr
     """``theme`` from similarity columns already present, with the keyword fallback.
 
     The fallback text is staged in its own column so the keyword chain reads
-    it instead of re-normalising it in every branch.
+    it instead of re-normalising it in every branch.  Only events without a
+    theme by score have one.
     """
     by_score = best_theme_by_similarity([(c.name, f"{c.name}_similarity") for c in cats])
-    staged = df.withColumn("_kw_text", F.concat(norm("subject"), F.lit(" "), norm("campaign")))
-    theme = F.coalesce(by_score, keyword_theme(F.col("_kw_text"), keywords), F.lit(UNKNOWN_THEME))
-    return staged.withColumn("theme", theme).drop("_kw_text")
+    staged = df.withColumn("_by_score", by_score).withColumn(
+        "_kw_text", F.when(F.col("_by_score").isNull(), F.concat(norm("subject"), F.lit(" "), norm("campaign"))))
+    theme = F.coalesce("_by_score", keyword_theme(F.col("_kw_text"), keywords), F.lit(UNKNOWN_THEME))
+    return staged.withColumn("theme", theme).drop("_by_score", "_kw_text")
 
 
 def themed_counts(events: DataFrame, categories: DataFrame, keywords: DataFrame, keys: tuple[str, ...] = (),
