@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurescope.functions.text import employee_key, outcome
-from lurescope.sources.events import load_current_events
+from lurescope.sources.events import current_whole_events, load_current_events
 from lurescope.sources.stored_events import FOLDER, stored_events, stored_versions
-from lurescope.sources.tables import read_raw_events, read_table
+from lurescope.sources.tables import EVENT_COLUMNS, read_raw_events, read_table
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,12 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_current_events(spark, data_dir) if stored is None else stored
 
 
+def whole_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``events`` for jobs that need most columns of all events."""
+    stored = stored_events(spark, f"{data_dir}/{FOLDER}")
+    return current_whole_events(read_raw_events(spark, data_dir).select(*EVENT_COLUMNS)) if stored is None else stored
+
+
 def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current events with ``outcome`` and the normalised ``employee_key``."""
     return events(spark, data_dir).withColumns(

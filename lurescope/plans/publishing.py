@@ -11,7 +11,7 @@ from lurescope.operators.profiles import employee_top_clicked
 from lurescope.operators.themes import themed_counts
 from lurescope.functions.text import employee_key, outcome
 from lurescope.plans.analytics import clean_non_finite, dataset_validation
-from lurescope.plans.common import events, lookup
+from lurescope.plans.common import events, lookup, whole_events
 from lurescope.sources import store
 from lurescope.session import work_dir
 
@@ -32,7 +32,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     """
     version = store.new_version()
     base = store.version_path(root, version)
-    current = events(spark, data_dir).withColumns(
+    current = whole_events(spark, data_dir).withColumns(
         {"outcome": outcome("event_type").cast("int"), "employee_key": employee_key("employee_id")}
     )
     current.write.mode("errorifexists").parquet(f"{base}/events")

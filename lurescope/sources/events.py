@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lurescope.session import write_and_read
 from lurescope.sources.tables import EVENT_COLUMNS, read_raw_events
 
 REASON_NO_EVENT_TYPE = "missing event_type"
 REASON_NO_SENT_AT = "missing sent_at"
+#: Up to so many ids of events delivered more than once are sent to every executor.
+BROADCAST_IDS = 5_000_000
 
 
 def latest_versions(deliveries: DataFrame, key: str = "event_id", version: str = "loaded_at") -> DataFrame:
@@ -48,6 +51,23 @@ def current_events(deliveries: DataFrame) -> DataFrame:
     return classify_current(deliveries).where(F.col("quarantine_reason").isNull()).select(*cols)
 
 
+def current_whole_events(deliveries: DataFrame) -> DataFrame:
+    """``current_events`` for jobs that need most columns: only events delivered more than once are shuffled whole.
+
+    Those events are found by their ids and written once.  All others are read
+    where they lie.  Where too many events come again, all are deduplicated together.
+    """
+    parts = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = deliveries.select("event_id").where("event_id is not null").repartition(parts, "event_id")
+    repeated = write_and_read(ids.groupBy("event_id").count().where("count > 1").select("event_id"), "repeated-events")
+    if repeated.count() > BROADCAST_IDS:
+        return current_events(deliveries)
+    marked = deliveries.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), "event_id", "left")
+    again = marked.where(F.col("_repeated") | F.col("event_id").isNull()).select(*deliveries.columns)
+    once = marked.where(F.col("_repeated").isNull() & F.col("event_id").isNotNull() & quarantine_reason().isNull())
+    return once.select(*deliveries.columns).unionByName(write_and_read(current_events(again), "repeated-current"))
+
+
 def quarantined_events(deliveries: DataFrame) -> DataFrame:
     """Current rows that cannot be analysed, with their reason."""
     return classify_current(deliveries).where(F.col("quarantine_reason").isNotNull())
