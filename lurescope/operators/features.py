@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from lurescope.functions import features as FX
 from lurescope.functions.text import employee_key, outcome
-from lurescope.operators.attributes import with_city_zones, with_org_groups
+from lurescope.operators.attributes import with_city_zones, with_codes, with_org_groups
 from lurescope.operators.encoders import LEXICAL, Encoder
 from lurescope.operators.history import FLAG_COLUMNS, keyed_history
 from lurescope.operators.themes import (
-    BUSINESS_FUNCTION_SET, BUSINESS_TEXT_COLUMNS, EMAIL_TEXT_COLUMNS, EMAIL_THEME_SET, business_text,
+    BUSINESS_FUNCTION_SET, BUSINESS_TEXT_COLUMNS, EMAIL_THEME_SET, business_text,
     category_names, load_categories, with_text_similarities,
-    with_theme_from_scores,
+    with_text_similarities_and_theme,
 )
-from lurescope.functions.text import norm_join
 
 TIME_COLUMNS = ("sent_hour", "sent_day", "sent_month", "sent_weekday", "is_weekend", "is_business_hour")
 
@@ -28,27 +27,28 @@ def function_names(categories: DataFrame) -> list[str]:
     return category_names(categories, BUSINESS_FUNCTION_SET)
 
 
-def event_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFrame, categories: DataFrame,
-                   keywords: DataFrame, text_source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
-    """Every per-event feature except history: narrow expressions plus two broadcast lookups."""
+def with_lookup_features(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFrame, categories: DataFrame,
+                         keywords: DataFrame, text_source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
+    """The codes of an event's attributes, its text similarities and its theme: what needs lookups, and grades and flags."""
     themes = load_categories(categories, EMAIL_THEME_SET, encoder)
     functions = load_categories(categories, BUSINESS_FUNCTION_SET, encoder)
-    df = events.withColumns(
+    df = with_org_groups(with_codes(events), org_lookup)
+    df = with_city_zones(df, zone_lookup)
+    df = with_text_similarities_and_theme(df, themes, keywords, text_source, encoder)
+    return with_text_similarities(df, BUSINESS_TEXT_COLUMNS, business_text, functions, text_source, encoder=encoder)
+
+
+def with_own_features(events: DataFrame) -> DataFrame:
+    """The employee, the outcome and the features of the event's times."""
+    return events.withColumns(
         {
             "employee_key": employee_key("employee_id"),
             "outcome": outcome("event_type").cast("int"),
             "tenure_years": FX.tenure_years(FX.parse_datetime_text("hire_date"), "sent_at"),
             **FX.send_time_columns("sent_at"),
             "period": FX.period("sent_at"),
-            "grade_code": FX.grade_code("grade"),
-            "monitored_code": FX.monitored_code("is_monitored"),
         }
     )
-    df = with_org_groups(df, org_lookup)
-    df = with_city_zones(df, zone_lookup)
-    df = with_text_similarities(df, EMAIL_TEXT_COLUMNS, norm_join, themes, text_source, encoder=encoder)
-    df = with_text_similarities(df, BUSINESS_TEXT_COLUMNS, business_text, functions, text_source, encoder=encoder)
-    return with_theme_from_scores(df, themes, keywords)
 
 
 def feature_columns(categories: DataFrame) -> list[str]:
@@ -66,16 +66,20 @@ def feature_table(events: DataFrame, zone_lookup: DataFrame, org_lookup: DataFra
                   text_source: DataFrame | None = None, encoder: Encoder = LEXICAL) -> DataFrame:
     """One row per event with all features; history from the skew-safe scan, joined on event_id.
 
+    The join lies between the two groups of features: all in one step would be
+    more code than the JVM compiles, and several times slower.  The narrow history
+    is what the join keeps in memory, so the wide rows need no sort.
+
     ``text_source`` may be a table holding a superset of the events' texts
     (the raw deliveries), from which distinct texts are scored once.
     """
-    base = event_features(events, zone_lookup, org_lookup, categories, keywords, text_source, encoder)
+    base = with_lookup_features(events, zone_lookup, org_lookup, categories, keywords, text_source, encoder)
     if with_history:
         # the history needs no text or lookup join, so it starts from the events
         keyed = events.select("event_id", employee_key("employee_id").alias("employee_key"), "sent_at", outcome("event_type").alias("outcome"))
         no_key = F.col("employee_key").isNull()
-        out = base.join(keyed_history(keyed), "event_id", "left").withColumns(
+        out = with_own_features(base.join(keyed_history(keyed).hint("shuffle_hash"), "event_id", "left")).withColumns(
             {c: F.when(no_key, F.lit(0)).otherwise(F.col(c)) for c in (*FLAG_COLUMNS, "past_events")})
     else:
-        out = base.withColumns({**{c: F.lit(0.0) for c in FLAG_COLUMNS}, "past_events": F.lit(0).cast("long")})
+        out = with_own_features(base).withColumns({**{c: F.lit(0.0) for c in FLAG_COLUMNS}, "past_events": F.lit(0).cast("long")})
     return out.select(*feature_columns(categories), *extra_columns)

@@ -68,13 +68,30 @@ def with_text_similarities(df: DataFrame, key_cols: tuple[str, ...], text_of, ca
     back null-safely.  Spark then knows their real size, and where it can't broadcast
     them, it can split a text that many events share.
     """
+    def score(combos: DataFrame) -> DataFrame:
+        return with_similarities(combos, text_of(*key_cols), cats, suffix, encoder)
+
+    return _with_scores_of_texts(df, key_cols, score, source)
+
+
+def _with_scores_of_texts(df: DataFrame, key_cols: tuple[str, ...], score, source: DataFrame | None) -> DataFrame:
+    """Add the columns that ``score`` gives to the distinct ``key_cols`` of ``source``."""
     keys = [f"_key{i}" for i in range(len(key_cols))]
-    combos = (df if source is None else source).select(*[F.col(c).alias(k) for c, k in zip(key_cols, keys)]).distinct()
-    scored = write_and_read(with_similarities(combos, text_of(*keys), cats, suffix, encoder), "scored-texts")
+    combos = (df if source is None else source).select(*key_cols).distinct()
+    scored = write_and_read(score(combos).withColumnsRenamed(dict(zip(key_cols, keys))), "scored-texts")
     same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(key_cols, keys)]
     return df.join(scored, same, "left").drop(*keys)
 
 
+def with_text_similarities_and_theme(df: DataFrame, cats: list[Category], keywords: DataFrame, source: DataFrame | None = None,
+                                     encoder: Encoder = LEXICAL) -> DataFrame:
+    """Email theme similarities and ``theme``, both found once per distinct template, subject and campaign."""
+    def score(combos: DataFrame) -> DataFrame:
+        return with_theme_from_scores(with_similarities(combos, norm_join(*EMAIL_TEXT_COLUMNS), cats, encoder=encoder), cats, keywords)
+
+    return _with_scores_of_texts(df, (*EMAIL_TEXT_COLUMNS, "campaign"), score, source)
+
+
 EMAIL_TEXT_COLUMNS = ("template", "subject")
 BUSINESS_TEXT_COLUMNS = ("department", *[f"business_area_{i}" for i in range(1, 6)])
 

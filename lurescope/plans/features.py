@@ -8,7 +8,7 @@ from lurescope.operators import attributes as A
 from lurescope.operators.encoders import LEXICAL, Encoder
 from lurescope.operators.features import feature_table
 from lurescope.operators.history import FLAG_COLUMNS, history_features, latest_per_key
-from lurescope.plans.common import events, keyed_events, lookup, raw_deliveries
+from lurescope.plans.common import events, keyed_events, lookup, raw_deliveries, whole_events
 from lurescope.session import work_dir
 from lurescope.sources.stored_events import merge_deliveries, stored_events
 from lurescope.sources.tables import EVENT_COLUMNS, read_raw_events
@@ -79,7 +79,7 @@ def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_job(spark: SparkSession, data_dir: str, encoder: Encoder = LEXICAL) -> DataFrame:
     return feature_table(
-        events(spark, data_dir), lookup(spark, data_dir, "zone_lookup"), lookup(spark, data_dir, "org_area_lookup"),
+        whole_events(spark, data_dir), lookup(spark, data_dir, "zone_lookup"), lookup(spark, data_dir, "org_area_lookup"),
         lookup(spark, data_dir, "text_categories"), lookup(spark, data_dir, "theme_keywords"),
         text_source=raw_deliveries(spark, data_dir), encoder=encoder,
     )

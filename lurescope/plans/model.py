@@ -10,7 +10,7 @@ from lurescope.operators import scoring as M
 from lurescope.operators.features import feature_table, function_names, theme_names
 from lurescope.operators.history import latest_per_key
 from lurescope.operators.risk import high_risk_events, high_risk_summary, threshold_report
-from lurescope.plans.common import events, lookup, raw_deliveries
+from lurescope.plans.common import events, lookup, raw_deliveries, whole_events
 from lurescope.session import work_dir, write_and_read
 from lurescope.sources.store import path_exists
 
@@ -26,7 +26,7 @@ def feature_list(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(events(spark, data_dir), *_lookups(spark, data_dir), extra_columns=("sent_at",),
+    return feature_table(whole_events(spark, data_dir), *_lookups(spark, data_dir), extra_columns=("sent_at",),
                          text_source=raw_deliveries(spark, data_dir))
 
 

@@ -1,8 +1,10 @@
 """What keeps jobs on large event tables fast: no whole rows shuffled or sorted without need, and code that the JVM compiles."""
 
 import datetime as dt
+import re
 
 from builders import T0, event, events_df
+from lurescope.plans import features
 from lurescope.plans.common import events, whole_events
 
 LATER = T0 + dt.timedelta(hours=1)
@@ -20,3 +22,15 @@ def test_whole_events_are_current_without_a_shuffle(spark, tmp_path):
     found = sorted(map(str, whole.collect()))
     assert found == sorted(map(str, events(spark, str(tmp_path)).collect())) and len(found) == 4
     assert "Exchange hashpartitioning" not in plan_of(whole)
+
+
+def test_feature_code_is_small_enough_to_be_compiled(spark, small_dir):
+    """The JVM never compiles a method of more than 8000 bytes."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        execution = features.feature_table_job(spark, small_dir)._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", execution.explainString(mode))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) <= 8000, sizes
