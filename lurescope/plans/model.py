@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import employee_key
 from lurescope.operators import scoring as M
 from lurescope.operators.features import feature_table, function_names, theme_names
 from lurescope.operators.history import latest_per_key
@@ -49,7 +48,7 @@ def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     rows.  They are written once as Parquet, as training, evaluation and scoring all read them.
     """
     feats = feature_list(spark, data_dir)
-    aligned = M.align_features(features_job(spark, data_dir), feats, keep=("event_id", "outcome", "sent_at"))
+    aligned = M.align_features(features_job(spark, data_dir), feats, keep=("event_id", "outcome", "sent_at", "employee_key"))
     rows = write_and_read(aligned, "aligned-features")
     train, holdout = M.split_by_time(rows.where(F.col("outcome").isin(*M.CLASSES)))
     model = M.train_outcome_model(train, feats)
@@ -70,7 +69,7 @@ def model_and_events(spark: SparkSession, data_dir: str, model_dir: str | None =
     """The model for scoring, and all events with its features: those of the training where it was fitted just now."""
     if model_dir and _saved_model_exists(spark, model_dir):
         model, feats = M.load_model(spark, model_dir)
-        return model, M.align_features(features_job(spark, data_dir), feats)
+        return model, M.align_features(features_job(spark, data_dir), feats, keep=("event_id", "sent_at", "employee_key"))
     model, _, _, _, rows = fit_and_save(spark, data_dir, model_dir)
     return model, rows
 
@@ -107,12 +106,11 @@ def score_employees_job(spark: SparkSession, data_dir: str, model_dir: str | Non
                         employee_id: str | None = None) -> DataFrame:
     """Each employee's newest event, scored; or one employee when an id is given."""
     model, rows = model_and_events(spark, data_dir, model_dir)
-    ev = events(spark, data_dir).withColumn("employee_key", employee_key("employee_id"))
-    latest = latest_per_key(ev, "employee_key", ["event_id"])
     if employee_id is not None:
-        latest = latest.where(F.col("employee_key") == F.lit(" ".join(employee_id.split()).lower()))
-    newest = rows.join(latest, "event_id")
-    return M.score(model, newest, keep=("employee_key", "event_id"))
+        rows = rows.where(F.col("employee_key") == F.lit(" ".join(employee_id.split()).lower()))
+    # scores are far narrower than features, so the newest event is picked after scoring
+    scored = M.score(model, rows, keep=("employee_key", "sent_at", "event_id"))
+    return latest_per_key(scored, "employee_key", ["event_id", "predicted_class", "predicted_label", *M.PROBABILITY_COLUMNS])
 
 
 def score_scenarios_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

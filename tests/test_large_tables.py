@@ -3,8 +3,11 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from builders import T0, event, events_df
-from lurescope.plans import features
+from lurescope.operators.scoring import PROBABILITY_COLUMNS
+from lurescope.plans import features, model
 from lurescope.plans.common import events, whole_events
 
 LATER = T0 + dt.timedelta(hours=1)
@@ -34,3 +37,15 @@ def test_feature_code_is_small_enough_to_be_compiled(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sizes and max(sizes) <= 8000, sizes
+
+
+def test_employees_newest_events_are_scored_without_a_join(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1, T0), ("a", 2, LATER), ("b", 4, T0), ("b", 3, T0), (None, 5, T0)],
+                                 "employee_key string, event_id long, sent_at timestamp_ntz")
+    scores = {"predicted_class": F.lit(1), "predicted_label": F.lit("x"), **{c: F.col("event_id") / 10 for c in PROBABILITY_COLUMNS}}
+    monkeypatch.setattr(model, "model_and_events", lambda *args: (None, rows))
+    monkeypatch.setattr(model.M, "score", lambda _, df, keep: df.select(*keep, *[c.alias(n) for n, c in scores.items()]))
+    newest = model.score_employees_job(spark, "unused")
+    assert sorted((r.employee_key, r.event_id, r.prob_clicked) for r in newest.collect()) == [("a", 2, 0.2), ("b", 4, 0.4)]
+    assert "Join" not in plan_of(newest)
+    assert [r.event_id for r in model.score_employees_job(spark, "unused", employee_id=" A ").collect()] == [2]
