@@ -93,13 +93,15 @@ def _latest_by_file(rows: DataFrame, outdated: DataFrame, touched: set[tuple]) -
     """
     spark = rows.sparkSession
     sizes = [(*r[:2], math.ceil(r[2] / FILE_ROWS)) for r in rows.groupBy(*_PLACE).count().collect() if tuple(r[:2]) in touched]
+    # A task sorts its rows, so there are enough tasks for few to get several files.
+    parts = max(1, 2 * sum(size[2] for size in sizes))
     files = spark.createDataFrame(sizes, "reason string, month string, files int")
     rows = rows.withColumn("is_outdated", F.lit(False)).unionByName(outdated.withColumn("is_outdated", F.lit(True)), allowMissingColumns=True)
     rows = rows.join(F.broadcast(files), F.col(REASON).eqNullSafe(F.col("reason")) & F.col(MONTH).eqNullSafe(F.col("month")))
     file = [*_PLACE, "file"]
     latest_first = Window.partitionBy(*file, "event_id").orderBy(
         F.col("is_outdated").desc(), F.col("loaded_at").desc_nulls_last(), F.col("is_stored").desc())
-    rows = rows.withColumn("file", F.pmod(F.xxhash64("event_id"), F.col("files"))).repartition(*file)
+    rows = rows.withColumn("file", F.pmod(F.xxhash64("event_id"), F.col("files"))).repartition(parts, *file)
     first = rows.withColumn("is_first", F.lag(F.lit(1)).over(latest_first).isNull())
     return first.where(F.col("is_first") & ~F.col("is_outdated")).select(*_SCHEMA.names)
 

@@ -9,6 +9,8 @@ from builders import T0, event, events_df
 from lurescope.operators.scoring import PROBABILITY_COLUMNS
 from lurescope.plans import features, model
 from lurescope.plans.common import events, whole_events
+from lurescope.sources import stored_events as table
+from lurescope.sources.stored_events import merge_deliveries
 
 LATER = T0 + dt.timedelta(hours=1)
 
@@ -49,3 +51,11 @@ def test_employees_newest_events_are_scored_without_a_join(spark, monkeypatch):
     assert sorted((r.employee_key, r.event_id, r.prob_clicked) for r in newest.collect()) == [("a", 2, 0.2), ("b", 4, 0.4)]
     assert "Join" not in plan_of(newest)
     assert [r.event_id for r in model.score_employees_job(spark, "unused", employee_id=" A ").collect()] == [2]
+
+
+def test_merges_have_a_task_for_every_file(spark, tmp_path, monkeypatch):
+    plans, latest_by_file = [], table._latest_by_file
+    monkeypatch.setattr(table, "FILE_ROWS", 2)
+    monkeypatch.setattr(table, "_latest_by_file", lambda *args: plans.append(latest_by_file(*args)) or plans[-1])
+    merge_deliveries(spark, events_df(spark, [event(i) for i in range(60)]), str(tmp_path))
+    assert plans[0].rdd.getNumPartitions() >= 30
