@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurescope.functions.text import col_of, norm, strip_ws
+from lurescope.functions.text import col_of, norm
 
 # Corporate grades in ordinal order; the code is the position (others are -1).
 GRADE_ORDER = ("ba1", "ba2", "ba3", "ba4", "avp", "vp", "d", "md")
@@ -17,17 +17,16 @@ PLACEHOLDER_HIRE_DATE = "1900-01-01"
 
 def parse_datetime_text(c: Column | str) -> Column:
     """Trimmed text of the form yyyy-MM-dd or yyyy-MM-dd HH:mm:ss as timestamp_ntz, else null."""
-    t = strip_ws(c)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"), t.try_cast("timestamp_ntz"))
+    # other text gives '', which is no timestamp
+    found = F.regexp_extract(col_of(c), r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?)\s*$", 1)
+    return found.try_cast("timestamp_ntz")
 
 
 def tenure_years(hire_ts: Column | str, sent_at: Column | str) -> Column:
     """Whole days from hire to send over 365.25, never negative; 0 when unknown."""
-    h, s = col_of(hire_ts), col_of(sent_at)
-    placeholder = h == F.lit(PLACEHOLDER_HIRE_DATE).cast("timestamp_ntz")
-    days = F.timestamp_diff("DAY", h, s)
-    years = F.greatest(days / F.lit(DAYS_PER_YEAR), F.lit(0.0))
-    return F.when(h.isNull() | s.isNull() | placeholder, F.lit(0.0)).otherwise(years).cast("double")
+    # every column is read once, as parsing a hire date is slow; greatest passes over an unknown number of days
+    known = F.nullif(col_of(hire_ts), F.lit(PLACEHOLDER_HIRE_DATE).cast("timestamp_ntz"))
+    return F.greatest(F.timestamp_diff("DAY", known, col_of(sent_at)) / F.lit(DAYS_PER_YEAR), F.lit(0.0))
 
 
 def send_time_columns(sent_at: Column | str = "sent_at") -> dict[str, Column]:

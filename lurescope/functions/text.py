@@ -44,13 +44,18 @@ def norm_join(*cols: Column | str) -> Column:
 
 
 def nonempty_or_null(c: Column) -> Column:
-    return F.when(c != F.lit(""), c)
+    # nullif evaluates its argument once
+    return F.nullif(c, F.lit(""))
 
 
 def fold_unknown(c: Column | str) -> Column:
     """norm, with the spellings of a missing value folded into 'other'."""
-    v = norm(c)
-    return F.when(v.isin(*UNKNOWN_SPELLINGS), F.lit("other")).otherwise(v)
+    return fold_normalized(norm(c))
+
+
+def fold_normalized(v: Column | str) -> Column:
+    """``fold_unknown`` of text that is normalised already; give it a column, as it reads ``v`` twice."""
+    return F.when(col_of(v).isin(*UNKNOWN_SPELLINGS), F.lit("other")).otherwise(col_of(v))
 
 
 def outcome(event_type: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurescope.functions import features as FX
-from lurescope.functions.text import fold_unknown, norm, norm_join, outcome, outcome_label
+from lurescope.functions.text import fold_normalized, fold_unknown, norm, norm_join, outcome, outcome_label
 from lurescope.sources.tables import EVENT_SCHEMA
 
 ZONES = (
@@ -93,7 +93,7 @@ def with_org_groups(events: DataFrame, org_lookup: DataFrame) -> DataFrame:
     """org_group and org_code of the folded org area; unmatched areas are 'other', 4."""
     lk = org_lookup.select(F.col("org_area").alias("_org_key"), F.col("org_group").alias("_org_group"),
                           F.col("org_code").alias("_org_code"))
-    joined = events.withColumn("_org_key", fold_unknown("org_area")).join(lk, "_org_key", "left")
+    joined = events.withColumn("_org_key", norm("org_area")).withColumn("_org_key", fold_normalized("_org_key")).join(lk, "_org_key", "left")
     return joined.withColumns(
         {
             "org_group": F.coalesce("_org_group", F.lit(OTHER_ORG_GROUP)),

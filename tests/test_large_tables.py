@@ -6,6 +6,8 @@ import re
 from pyspark.sql import functions as F
 
 from builders import T0, event, events_df
+from lurescope.functions.features import parse_datetime_text, tenure_years
+from lurescope.functions.text import employee_key
 from lurescope.operators.scoring import PROBABILITY_COLUMNS
 from lurescope.plans import features, model
 from lurescope.plans.common import events, whole_events
@@ -41,6 +43,12 @@ def test_feature_code_is_small_enough_to_be_compiled(spark, small_dir):
     assert sizes and max(sizes) <= 8000, sizes
 
 
+def test_features_name_their_text_once(spark):
+    """Spark may search a text again wherever an expression names it."""
+    for feature in (tenure_years(parse_datetime_text("hire_date"), "sent_at"), employee_key()):
+        assert str(feature).count("regexp_") == 1, feature
+
+
 def test_employees_newest_events_are_scored_without_a_join(spark, monkeypatch):
     rows = spark.createDataFrame([("a", 1, T0), ("a", 2, LATER), ("b", 4, T0), ("b", 3, T0), (None, 5, T0)],
                                  "employee_key string, event_id long, sent_at timestamp_ntz")
