@@ -9,9 +9,10 @@ and are left out of the current events.
 Rows lie in folders by reason and month of sending, so a job on one month reads
 that month's files only.  A merge first finds the latest version of every event
 from ids, load times and folders alone, and then writes only the folders that
-gain or lose a row.  Whole rows are shuffled once, straight to the files they end
-up in.  A version of the table (see ``store``) is the list of its folders, most of
-which it shares with earlier versions.
+gain or lose a row.  An event with one version is written from where it is read;
+whole rows are shuffled only for events with several, and for folders that would
+otherwise break up into small files.  A version of the table (see ``store``) is the
+list of its folders, most of which it shares with earlier versions.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from lurescope.session import write_and_read
 from lurescope.sources import store
-from lurescope.sources.events import quarantine_reason
+from lurescope.sources.events import BROADCAST_IDS, quarantine_reason
 from lurescope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
 #: The published list of a version's folders.
@@ -39,6 +40,10 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _PLACE = (REASON, MONTH)
 #: About as many rows go into one file.
 FILE_ROWS = 250_000
+#: A folder's rows are gathered by a shuffle if they would lie in more than so many times the files they need.
+MOST_FILES = 4
+#: A task keeps up to so many files open; for more it sorts its rows first, which may not fit its memory.
+OPEN_FILES = 50
 
 
 def _read(spark: SparkSession, root: str, places: list[Row]) -> DataFrame:
@@ -86,18 +91,35 @@ def _changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     return write_and_read(ranked.where(~(F.col("is_stored") & F.col("is_latest"))), "changed-versions")
 
 
-def _latest_by_file(rows: DataFrame, outdated: DataFrame, touched: set[tuple]) -> DataFrame:
-    """The latest version of every event in the ``touched`` folders, with the rows of a file in one task.
-
-    ``outdated`` lists events by folders that don't hold their latest version.
-    """
+def _latest_by_file(rows: DataFrame, changes: DataFrame, touched: set[tuple]) -> DataFrame:
+    """The latest version of every event in the ``touched`` folders, with the rows of a file in one task."""
     spark = rows.sparkSession
-    sizes = [(*r[:2], math.ceil(r[2] / FILE_ROWS)) for r in rows.groupBy(*_PLACE).count().collect() if tuple(r[:2]) in touched]
+    several = changes.where(~F.col("is_latest")).select(F.col("event_id").alias("several_id"), F.lit(True).alias("has_several"))
+    several = write_and_read(several.distinct(), "events-with-several-versions")
+    few = several.count() <= BROADCAST_IDS
+    by_task = rows.select(*_PLACE, F.spark_partition_id().alias("task")).groupBy(*_PLACE, "task").count()
+    sizes = []
+    for reason, month, count, tasks in by_task.groupBy(*_PLACE).agg(F.sum("count"), F.count("task")).collect():
+        files = math.ceil(count / FILE_ROWS)
+        stays = few and tasks <= MOST_FILES * files
+        if (reason, month) in touched:
+            sizes.append((reason, month, 1 if stays else files, stays))
+    files = spark.createDataFrame(sizes, "reason string, month string, files int, stays boolean")
+    rows = rows.join(F.broadcast(files), F.col(REASON).eqNullSafe(F.col("reason")) & F.col(MONTH).eqNullSafe(F.col("month")))
     # A task sorts its rows, so there are enough tasks for few to get several files.
     parts = max(1, 2 * sum(size[2] for size in sizes))
-    files = spark.createDataFrame(sizes, "reason string, month string, files int")
+    outdated = changes.where("is_elsewhere").select("event_id", *_PLACE)
+    if not few:
+        return _latest_gathered(rows, outdated, files, parts)
+    rows = rows.join(F.broadcast(several), F.col("event_id").eqNullSafe(F.col("several_id")), "left")
+    in_place = F.col("stays") & F.col("has_several").isNull()
+    return rows.where(in_place).select(*_SCHEMA.names).unionByName(_latest_gathered(rows.where(~in_place), outdated, files, parts))
+
+
+def _latest_gathered(rows: DataFrame, outdated: DataFrame, files: DataFrame, parts: int) -> DataFrame:
+    """The latest versions among ``rows``, shuffled to their files; ``outdated`` lists events by folders that don't hold theirs."""
+    outdated = outdated.join(F.broadcast(files), F.col(REASON).eqNullSafe(F.col("reason")) & F.col(MONTH).eqNullSafe(F.col("month")))
     rows = rows.withColumn("is_outdated", F.lit(False)).unionByName(outdated.withColumn("is_outdated", F.lit(True)), allowMissingColumns=True)
-    rows = rows.join(F.broadcast(files), F.col(REASON).eqNullSafe(F.col("reason")) & F.col(MONTH).eqNullSafe(F.col("month")))
     file = [*_PLACE, "file"]
     latest_first = Window.partitionBy(*file, "event_id").orderBy(
         F.col("is_outdated").desc(), F.col("loaded_at").desc_nulls_last(), F.col("is_stored").desc())
@@ -106,6 +128,17 @@ def _latest_by_file(rows: DataFrame, outdated: DataFrame, touched: set[tuple]) -
     return first.where(F.col("is_first") & ~F.col("is_outdated")).select(*_SCHEMA.names)
 
 
+def _write_by_place(rows: DataFrame, path: str) -> None:
+    """Write the rows to their folders without sorting them by folder first."""
+    conf, key = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, str(OPEN_FILES))
+    try:
+        rows.write.mode("errorifexists").partitionBy(*_PLACE).parquet(path)
+    finally:
+        conf.set(key, before)
+
+
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, **beside: DataFrame) -> str:
     """Merge deliveries into the table under ``root`` and return its new version; ``beside`` are tables published with it."""
     new = deliveries.select(*EVENT_COLUMNS, quarantine_reason().alias(REASON), F.date_format("sent_at", "yyyy-MM").alias(MONTH),
@@ -115,12 +148,12 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, **be
     touched = {tuple(r) for r in changes.where("is_latest or is_stored").select(*_PLACE).distinct().collect()}
     rewritten = [p for p in places if (p[REASON], p[MONTH]) in touched]
     rows = _read(spark, root, rewritten).withColumn("is_stored", F.lit(True)).unionByName(new)
-    rows = _latest_by_file(rows, changes.where("is_elsewhere").select("event_id", *_PLACE), touched)
+    rows = _latest_by_file(rows, changes, touched)
     places = [p for p in places if p not in rewritten]
 
     merge = store.new_version()
     path = f"{root.rstrip('/')}/data/merge={merge}"
-    rows.write.mode("errorifexists").partitionBy(*_PLACE).parquet(path)
+    _write_by_place(rows, path)
     written = spark.read.schema(_SCHEMA).parquet(path).select(*_PLACE).distinct().withColumn("merge", F.lit(merge)).collect()
     schema = f"{REASON} string, {MONTH} string, merge string"
     return store.publish(spark, root, {**beside, PLACES: spark.createDataFrame([tuple(p) for p in (*places, *written)], schema)})

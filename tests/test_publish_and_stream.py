@@ -238,3 +238,20 @@ def test_merges_shuffle_whole_rows_once(spark, tmp_path, monkeypatch):
     assert len(plans) == 2
     for plan in plans:
         assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_a_merge_shuffles_only_events_with_several_versions(spark, tmp_path):
+    # a shuffled file is sorted by event id, and these come in falling order
+    later = T0 + dt.timedelta(days=1)
+    rows = [event(i, city=str(i)) for i in range(300, 0, -1)] + [event(7, city="corrected", loaded_at=later)]
+    merge_deliveries(spark, events_df(spark, rows).coalesce(1), str(tmp_path))
+    found = [(r["event_id"], r["city"]) for r in stored_events(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [(i, "corrected" if i == 7 else str(i)) for i in range(1, 301)]
+    once = [i for i, _ in found if i != 7]
+    assert once == sorted(once, reverse=True)
+
+
+def test_a_merge_gathers_folders_that_would_break_up(spark, tmp_path):
+    merge_deliveries(spark, events_df(spark, [event(i) for i in range(200)]).repartition(20), str(tmp_path))
+    stored = stored_events(spark, str(tmp_path))
+    assert stored.count() == 200 and len(stored.inputFiles()) == 1
