@@ -40,6 +40,8 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _PLACE = (REASON, MONTH)
 #: About as many rows go into one file.
 FILE_ROWS = 250_000
+#: Merges of fewer rows are shuffled whole: that costs little, and keeps files from getting ever smaller.
+IN_PLACE_FROM = 1_000_000
 #: A folder's rows are gathered by a shuffle if they would lie in more than so many times the files they need.
 MOST_FILES = 4
 #: A task keeps up to so many files open; for more it sorts its rows first, which may not fit its memory.
@@ -98,12 +100,12 @@ def _latest_by_file(rows: DataFrame, changes: DataFrame, touched: set[tuple]) ->
     several = write_and_read(several.distinct(), "events-with-several-versions")
     few = several.count() <= BROADCAST_IDS
     by_task = rows.select(*_PLACE, F.spark_partition_id().alias("task")).groupBy(*_PLACE, "task").count()
-    sizes = []
-    for reason, month, count, tasks in by_task.groupBy(*_PLACE).agg(F.sum("count"), F.count("task")).collect():
+    sizes, found = [], by_task.groupBy(*_PLACE).agg(F.sum("count"), F.count("task")).collect()
+    few = few and sum(place[2] for place in found) >= IN_PLACE_FROM
+    for reason, month, count, tasks in found:
         files = math.ceil(count / FILE_ROWS)
-        stays = few and tasks <= MOST_FILES * files
         if (reason, month) in touched:
-            sizes.append((reason, month, 1 if stays else files, stays))
+            sizes.append((reason, month, files, few and tasks <= MOST_FILES * files))
     files = spark.createDataFrame(sizes, "reason string, month string, files int, stays boolean")
     rows = rows.join(F.broadcast(files), F.col(REASON).eqNullSafe(F.col("reason")) & F.col(MONTH).eqNullSafe(F.col("month")))
     # A task sorts its rows, so there are enough tasks for few to get several files.

@@ -240,7 +240,8 @@ def test_merges_shuffle_whole_rows_once(spark, tmp_path, monkeypatch):
         assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
-def test_a_merge_shuffles_only_events_with_several_versions(spark, tmp_path):
+def test_a_merge_shuffles_only_events_with_several_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "IN_PLACE_FROM", 1)
     # a shuffled file is sorted by event id, and these come in falling order
     later = T0 + dt.timedelta(days=1)
     rows = [event(i, city=str(i)) for i in range(300, 0, -1)] + [event(7, city="corrected", loaded_at=later)]
@@ -251,7 +252,8 @@ def test_a_merge_shuffles_only_events_with_several_versions(spark, tmp_path):
     assert once == sorted(once, reverse=True)
 
 
-def test_a_merge_gathers_folders_that_would_break_up(spark, tmp_path):
+def test_a_merge_gathers_folders_that_would_break_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "IN_PLACE_FROM", 1)
     merge_deliveries(spark, events_df(spark, [event(i) for i in range(200)]).repartition(20), str(tmp_path))
     stored = stored_events(spark, str(tmp_path))
     assert stored.count() == 200 and len(stored.inputFiles()) == 1
